@@ -62,59 +62,74 @@ MONTHS_FULL = [
 MONTHS_ABBR = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
 
-def _month_map(names: list[str]) -> Column:
-    return F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i + 1))])
-
-
 _D = "([0-9]{1,2})"
 _Y = "([0-9]{4})"
 _SP = f"{WS}+"
-_TIME = "([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9]|6[01])"
+_TIME = "(?:[01]?[0-9]|2[0-3]):(?:[0-5]?[0-9]):(?:[0-5]?[0-9]|6[01])"
 
-# The readable-date formats, in the order they are tried. Each entry is
-# (pattern name, regular expression, group of year, month, day, month by name).
+# The readable-date formats, in the order they are tried (documentation and
+# tests; the parser below groups them by shape).
 DATE_FORMATS = [
-    ("yyyy-MM-dd", f"^{_Y}-{_D}-{_D}$", (1, 2, 3), None),
-    ("dd/MM/yyyy", f"^{_D}/{_D}/{_Y}$", (3, 2, 1), None),
-    ("MM/dd/yyyy", f"^{_D}/{_D}/{_Y}$", (3, 1, 2), None),
-    ("dd-MM-yyyy", f"^{_D}-{_D}-{_Y}$", (3, 2, 1), None),
-    ("yyyy/MM/dd", f"^{_Y}/{_D}/{_D}$", (1, 2, 3), None),
-    ("dd.MM.yyyy", f"^{_D}\\.{_D}\\.{_Y}$", (3, 2, 1), None),
-    ("MM-dd-yyyy", f"^{_D}-{_D}-{_Y}$", (3, 1, 2), None),
-    ("yyyyMMdd", "^([0-9]{4})([0-9]{2})([0-9]{2})$", (1, 2, 3), None),
-    ("d MMM yyyy", f"^{_D}{_SP}([A-Za-z]{{3}}){_SP}{_Y}$", (3, 2, 1), "abbr"),
-    ("d MMMM yyyy", f"^{_D}{_SP}([A-Za-z]+){_SP}{_Y}$", (3, 2, 1), "full"),
-    ("MMM d, yyyy", f"^([A-Za-z]{{3}}){_SP}{_D},{_SP}{_Y}$", (3, 1, 2), "abbr"),
-    ("MMMM d, yyyy", f"^([A-Za-z]+){_SP}{_D},{_SP}{_Y}$", (3, 1, 2), "full"),
-    ("yyyy-MM-ddTHH:mm:ss", f"^{_Y}-{_D}-{_D}T{_TIME}$", (1, 2, 3), None),
-    ("yyyy-MM-ddTHH:mm:ssZ", f"^{_Y}-{_D}-{_D}T{_TIME}Z$", (1, 2, 3), None),
-    ("yyyy-MM-dd HH:mm:ss", f"^{_Y}-{_D}-{_D}{_SP}{_TIME}$", (1, 2, 3), None),
+    "yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy", "dd-MM-yyyy", "yyyy/MM/dd", "dd.MM.yyyy",
+    "MM-dd-yyyy", "yyyyMMdd", "d MMM yyyy", "d MMMM yyyy", "MMM d, yyyy", "MMMM d, yyyy",
+    "yyyy-MM-ddTHH:mm:ss", "yyyy-MM-ddTHH:mm:ssZ", "yyyy-MM-dd HH:mm:ss",
 ]
 
+# Formats grouped by shape; no string matches two shapes, so the first
+# matching format of the list is the first matching shape's first valid try.
+# yyyy-MM-dd, yyyy/MM/dd and the three date-time forms (time only after '-'):
+_SHAPE_YMD = f"^{_Y}([-/]){_D}\\2{_D}(T{_TIME}Z?|{_SP}{_TIME})?$"
+# dd/MM/yyyy then MM/dd/yyyy, dd-MM-yyyy then MM-dd-yyyy, dd.MM.yyyy:
+_SHAPE_DMY = f"^{_D}([/.\\-]){_D}\\2{_Y}$"
+_SHAPE_COMPACT = "^([0-9]{4})([0-9]{2})([0-9]{2})$"
+# d MMM yyyy, d MMMM yyyy:
+_SHAPE_D_MON_Y = f"^{_D}{_SP}([A-Za-z]+){_SP}{_Y}$"
+# MMM d, yyyy, MMMM d, yyyy:
+_SHAPE_MON_D_Y = f"^([A-Za-z]+){_SP}{_D},{_SP}{_Y}$"
+
 
-def _one_format(s: Column, regex: str, groups: tuple[int, int, int], by_name: str | None) -> Column:
-    y = F.regexp_extract(s, regex, groups[0])
-    m_txt = F.regexp_extract(s, regex, groups[1])
-    d = F.regexp_extract(s, regex, groups[2])
-    if by_name == "abbr":
-        m = F.element_at(_month_map(MONTHS_ABBR), F.lower(m_txt))
-    elif by_name == "full":
-        m = F.element_at(_month_map(MONTHS_FULL), F.lower(m_txt))
-    else:
-        m = m_txt.try_cast("int")
-    iso = F.format_string("%s-%02d-%02d", y, m, d.try_cast("int"))
-    ok = s.rlike(regex) & (y != "0000") & m.isNotNull()
-    return F.when(ok, F.try_to_date(iso, "yyyy-MM-dd"))
+def _make_date(y: Column, m: Column, d: Column) -> Column:
+    iso = F.format_string("%s-%02d-%02d", y, m, d)
+    return F.when((y != "0000") & m.isNotNull() & d.isNotNull(), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def readable_date(col: Column | str) -> Column:
-    """Calendar date of the first format (in ``DATE_FORMATS`` order) that the
-    trimmed text matches as a whole and that names a real date; else null.
+    """Calendar date of the first format of ``DATE_FORMATS`` that the trimmed
+    text matches as a whole and that names a real date; else null.
 
     ``01/02/2025`` is 1 February 2025; ``31/02/2026`` is no date.
     """
     s = utrim(_c(col))
-    return F.coalesce(*[_one_format(s, rx, g, n) for _, rx, g, n in DATE_FORMATS])
+
+    def g(rx: str, i: int) -> Column:
+        return F.regexp_extract(s, rx, i)
+
+    def num(rx: str, i: int) -> Column:
+        return g(rx, i).try_cast("int")
+
+    months = F.create_map(
+        *[x for i, n in enumerate(MONTHS_FULL) for x in (F.lit(n), F.lit(i + 1))],
+        *[x for i, n in enumerate(MONTHS_ABBR) if n != "may" for x in (F.lit(n), F.lit(i + 1))],
+    )
+    ymd_time_ok = (g(_SHAPE_YMD, 5) == "") | (g(_SHAPE_YMD, 2) == "-")
+    ymd = F.when(s.rlike(_SHAPE_YMD) & ymd_time_ok, _make_date(g(_SHAPE_YMD, 1), num(_SHAPE_YMD, 3), num(_SHAPE_YMD, 4)))
+    a, b, y = num(_SHAPE_DMY, 1), num(_SHAPE_DMY, 3), g(_SHAPE_DMY, 4)
+    dmy = F.when(
+        s.rlike(_SHAPE_DMY),
+        F.coalesce(_make_date(y, b, a), F.when(g(_SHAPE_DMY, 2) != ".", _make_date(y, a, b))),
+    )
+    compact = F.when(
+        s.rlike(_SHAPE_COMPACT), _make_date(g(_SHAPE_COMPACT, 1), num(_SHAPE_COMPACT, 2), num(_SHAPE_COMPACT, 3))
+    )
+    d_mon_y = F.when(
+        s.rlike(_SHAPE_D_MON_Y),
+        _make_date(g(_SHAPE_D_MON_Y, 3), F.element_at(months, F.lower(g(_SHAPE_D_MON_Y, 2))), num(_SHAPE_D_MON_Y, 1)),
+    )
+    mon_d_y = F.when(
+        s.rlike(_SHAPE_MON_D_Y),
+        _make_date(g(_SHAPE_MON_D_Y, 3), F.element_at(months, F.lower(g(_SHAPE_MON_D_Y, 1))), num(_SHAPE_MON_D_Y, 2)),
+    )
+    return F.coalesce(ymd, dmy, compact, d_mon_y, mon_d_y)
 
 
 def is_valid_email(col: Column | str) -> Column:

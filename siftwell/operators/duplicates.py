@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwell.functions.text import is_na
+from siftwell.sources.tables import ROW_ID
 
 
 def flag_key_repeats(
@@ -50,19 +51,31 @@ def flag_row_repeats(df: DataFrame, columns: list[str], group: list[str], order:
     return df.withColumn(flag, rn > 1).withColumn(first, F.when(F.col(flag), first_val))
 
 
-def dedup_policies(df: DataFrame, key: Column, order: list[str]) -> DataFrame:
+def with_copy_index(df: DataFrame, row_id: list[str] | None = None) -> DataFrame:
+    """Number identical copies of a row (equal row id) 1, 2, ... so that every
+    row has a unique ordering; partitions are single rows, so no skew."""
+    w = Window.partitionBy(*(row_id or ROW_ID)).orderBy(F.lit(1))
+    return df.withColumn("_copy", F.row_number().over(w))
+
+
+def dedup_policies(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     """keep_first / keep_last / keep_none flags of key-based deduplication.
 
-    ``key`` may be null; nulls are one key. Exactly one row per key is
-    keep_first and one keep_last; keep_none marks keys seen once.
+    ``key`` may be null; nulls are one key. ``order`` must be unique per row
+    (see :func:`with_copy_index`). The first / last / count per key come from
+    one aggregation (partial aggregation absorbs hot keys) joined back on the
+    key; a null-safe join keeps the null key.
     """
-    w = Window.partitionBy(key.alias("_dk"))
-    asc = Window.partitionBy(key.alias("_dk")).orderBy(*[F.col(c).asc() for c in order])
-    desc = Window.partitionBy(key.alias("_dk")).orderBy(*[F.col(c).desc() for c in order])
+    ordering = F.struct(*[F.col(c) for c in order])
+    stats = df.groupBy(F.col(key).alias("_dk")).agg(
+        F.min(ordering).alias("_first"), F.max(ordering).alias("_last"), F.count(F.lit(1)).alias("_n")
+    )
+    j = df.join(stats, df[key].eqNullSafe(stats["_dk"]), "inner")
     return (
-        df.withColumn("keep_first", F.row_number().over(asc) == 1)
-        .withColumn("keep_last", F.row_number().over(desc) == 1)
-        .withColumn("keep_none", F.count(F.lit(1)).over(w) == 1)
+        j.withColumn("keep_first", ordering == F.col("_first"))
+        .withColumn("keep_last", ordering == F.col("_last"))
+        .withColumn("keep_none", F.col("_n") == 1)
+        .drop("_dk", "_first", "_last", "_n")
     )
 
 
