@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def _normalize(form: str, s: pd.Series) -> pd.Series:
@@ -30,13 +31,13 @@ def _normalize(form: str, s: pd.Series) -> pd.Series:
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfkc(s: pd.Series) -> pd.Series:
     """Unicode NFKC form (full-width letters become ASCII)."""
     return _normalize("NFKC", s)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def ascii_fold(s: pd.Series) -> pd.Series:
     """NFKD form with every non-ASCII character removed."""
 
