@@ -203,3 +203,13 @@ def transformation_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
             ))
             i += 1
     return counts.select(F.explode(F.array(*recs)).alias("r")).select("r.*")
+
+
+# DuckDB statement of what line_fingerprint returns.
+LINE_FINGERPRINT_SQL = """
+SELECT file_name, arrived_at, line_no,
+       sha256(concat_ws('|', coalesce(order_id, 'None'), coalesce(customer_id, 'None'), coalesce(order_date, 'None'),
+                        coalesce(order_total, 'None'), coalesce(status, 'None'), coalesce(product_id, 'None'),
+                        coalesce(quantity, 'None'), coalesce(shipping_address, 'None'), coalesce(notes, 'None'))) AS fingerprint
+FROM order_feed
+"""

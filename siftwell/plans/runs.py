@@ -110,3 +110,27 @@ def stage_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.percentile("d", 0.95).alias("p95_s"),
         F.avg("d").alias("avg_s"),
     )
+
+
+# DuckDB statement of what stage_duration_stats returns (tables registered as views).
+STAGE_DURATION_STATS_SQL = """
+SELECT dataset_type, stage,
+       count(*) AS attempts,
+       sum(CASE WHEN status = 'failed' THEN 1 ELSE 0 END) AS failures,
+       sum(CASE WHEN attempt > 1 THEN 1 ELSE 0 END) AS retries,
+       quantile_cont(date_diff('microsecond', started_at, ended_at) / 1e6, 0.5) AS p50_s,
+       quantile_cont(date_diff('microsecond', started_at, ended_at) / 1e6, 0.95) AS p95_s,
+       avg(date_diff('microsecond', started_at, ended_at) / 1e6) AS avg_s
+FROM run_stages
+WHERE ended_at IS NOT NULL
+GROUP BY dataset_type, stage
+"""
+
+# DuckDB statement of what latest_stage_per_run returns.
+LATEST_STAGE_PER_RUN_SQL = """
+SELECT run_id, stage, stage_order, attempt, status, started_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY started_at DESC, stage_order DESC, attempt DESC) AS rn
+  FROM run_stages
+) WHERE rn = 1
+"""
