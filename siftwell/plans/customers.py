@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.lookups import COUNTRY_REGION, lookup
 from siftwell.functions.parse import PHONE_FORMAT_RE, is_valid_email, readable_date
+from siftwell.functions.sql_text import canonical_sql
 from siftwell.functions.text import (
     CONTROL_CHARS_NO_DEL, WS, canonical, collapse_spaces, is_na, letter_title, lower_trim, na_null,
     remove_control, utrim,
@@ -124,3 +125,11 @@ def customer_profile_fields(spark: SparkSession, data_dir: str, reference_date:
         F.when(F.col("_f").isNull() & F.col("_l").isNull(), F.lit(None)).otherwise(F.col("_fn")).alias("full_name"),
         "customer_age", "is_premium",
     )
+
+
+# DuckDB statement of what customer_region_enrich returns.
+CUSTOMER_REGION_ENRICH_SQL = f"""
+SELECT file_name, arrived_at, line_no, {canonical_sql('country')} AS country,
+       CASE {canonical_sql('country')} {' '.join(f"WHEN '{k}' THEN '{v}'" for k, v in COUNTRY_REGION.items())} ELSE 'Unknown' END AS region
+FROM customer_feed
+"""

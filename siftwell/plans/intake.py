@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from siftwell.functions.sql_text import trim_sql
 from siftwell.functions.text import header_key, snake_case, utrim
 from siftwell.operators.sinks import append_table, work_dir
 from siftwell.sources.tables import DATASETS, DELIVERY, FEED_COLUMNS, NAME_KEYWORDS, read_feed, read_table
@@ -266,8 +267,23 @@ def gate_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*DELIVERY, "dataset_type", status.alias("status"), "reason", "size_bytes", "source")
 
 
+_GATE_TABLES: dict[tuple[str, str], str] = {}
+
+
+def gate_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gate's outcome table for ``data_dir``, written once per Spark
+    application and then read by every load, as an ingestion-events table is."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    path = _GATE_TABLES.get(key)
+    if path is None:
+        path = f"{work_dir(spark, 'gate')}/ingestion_events"
+        gate_outcomes(spark, data_dir).write.parquet(path)
+        _GATE_TABLES[key] = path
+    return spark.read.parquet(path)
+
+
 def accepted_deliveries(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
-    g = gate_outcomes(spark, data_dir).where(F.col("status") == "accepted")
+    g = gate_table(spark, data_dir).where(F.col("status") == "accepted")
     if dataset:
         g = g.where(F.col("dataset_type") == dataset)
     return g.select(*DELIVERY, "dataset_type")
@@ -294,7 +310,7 @@ def file_intake_gate(spark: SparkSession, data_dir: str, store: str | None = Non
 
 
 def ingest_daily_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = gate_outcomes(spark, data_dir)
+    g = gate_table(spark, data_dir)
     return g.groupBy(F.to_date("arrived_at").alias("arrival_date")).agg(
         F.count(F.lit(1)).alias("total"),
         *[F.sum(F.when(F.col("status") == s, 1).otherwise(0)).cast("bigint").alias(s) for s in ("accepted", "rejected", "duplicate")],
@@ -302,7 +318,7 @@ def ingest_daily_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingestion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = gate_outcomes(spark, data_dir)
+    g = gate_table(spark, data_dir)
     return g.groupBy("dataset_type", "status").agg(F.count(F.lit(1)).alias("files"), F.sum("size_bytes").cast("bigint").alias("bytes"))
 
 
@@ -311,8 +327,56 @@ def ingestion_event_page(spark: SparkSession, data_dir: str, dataset_type: str =
     number of that dataset's deliveries regardless of status."""
     from siftwell.operators.ordering import page
 
-    g = gate_outcomes(spark, data_dir).where(F.col("dataset_type") == dataset_type)
+    g = gate_table(spark, data_dir).where(F.col("dataset_type") == dataset_type)
     total = g.agg(F.count(F.lit(1)).alias("total"))
     rows = g.where(F.col("status") == status).select(*DELIVERY, "reason")
     p = page(rows, [F.col("arrived_at").desc(), F.col("file_name").asc()], page_no, size)
     return p.crossJoin(total).select("file_name", "arrived_at", "reason", "position", "total")
+
+
+def _snake_sql(c: str) -> str:
+    s = trim_sql(c)
+    s = f"regexp_replace({s}, '([a-z0-9])([A-Z])', '\\1_\\2', 'g')"
+    s = f"regexp_replace({s}, '[ .\\-]', '_', 'g')"
+    s = f"regexp_replace({s}, '[^\\p{{L}}\\p{{Nd}}_]', '', 'g')"
+    s = f"regexp_replace(lower({s}), '_+', '_', 'g')"
+    return f"regexp_replace({s}, '^_+|_+$', '', 'g')"
+
+
+# DuckDB statement of what header_standardize returns.
+HEADER_STANDARDIZE_SQL = f"""
+SELECT file_name, arrived_at, CAST(position AS INTEGER) AS position, raw, {_snake_sql('raw')} AS snake
+FROM (
+  SELECT file_name, arrived_at, generate_subscripts(header, 1) AS position, unnest(header) AS raw
+  FROM file_arrivals WHERE header IS NOT NULL
+)
+"""
+
+# DuckDB statement of what archive_member_check returns.
+ARCHIVE_MEMBER_CHECK_SQL = """
+SELECT file_name, arrived_at, CAST(coalesce(len(members), 0) AS INTEGER) AS members_total,
+       CAST(coalesce(len(data), 0) AS INTEGER) AS data_members,
+       CASE WHEN len(data) = 1 THEN data[1] END AS member,
+       CASE WHEN coalesce(len(data), 0) = 1 THEN 'ok' WHEN coalesce(len(data), 0) = 0 THEN 'no_data_file' ELSE 'several_data_files' END AS status
+FROM (
+  SELECT *, list_filter(members, lambda m: NOT starts_with(string_split(m, '/')[-1], '.')
+                                  AND NOT starts_with(m, '__MACOSX/') AND NOT contains(m, '/__MACOSX/')
+                                  AND (ends_with(lower(m), '.csv') OR ends_with(lower(m), '.xls') OR ends_with(lower(m), '.xlsx'))) AS data
+  FROM file_arrivals WHERE ends_with(lower(file_name), '.zip')
+)
+"""
+
+# DuckDB statement of what delivery_metadata returns.
+DELIVERY_METADATA_SQL = """
+WITH lines AS (
+  SELECT file_name, arrived_at FROM order_feed UNION ALL SELECT file_name, arrived_at FROM customer_feed
+  UNION ALL SELECT file_name, arrived_at FROM product_feed UNION ALL SELECT file_name, arrived_at FROM inventory_feed
+  UNION ALL SELECT file_name, arrived_at FROM supplier_feed UNION ALL SELECT file_name, arrived_at FROM payment_feed
+), counts AS (SELECT file_name, arrived_at, count(*) AS n FROM lines GROUP BY ALL)
+SELECT f.file_name, f.arrived_at, f.size_bytes,
+       CASE WHEN contains(f.file_name, '.') THEN lower(regexp_extract(f.file_name, '\\.([^.]*)$', 1)) END AS extension,
+       coalesce(c.n, 0) AS data_rows,
+       coalesce(c.n, 0) + CASE WHEN f.header IS NOT NULL THEN 1 ELSE 0 END AS raw_rows,
+       CAST(len(f.header) AS INTEGER) AS header_columns
+FROM file_arrivals f LEFT JOIN counts c ON f.file_name = c.file_name AND f.arrived_at = c.arrived_at
+"""

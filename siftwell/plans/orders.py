@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siftwell.functions.parse import amount, amount_decimal, integer_value, is_amount, is_integer_text, readable_date
-from siftwell.functions.text import is_na, lower_trim
+from siftwell.functions.sql_text import na_sql
+from siftwell.functions.text import NA_TOKENS, is_na, lower_trim, utrim
 from siftwell.operators.duplicates import flag_key_repeats, flag_row_repeats
 from siftwell.operators.rules import Rule, apply_rules, explode_violations, with_outcome
 from siftwell.operators.score import floor_zero, grade, overall, PASS_SCORE
@@ -225,12 +226,19 @@ def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def is_null_token(c: str):
+    """Null as a file reader sees it: null, empty, or an NA token after
+    trimming; a value of only white space is text, not null."""
+    col = F.col(c)
+    return col.isNull() | (col == "") | utrim(col).isin(NA_TOKENS)
+
+
 def column_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(delivery, column) pairs whose NA share exceeds 50 %."""
+    """(delivery, column) pairs whose null share exceeds 50 %."""
     feed = read_feed(spark, data_dir, "orders")
     per = feed.groupBy(*DELIVERY).agg(
         F.count(F.lit(1)).alias("rows"),
-        *[F.sum(is_na(c).cast("long")).alias(c) for c in ORDER_COLUMNS],
+        *[F.sum(is_null_token(c).cast("long")).alias(c) for c in ORDER_COLUMNS],
     )
     long = per.select(
         *DELIVERY, "rows",
@@ -266,3 +274,33 @@ def order_type_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     q = integer_value("quantity")
     fails = sum((~is_na(c) & v.isNull()).cast("int") for c, v in (("order_date", d), ("order_total", t), ("quantity", q)))
     return feed.select(*ROW_ID, d.alias("order_date"), t.alias("order_total"), q.alias("quantity"), fails.cast("int").alias("failures"))
+
+
+_VALUES = ", ".join(ORDER_COLUMNS)
+
+# DuckDB statement of what duplicate_key_lines returns.
+DUPLICATE_KEY_LINES_SQL = f"""
+SELECT file_name, arrived_at, line_no, order_id, first_line_no, 'DUP_002' AS rule_code, 'error' AS severity
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_name, arrived_at, order_id ORDER BY line_no) AS rn,
+         min(line_no) OVER (PARTITION BY file_name, arrived_at, order_id) AS first_line_no
+  FROM order_feed WHERE NOT {na_sql('order_id')}
+) WHERE rn > 1
+"""
+
+# DuckDB statement of what exact_duplicate_lines returns.
+EXACT_DUPLICATE_LINES_SQL = f"""
+SELECT file_name, arrived_at, line_no, first_line_no, 'DUP_001' AS rule_code, 'warning' AS severity
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_name, arrived_at, {_VALUES} ORDER BY line_no) AS rn,
+         min(line_no) OVER (PARTITION BY file_name, arrived_at, {_VALUES}) AS first_line_no
+  FROM order_feed
+) WHERE rn > 1
+"""
+
+# DuckDB statement of what required_field_violations returns.
+REQUIRED_FIELD_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT file_name, arrived_at, line_no, '{c}' AS field, 'MV_001' AS rule_code, 'error' AS severity "
+    f"FROM order_feed WHERE {na_sql(c)}"
+    for c in REQUIRED_FIELDS
+)

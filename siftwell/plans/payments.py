@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.lookups import CURRENCY_SYMBOL, lookup
 from siftwell.functions.parse import amount, readable_date
+from siftwell.functions.sql_text import amount_sql, canonical_sql, na_sql, trim_sql
 from siftwell.functions.text import canonical, is_na, lower_trim, utrim
 from siftwell.operators import profile
 from siftwell.operators.rules import Rule, apply_rules, explode_violations
@@ -29,7 +30,14 @@ def amount_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed amount and the cleaned value: negatives to zero, rounded half-even to cents."""
     feed = read_feed(spark, data_dir, "payments")
     a = amount("amount")
-    return feed.select(*ROW_ID, F.col("amount").alias("raw"), a.alias("parsed"), F.bround(F.greatest(a, F.lit(0.0)), 2).alias("clean"))
+    # Spark's greatest skips nulls; an unparsed amount stays null.
+    clean = F.when(a.isNotNull(), F.bround(F.greatest(a, F.lit(0.0)), 2))
+    return feed.select(*ROW_ID, F.col("amount").alias("raw"), a.alias("parsed"), clean.alias("clean"))
+
+
+def clip(x, lo, hi, digits: int = 4):
+    """x limited to [lo, hi] and rounded; null stays null (greatest/least skip nulls)."""
+    return F.when(x.isNotNull(), F.round(F.least(F.greatest(x, lo), hi), digits))
 
 
 def amount_outlier_clip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +48,9 @@ def amount_outlier_clip(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("q")[0] - 1.5 * (F.col("q")[1] - F.col("q")[0])).alias("lo"),
         (F.col("q")[1] + 1.5 * (F.col("q")[1] - F.col("q")[0])).alias("hi"),
     )
-    clipped = x.crossJoin(F.broadcast(q)).withColumn(
-        "clipped", F.round(F.least(F.greatest(F.col("amount"), F.col("lo")), F.col("hi")), 4)
-    ).drop("lo", "hi")
+    clipped = x.crossJoin(F.broadcast(q)).withColumn("clipped", clip(F.col("amount"), F.col("lo"), F.col("hi"))).drop("lo", "hi")
     p = clipped.agg(F.percentile("clipped", [0.05, 0.95]).alias("p")).select(F.col("p")[0].alias("p5"), F.col("p")[1].alias("p95"))
-    out = clipped.crossJoin(F.broadcast(p)).withColumn(
-        "winsorized", F.round(F.least(F.greatest(F.col("clipped"), F.col("p5")), F.col("p95")), 4)
-    )
+    out = clipped.crossJoin(F.broadcast(p)).withColumn("winsorized", clip(F.col("clipped"), F.col("p5"), F.col("p95")))
     return out.select(*ROW_ID, "amount", "clipped", "winsorized")
 
 
@@ -175,3 +179,29 @@ def rare_values(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = profile.value_counts(feed, ["payment_method", "transaction_status", "currency"])
     return profile.rare_values(counts, 1.0)
 
+
+
+# DuckDB statement of what currency_symbol_enrich returns.
+CURRENCY_SYMBOL_ENRICH_SQL = f"""
+SELECT file_name, arrived_at, line_no, {canonical_sql('currency')} AS currency,
+       CASE {canonical_sql('currency')} {' '.join(f"WHEN '{k}' THEN '{v}'" for k, v in CURRENCY_SYMBOL.items())} ELSE '' END AS symbol
+FROM payment_feed
+"""
+
+_METHOD_SQL = f"regexp_replace(lower({trim_sql('payment_method')}), '[ \\-]', '_', 'g')"
+_METHODS_SQL = ", ".join(f"'{m}'" for m in PAYMENT_METHODS)
+
+# DuckDB statement of what payment_method_categories returns.
+PAYMENT_METHOD_CATEGORIES_SQL = f"""
+SELECT file_name, arrived_at, line_no, payment_method AS raw,
+       CASE WHEN {na_sql('payment_method')} THEN NULL WHEN {_METHOD_SQL} IN ({_METHODS_SQL}) THEN {_METHOD_SQL} ELSE 'unknown' END AS method,
+       coalesce(NOT {na_sql('payment_method')} AND {_METHOD_SQL} IN ({_METHODS_SQL}), false) AS known
+FROM payment_feed
+"""
+
+# DuckDB statement of what amount_clean returns.
+AMOUNT_CLEAN_SQL = f"""
+SELECT file_name, arrived_at, line_no, amount AS raw, {amount_sql('amount')} AS parsed,
+       round_even(CASE WHEN {amount_sql('amount')} < 0 THEN 0.0 ELSE {amount_sql('amount')} END, 2) AS clean
+FROM payment_feed
+"""

@@ -134,3 +134,47 @@ FROM (
   FROM run_stages
 ) WHERE rn = 1
 """
+
+_RUN_METRICS_BODY = """
+WITH fin AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, stage ORDER BY attempt DESC) AS rn FROM run_stages) WHERE rn = 1
+), pf AS (
+  SELECT run_id,
+         max(CASE WHEN status = 'running' THEN 1 ELSE 0 END) AS is_running,
+         max(CASE WHEN status = 'failed' THEN 1 ELSE 0 END) AS is_failed,
+         CAST(sum(CASE WHEN status IN ('success', 'warning') THEN 1 ELSE 0 END) AS INTEGER) AS stages_done,
+         max(CASE WHEN stage_order = 1 THEN records_in END) AS records_in,
+         max(CASE WHEN stage = 'loading' THEN records_out END) AS records_loaded
+  FROM fin GROUP BY run_id
+), pa AS (
+  SELECT run_id, any_value(dataset_type) AS dataset_type, min(started_at) AS started_at, max(ended_at) AS last_end,
+         max(CASE WHEN ended_at IS NULL THEN 1 ELSE 0 END) AS is_open
+  FROM run_stages GROUP BY run_id
+), m AS (
+  SELECT pa.run_id, dataset_type,
+         CASE WHEN is_running = 1 THEN 'running' WHEN is_failed = 1 THEN 'failed' ELSE 'completed' END AS status,
+         stages_done, started_at,
+         CASE WHEN is_open = 0 THEN date_diff('microsecond', started_at, last_end) / 1e6 END AS duration_s,
+         records_in, records_loaded
+  FROM pa JOIN pf ON pa.run_id = pf.run_id
+)
+"""
+
+# DuckDB statement of what run_metrics returns.
+RUN_METRICS_SQL = _RUN_METRICS_BODY + """
+SELECT run_id, dataset_type, status, stages_done, started_at, duration_s, records_in, records_loaded,
+       CASE WHEN duration_s > 0 THEN round(records_in / duration_s, 2) END AS rows_per_s
+FROM m
+"""
+
+# DuckDB statement of what run_kpis returns.
+RUN_KPIS_SQL = _RUN_METRICS_BODY + """
+SELECT count(*) AS total_runs,
+       count(*) FILTER (WHERE status = 'completed') AS completed,
+       count(*) FILTER (WHERE status = 'failed') AS failed,
+       count(*) FILTER (WHERE status = 'running') AS running,
+       round(100.0 * count(*) FILTER (WHERE status = 'completed') / count(*), 2) AS success_rate,
+       sum(records_in) AS records_processed,
+       round(avg(duration_s), 2) AS avg_duration_s
+FROM m
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.functions.parse import amount
+from siftwell.functions.sql_text import na_sql
 from siftwell.functions.text import canonical, is_na
 from siftwell.operators.fill import column_statistics, interpolate_linear
 from siftwell.sources.tables import ARRIVAL_ORDER, DELIVERY, ROW_ID, read_feed
@@ -47,3 +48,16 @@ def stock_pair_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         *DELIVERY, F.col("rows").cast("bigint"), (F.col("rows") - F.col("pairs")).cast("bigint").alias("duplicates"),
         F.lit("DUP_003").alias("rule_code"), F.lit("error").alias("severity"),
     )
+
+
+# DuckDB statement of what stock_pair_duplicates returns.
+STOCK_PAIR_DUPLICATES_SQL = f"""
+SELECT file_name, arrived_at, sum(n) AS rows, sum(n) - count(*) AS duplicates, 'DUP_003' AS rule_code, 'error' AS severity
+FROM (
+  SELECT file_name, arrived_at, product_id, warehouse_id, count(*) AS n
+  FROM inventory_feed
+  WHERE NOT {na_sql('product_id')} AND NOT {na_sql('warehouse_id')}
+  GROUP BY ALL
+) GROUP BY file_name, arrived_at
+HAVING sum(n) > count(*)
+"""

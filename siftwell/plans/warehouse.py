@@ -30,7 +30,7 @@ from siftwell.functions.parse import (
     amount, amount_decimal, integer_value, is_valid_email, parse_boolean, readable_date,
 )
 from siftwell.functions.text import canonical, is_na, letter_title, lower_trim, utrim
-from siftwell.operators.duplicates import flag_key_repeats, flag_row_repeats, with_copy_index
+from siftwell.operators.duplicates import flag_key_repeats, flag_row_repeats
 from siftwell.operators.rules import Rule, apply_rules, with_outcome
 from siftwell.operators.sinks import Ledger, VersionedTable, append_table, merge_by_key, work_dir
 from siftwell.plans.intake import accepted_deliveries
@@ -349,7 +349,8 @@ def run_load(
     if max_deliveries is not None:
         pending = pending.orderBy("arrived_at", "file_name").limit(max_deliveries)
     rows = read_feed(spark, data_dir, spec.dataset).join(pending, DELIVERY, "left_semi")
-    rows = with_copy_index(rows)
+    # Identical copies of a line tie in the merge order; either may win.
+    rows = rows.withColumn("_copy", F.lit(1))
 
     stage = f"{root}/stage/{spec.dataset}/{uuid.uuid4().hex[:12]}"
     validated = validate_for_load(rows, spec)

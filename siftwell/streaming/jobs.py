@@ -8,6 +8,8 @@ resumes from the checkpoint; replayed batches change nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -172,7 +174,7 @@ def payment_upsert_stream(spark: SparkSession, source_dir: str, out_dir: str, ac
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.join(acc, DELIVERY, "left_semi")
-        rows = rows.withColumn("_copy", F.row_number().over(Window.partitionBy(*ROW_ID).orderBy(F.lit(1))))
+        rows = rows.withColumn("_copy", F.lit(1))
         new = load_rows(validate_for_load(rows, PAYMENTS), PAYMENTS)
         current = target.read()
         union = new if current is None else current.select(*new.columns).unionByName(new)
@@ -187,10 +189,16 @@ def payment_upsert_stream(spark: SparkSession, source_dir: str, out_dir: str, ac
 
 
 def watch_folder_stream(
-    spark: SparkSession, source_dir: str, out_dir: str, signatures: DataFrame, files_per_trigger: int = 16
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    signatures: DataFrame,
+    land: Callable[[DataFrame, str], None] | None = None,
+    files_per_trigger: int = 16,
 ) -> DataFrame:
     """Gate newly listed deliveries as they arrive: checks, dataset type, and
-    duplicate content against earlier passing deliveries (kept in a state table)."""
+    duplicate content against earlier passing deliveries (kept in a state
+    table); ``land(outcomes, landing_dir)`` writes the accepted files' lines."""
     schema = spark.read.parquet(source_dir).schema
     stream = file_stream(spark, source_dir, schema, files_per_trigger)
     signatures = materialize(spark, signatures, f"{out_dir}/_content_signatures")
@@ -235,6 +243,8 @@ def watch_folder_stream(
             "reason",
         )
         out.write.mode("overwrite").parquet(f"{outcomes}/batch={batch_id}")
+        if land is not None:
+            land(spark.read.parquet(f"{outcomes}/batch={batch_id}"), f"{out_dir}/landing/batch={batch_id}")
         content.write.mode("append").parquet(passed)
 
     run_until_caught_up(stream, process, f"{out_dir}/_checkpoint", ledger)

@@ -4,18 +4,33 @@ repeated keys): invariants, and the SQL statements kept beside the queries."""
 import os
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from siftwell.plans import audit, intake, loads, order_cleaning, orders, runs, warehouse
+from siftwell.plans import audit, customers, intake, loads, order_cleaning, orders, payments, runs, stock, warehouse
 from siftwell.sources.tables import read_table
 
 SQL_CHECKS = [
-    ("stage_duration_stats", runs.stage_duration_stats, runs.STAGE_DURATION_STATS_SQL, ["dataset_type", "stage"]),
-    ("latest_stage_per_run", runs.latest_stage_per_run, runs.LATEST_STAGE_PER_RUN_SQL, ["run_id"]),
-    ("audit_event_summary", audit.audit_event_summary, audit.AUDIT_EVENT_SUMMARY_SQL, ["breakdown", "value"]),
-    ("audit_text_search", audit.audit_text_search, audit.AUDIT_TEXT_SEARCH_SQL, ["event_id"]),
-    ("line_fingerprint", order_cleaning.line_fingerprint, order_cleaning.LINE_FINGERPRINT_SQL, ["file_name", "arrived_at", "line_no", "fingerprint"]),
+    ("stage_duration_stats", runs.stage_duration_stats, runs.STAGE_DURATION_STATS_SQL),
+    ("latest_stage_per_run", runs.latest_stage_per_run, runs.LATEST_STAGE_PER_RUN_SQL),
+    ("run_metrics", runs.run_metrics, runs.RUN_METRICS_SQL),
+    ("run_kpis", runs.run_kpis, runs.RUN_KPIS_SQL),
+    ("audit_event_summary", audit.audit_event_summary, audit.AUDIT_EVENT_SUMMARY_SQL),
+    ("audit_text_search", audit.audit_text_search, audit.AUDIT_TEXT_SEARCH_SQL),
+    ("api_rate_limit_flags", audit.api_rate_limit_flags, audit.API_RATE_LIMIT_FLAGS_SQL),
+    ("line_fingerprint", order_cleaning.line_fingerprint, order_cleaning.LINE_FINGERPRINT_SQL),
+    ("duplicate_key_lines", orders.duplicate_key_lines, orders.DUPLICATE_KEY_LINES_SQL),
+    ("exact_duplicate_lines", orders.exact_duplicate_lines, orders.EXACT_DUPLICATE_LINES_SQL),
+    ("required_field_violations", orders.required_field_violations, orders.REQUIRED_FIELD_VIOLATIONS_SQL),
+    ("stock_pair_duplicates", stock.stock_pair_duplicates, stock.STOCK_PAIR_DUPLICATES_SQL),
+    ("header_standardize", intake.header_standardize, intake.HEADER_STANDARDIZE_SQL),
+    ("archive_member_check", intake.archive_member_check, intake.ARCHIVE_MEMBER_CHECK_SQL),
+    ("delivery_metadata", intake.delivery_metadata, intake.DELIVERY_METADATA_SQL),
+    ("customer_region_enrich", customers.customer_region_enrich, customers.CUSTOMER_REGION_ENRICH_SQL),
+    ("currency_symbol_enrich", payments.currency_symbol_enrich, payments.CURRENCY_SYMBOL_ENRICH_SQL),
+    ("payment_method_categories", payments.payment_method_categories, payments.PAYMENT_METHOD_CATEGORIES_SQL),
+    ("amount_clean", payments.amount_clean, payments.AMOUNT_CLEAN_SQL),
 ]
 
 
@@ -27,20 +42,30 @@ def duck(data_dir, sql):
     return con.sql(sql).df()
 
 
-@pytest.mark.parametrize("name,fn,sql,keys", SQL_CHECKS, ids=[c[0] for c in SQL_CHECKS])
+def _norm(v):
+    if v is None or (not isinstance(v, (list, tuple, dict)) and not hasattr(v, "__len__") and pd.isna(v)):
+        return None
+    if hasattr(v, "item"):
+        v = v.item()
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime()
+    return v
+
+
+def rows_of(pdf):
+    return sorted((tuple(_norm(v) for v in r) for r in pdf.astype(object).itertuples(index=False)), key=repr)
+
+
+@pytest.mark.parametrize("name,fn,sql", SQL_CHECKS, ids=[c[0] for c in SQL_CHECKS])
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
-def test_query_matches_sql(spark, data_root, which, name, fn, sql, keys):
+def test_query_matches_sql(spark, data_root, which, name, fn, sql):
     d = os.path.join(data_root, which)
-    got = fn(spark, d).toPandas().sort_values(keys).reset_index(drop=True)
-    exp = duck(d, sql).sort_values(keys).reset_index(drop=True)
+    got = fn(spark, d).toPandas()
+    exp = duck(d, sql)
     assert list(got.columns) == list(exp.columns)
-    assert len(got) == len(exp)
-    for c in got.columns:
-        g, e = got[c], exp[c]
-        if g.dtype.kind == "f" or e.dtype.kind == "f":
-            assert ((g.astype(float) - e.astype(float)).abs().fillna(0) < 1e-6).all(), c
-        else:
-            assert [None if v != v else v for v in g.astype(object)] == [None if v != v else v for v in e.astype(object)], c
+    assert rows_of(got) == rows_of(exp)
 
 
 def test_line_status_partitions_every_line(spark, odd_dir):
