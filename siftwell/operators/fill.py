@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from siftwell.operators.profile import ranked_quantiles
+
 
 def fill_forward(df: DataFrame, col: str, group: list[str], order: list[str], out: str) -> DataFrame:
     """The value, else the last non-null value earlier in the group."""
@@ -55,10 +57,10 @@ def column_statistics(df: DataFrame, col: str, digits: int = 4) -> DataFrame:
     counts = df.where(x.isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("n"))
     stats = counts.agg(
         F.round(F.sum(F.col("v") * F.col("n")) / F.sum("n"), digits).alias("mean"),
-        F.round(F.percentile(F.col("v"), F.lit(0.5), F.col("n")), digits).alias("median"),
         F.min_by(F.col("v"), F.struct((-F.col("n")).alias("neg_n"), F.col("v").alias("v"))).alias("mode"),
     )
-    return stats
+    median = ranked_quantiles(df, [], col, [0.5]).select(F.round(F.col("q")[0], digits).alias("median"))
+    return stats.crossJoin(median).select("mean", "median", "mode")
 
 
 def fill_with(df: DataFrame, col: str, value: Column, out: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwell.functions.text import is_na, utrim
+from siftwell.operators.ordering import global_rank
 
 
 def unpivot_values(df: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
@@ -78,25 +79,30 @@ def rare_values(counts: DataFrame, pct: float = 1.0) -> DataFrame:
     )
 
 
-def numeric_stats(long: DataFrame, group: list[str], value: str = "x", iqr_k: float = 1.5) -> DataFrame:
+def numeric_stats(long: DataFrame, group: list[str], value: str = "x", iqr_k: float = 1.5, large_groups: bool = False) -> DataFrame:
     """Per group over a numeric column ``value`` (nulls ignored): n, min, max,
     mean, median, q1, q3, iqr, std (n-1), skew (adjusted Fisher-Pearson) and
     the count of values outside the IQR fences.
 
-    Quantiles are exact with linear interpolation (``percentile``); the
+    Quantiles are exact with linear interpolation: ``percentile`` (a map of
+    distinct values per group) for bounded groups such as one delivery, and
+    :func:`ranked_quantiles` (a distributed sort) when ``large_groups``. The
     outlier count joins the per-group fences back to the values.
     """
     x = F.col(value)
     base = long.where(x.isNotNull())
-    stats = base.groupBy(*group).agg(
+    moments = [
         F.count(x).alias("n"),
         F.min(x).alias("min"),
         F.max(x).alias("max"),
         F.avg(x).alias("mean"),
-        F.percentile(x, [0.25, 0.5, 0.75]).alias("_q"),
         F.stddev_samp(x).alias("std"),
         F.skewness(x).alias("_g1"),
-    )
+    ]
+    if large_groups:
+        stats = base.groupBy(*group).agg(*moments).join(ranked_quantiles(base, group, value, [0.25, 0.5, 0.75]).withColumnRenamed("q", "_q"), group)
+    else:
+        stats = base.groupBy(*group).agg(*moments, F.percentile(x, [0.25, 0.5, 0.75]).alias("_q"))
     n = F.col("n").cast("double")
     stats = stats.select(
         *group, "n", "min", "max", "mean",
@@ -125,3 +131,35 @@ def approx_quantiles(long: DataFrame, group: list[str], value: str, probs: list[
 def sketch_distinct(col: Column, lg_k: int = 14) -> Column:
     """Mergeable HLL sketch of distinct values (exact while small)."""
     return F.hll_sketch_agg(col, lg_k)
+
+
+def ranked_quantiles(long: DataFrame, group: list[str], value: str, probs: list[float]) -> DataFrame:
+    """Exact quantiles with linear interpolation between order statistics, for
+    groups of any size: every value gets its rank by a range-partitioned sort
+    (:func:`siftwell.operators.ordering.global_rank`), and only the two ranks
+    around ``p * (n - 1)`` are read back. No task holds a group's values.
+
+    Returns one row per group with ``q`` = array of the quantiles in ``probs`` order.
+    """
+    x = F.col(value)
+    vals = long.where(x.isNotNull()).select(*group, x.alias("_x"))
+    ranked = global_rank(vals, [*group, "_x"], "_pos")
+    sizes = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    # Groups are few (columns, months): their running offsets fit one task.
+    start = F.sum("_n").over(Window.orderBy(*[F.col(g) for g in group]).rowsBetween(Window.unboundedPreceding, -1)) if group else F.lit(0)
+    sizes = sizes.select(*group, "_n", F.coalesce(start, F.lit(0)).alias("_off"))
+    targets = sizes.select(
+        *group, "_n", "_off",
+        F.explode(F.array(*[F.lit(p) for p in probs])).alias("_p"),
+    ).withColumn("_k", F.col("_p") * (F.col("_n") - 1)).withColumn("_lo", F.floor("_k")).withColumn("_hi", F.ceil("_k"))
+    need = targets.select(*group, (F.col("_off") + F.col("_lo") + 1).alias("_pos")).unionByName(
+        targets.select(*group, (F.col("_off") + F.col("_hi") + 1).alias("_pos"))
+    ).distinct()
+    picked = ranked.join(need, [*group, "_pos"] if group else ["_pos"], "left_semi").select(*group, "_pos", "_x")
+    lo = picked.select(*group, F.col("_pos").alias("_lop"), F.col("_x").alias("_lov"))
+    hi = picked.select(*group, F.col("_pos").alias("_hip"), F.col("_x").alias("_hiv"))
+    t = targets.withColumn("_lop", F.col("_off") + F.col("_lo") + 1).withColumn("_hip", F.col("_off") + F.col("_hi") + 1)
+    t = t.join(lo, [*group, "_lop"] if group else ["_lop"]).join(hi, [*group, "_hip"] if group else ["_hip"])
+    qv = F.col("_lov") + (F.col("_k") - F.col("_lo")) * (F.col("_hiv") - F.col("_lov"))
+    out = t.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct(F.col("_p"), qv.alias("v")))).alias("_q"))
+    return out.select(*group, F.transform("_q", lambda s: s.v).alias("q"))

@@ -36,7 +36,7 @@ def _numeric_long(feed: DataFrame, keep: list[str]) -> DataFrame:
 def numeric_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, mean, quantiles, spread, skew and outliers of order_total and quantity."""
     long = _numeric_long(read_feed(spark, data_dir, "orders"), [])
-    return profile.numeric_stats(long, ["column_name"]).select(
+    return profile.numeric_stats(long, ["column_name"], large_groups=True).select(
         "column_name", "n", "min", "max", "mean", "median", "q1", "q3", "iqr", "std", "skew", "outliers"
     )
 

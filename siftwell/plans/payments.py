@@ -44,12 +44,12 @@ def amount_outlier_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts clipped to the IQR fences, then winsorized to the 5th/95th percentiles."""
     feed = read_feed(spark, data_dir, "payments")
     x = feed.select(*ROW_ID, amount("amount").alias("amount"))
-    q = x.agg(F.percentile("amount", [0.25, 0.75]).alias("q")).select(
+    q = profile.ranked_quantiles(x, [], "amount", [0.25, 0.75]).select(
         (F.col("q")[0] - 1.5 * (F.col("q")[1] - F.col("q")[0])).alias("lo"),
         (F.col("q")[1] + 1.5 * (F.col("q")[1] - F.col("q")[0])).alias("hi"),
     )
     clipped = x.crossJoin(F.broadcast(q)).withColumn("clipped", clip(F.col("amount"), F.col("lo"), F.col("hi"))).drop("lo", "hi")
-    p = clipped.agg(F.percentile("clipped", [0.05, 0.95]).alias("p")).select(F.col("p")[0].alias("p5"), F.col("p")[1].alias("p95"))
+    p = profile.ranked_quantiles(clipped, [], "clipped", [0.05, 0.95]).select(F.col("q")[0].alias("p5"), F.col("q")[1].alias("p95"))
     out = clipped.crossJoin(F.broadcast(p)).withColumn("winsorized", clip(F.col("clipped"), F.col("p5"), F.col("p95")))
     return out.select(*ROW_ID, "amount", "clipped", "winsorized")
 

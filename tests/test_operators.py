@@ -111,3 +111,18 @@ def test_versioned_table_commits(spark, tmp_path):
     t.commit(spark.range(3))
     t.commit(spark.range(5))
     assert t.current_version() == 2 and t.read().count() == 5
+
+
+def test_ranked_quantiles_match_numpy(spark):
+    from siftwell.operators.profile import ranked_quantiles
+
+    groups = {"a": [5.0, 1.0, 1.0, 3.0, None, 9.0, 2.0], "b": [7.0], "c": [4.0, 4.0, 4.0, -1.0]}
+    rows = [(g, v) for g, vs in groups.items() for v in vs]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [0.05, 0.25, 0.5, 0.75, 0.95]
+    got = {r.g: r.q for r in ranked_quantiles(df, ["g"], "x", probs).collect()}
+    for g, vs in groups.items():
+        xs = [v for v in vs if v is not None]
+        assert np.allclose(got[g], np.percentile(xs, [p * 100 for p in probs])), g
+    whole = ranked_quantiles(df, [], "x", [0.5]).first().q
+    assert np.isclose(whole[0], np.median([v for vs in groups.values() for v in vs if v is not None]))
