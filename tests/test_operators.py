@@ -126,3 +126,24 @@ def test_ranked_quantiles_match_numpy(spark):
         assert np.allclose(got[g], np.percentile(xs, [p * 100 for p in probs])), g
     whole = ranked_quantiles(df, [], "x", [0.5]).first().q
     assert np.isclose(whole[0], np.median([v for vs in groups.values() for v in vs if v is not None]))
+
+
+def test_business_rules_compile_and_fire(spark):
+    from siftwell.operators.business_rules import compile_rules, prepare_unique
+    from siftwell.operators.rules import apply_rules, explode_violations
+
+    specs = [
+        {"code": "R1", "field": "total", "rule": "greater_than", "value": 0},
+        {"code": "R2", "field": "status", "rule": "in_list", "values": ["Pending", "shipped"]},
+        {"code": "R3", "field": "d", "rule": "valid_date"},
+        {"code": "R4", "field": "name", "rule": "min_length", "value": 2},
+        {"code": "R5", "field": "k", "rule": "unique"},
+        {"code": "R6", "field": "total", "rule": "between", "min": 0, "max": 100},
+        {"code": "R7", "field": "name", "rule": "regex_match", "pattern": "[A-Z]"},
+    ]
+    rows = [(1, "$-5", " PENDING ", "2025-01-02", "Al", "a"), (2, "abc", "lost", "31/02/2026", "b", "a"), (3, None, None, None, None, None)]
+    df = spark.createDataFrame(rows, "line_no int, total string, status string, d string, name string, k string").withColumn("g", F.lit(1))
+    df = prepare_unique(df, specs, ["g"], ["line_no"])
+    out = explode_violations(apply_rules(df, compile_rules(specs)), ["line_no"]).collect()
+    got = sorted((r.line_no, r.rule_code) for r in out)
+    assert got == [(1, "R1"), (1, "R6"), (2, "R2"), (2, "R3"), (2, "R4"), (2, "R5"), (2, "R7")]
