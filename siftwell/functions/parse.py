@@ -89,46 +89,53 @@ _SHAPE_MON_D_Y = f"^([A-Za-z]+){_SP}{_D},{_SP}{_Y}$"
 
 
 def _make_date(y: Column, m: Column, d: Column) -> Column:
-    iso = F.format_string("%s-%02d-%02d", y, m, d)
-    return F.when((y != "0000") & m.isNotNull() & d.isNotNull(), F.try_to_date(iso, "yyyy-MM-dd"))
+    """The date y-m-d when it exists (year 1-9999), else null; no parsing and
+    no errors: the month length is checked before ``make_date`` runs."""
+    ok_ym = (y >= 1) & (y <= 9999) & (m >= 1) & (m <= 12)
+    month_len = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
+    return F.when(ok_ym, F.when((d >= 1) & (d <= month_len), F.make_date(y, m, d)))
 
 
 def readable_date(col: Column | str) -> Column:
     """Calendar date of the first format of ``DATE_FORMATS`` that the trimmed
     text matches as a whole and that names a real date; else null.
 
-    ``01/02/2025`` is 1 February 2025; ``31/02/2026`` is no date.
+    ``01/02/2025`` is 1 February 2025; ``31/02/2026`` is no date. The text is
+    split into its digit and letter runs once; each shape is a single
+    whole-string check, and dates are built from the numbers directly.
     """
-    s = utrim(_c(col))
+    trimmed = utrim(_c(col))
+    bound = F.struct(trimmed.alias("s"), F.regexp_extract_all(trimmed, F.lit("[0-9]+|[A-Za-z]+"), 0).alias("t"))
+    # Bind the trimmed text and its tokens once (a one-element transform acts
+    # as a let), so no branch below re-runs the regular expressions.
+    return F.element_at(F.transform(F.array(bound), lambda v: _date_of(v["s"], v["t"])), 1)
 
-    def g(rx: str, i: int) -> Column:
-        return F.regexp_extract(s, rx, i)
 
-    def num(rx: str, i: int) -> Column:
-        return g(rx, i).try_cast("int")
+def _date_of(s: Column, tok: Column) -> Column:
+    def num(i: int) -> Column:
+        return F.element_at(tok, i).try_cast("int")
 
     months = F.create_map(
         *[x for i, n in enumerate(MONTHS_FULL) for x in (F.lit(n), F.lit(i + 1))],
         *[x for i, n in enumerate(MONTHS_ABBR) if n != "may" for x in (F.lit(n), F.lit(i + 1))],
     )
-    ymd_time_ok = (g(_SHAPE_YMD, 5) == "") | (g(_SHAPE_YMD, 2) == "-")
-    ymd = F.when(s.rlike(_SHAPE_YMD) & ymd_time_ok, _make_date(g(_SHAPE_YMD, 1), num(_SHAPE_YMD, 3), num(_SHAPE_YMD, 4)))
-    a, b, y = num(_SHAPE_DMY, 1), num(_SHAPE_DMY, 3), g(_SHAPE_DMY, 4)
+
+    def month(i: int) -> Column:
+        return F.element_at(months, F.lower(F.element_at(tok, i)))
+
+    # Time of day is allowed only after a '-' separated date.
+    ymd_ok = ~s.contains(":") | (F.substring(s, 5, 1) == "-")
+    ymd = F.when(s.rlike(_SHAPE_YMD) & ymd_ok, _make_date(num(1), num(2), num(3)))
     dmy = F.when(
         s.rlike(_SHAPE_DMY),
-        F.coalesce(_make_date(y, b, a), F.when(g(_SHAPE_DMY, 2) != ".", _make_date(y, a, b))),
+        F.coalesce(_make_date(num(3), num(2), num(1)), F.when(~s.contains("."), _make_date(num(3), num(1), num(2)))),
     )
     compact = F.when(
-        s.rlike(_SHAPE_COMPACT), _make_date(g(_SHAPE_COMPACT, 1), num(_SHAPE_COMPACT, 2), num(_SHAPE_COMPACT, 3))
-    )
-    d_mon_y = F.when(
-        s.rlike(_SHAPE_D_MON_Y),
-        _make_date(g(_SHAPE_D_MON_Y, 3), F.element_at(months, F.lower(g(_SHAPE_D_MON_Y, 2))), num(_SHAPE_D_MON_Y, 1)),
-    )
-    mon_d_y = F.when(
-        s.rlike(_SHAPE_MON_D_Y),
-        _make_date(g(_SHAPE_MON_D_Y, 3), F.element_at(months, F.lower(g(_SHAPE_MON_D_Y, 1))), num(_SHAPE_MON_D_Y, 2)),
+        s.rlike(_SHAPE_COMPACT),
+        _make_date(F.substring(s, 1, 4).cast("int"), F.substring(s, 5, 2).cast("int"), F.substring(s, 7, 2).cast("int")),
     )
+    d_mon_y = F.when(s.rlike(_SHAPE_D_MON_Y), _make_date(num(3), month(2), num(1)))
+    mon_d_y = F.when(s.rlike(_SHAPE_MON_D_Y), _make_date(num(3), month(1), num(2)))
     return F.coalesce(ymd, dmy, compact, d_mon_y, mon_d_y)
 
 

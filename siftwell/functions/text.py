@@ -19,6 +19,8 @@ WS_CLASS = (
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
 )
 WS = f"[{WS_CLASS}]"
+# The same characters as a plain string, for Spark's native trim.
+WS_CHARS = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000"
 
 # Control characters removed by cleaning and reported by format checks.
 CONTROL_CHARS = "[\\x{0000}-\\x{0008}\\x{000B}\\x{000C}\\x{000E}-\\x{001F}\\x{007F}]"
@@ -30,8 +32,9 @@ def _c(col: Column | str) -> Column:
 
 
 def utrim(col: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space (Spark's trim strips only spaces)."""
-    return F.regexp_replace(_c(col), f"^{WS}+|{WS}+$", "")
+    """Remove leading and trailing Unicode white space (Spark's one-argument
+    trim strips only spaces; the two-argument form takes the character set)."""
+    return F.trim(_c(col), F.lit(WS_CHARS))
 
 
 def is_na(col: Column | str) -> Column:

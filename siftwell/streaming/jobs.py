@@ -41,11 +41,11 @@ def order_line_rules():
     ]
 
 
-def order_quarantine_stream(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+def order_quarantine_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 8) -> DataFrame:
     """Route each arriving order line to the clean sink (valid, warning) or the
     quarantine sink (rejected, with its rule codes)."""
     schema = spark.read.parquet(source_dir).schema
-    stream = file_stream(spark, source_dir, schema)
+    stream = file_stream(spark, source_dir, schema, files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         v = with_outcome(apply_rules(batch, order_line_rules()))
@@ -70,11 +70,11 @@ def _out_schema(spark: SparkSession):
     ])
 
 
-def order_dedup_stream(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+def order_dedup_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 8) -> DataFrame:
     """Keep the first line per (canonical order_id, normalised status); later
     repeats, replays and re-delivered files add nothing."""
     schema = spark.read.parquet(source_dir).schema
-    stream = file_stream(spark, source_dir, schema)
+    stream = file_stream(spark, source_dir, schema, files_per_trigger)
     target = f"{out_dir}/first_lines"
     ledger = BatchLedger(spark, f"{out_dir}/_batches")
 
@@ -97,11 +97,13 @@ def order_dedup_stream(spark: SparkSession, source_dir: str, out_dir: str) -> Da
     return spark.read.parquet(target).select("order_id", "status", "file_name", "arrived_at", "line_no")
 
 
-def late_order_lines(spark: SparkSession, source_dir: str, out_dir: str, allowed_days: int = 7) -> DataFrame:
+def late_order_lines(spark: SparkSession, source_dir: str, out_dir: str, allowed_days: int = 7, files_per_trigger: int = 8) -> DataFrame:
     """Send order lines dated before their delivery's watermark (greatest order
-    date of earlier deliveries minus ``allowed_days``) to the late-data sink."""
+    date of earlier deliveries minus ``allowed_days``) to the late-data sink.
+    A micro-batch may hold several deliveries; each is judged against the
+    deliveries that arrived before it."""
     schema = spark.read.parquet(source_dir).schema
-    stream = file_stream(spark, source_dir, schema)
+    stream = file_stream(spark, source_dir, schema, files_per_trigger)
     marks = f"{out_dir}/_max_order_date"
     ledger = BatchLedger(spark, f"{out_dir}/_batches")
 
@@ -136,13 +138,13 @@ def late_order_lines(spark: SparkSession, source_dir: str, out_dir: str, allowed
 
 
 def api_rate_windows_stream(
-    spark: SparkSession, source_dir: str, out_dir: str, limit: int = 60, watermark: str | None = None
+    spark: SparkSession, source_dir: str, out_dir: str, limit: int = 60, watermark: str | None = None, files_per_trigger: int = 8
 ) -> DataFrame:
     """Per-user API request counts in 60 s windows sliding every 10 s, kept in
     Spark's state store (no watermark by default, so late rows still count)
     and upserted into the window-count table each micro-batch."""
     schema = spark.read.parquet(source_dir).schema
-    ev = file_stream(spark, source_dir, schema).where(F.col("event_type") == "API_REQUEST")
+    ev = file_stream(spark, source_dir, schema, files_per_trigger).where(F.col("event_type") == "API_REQUEST")
     if watermark:
         ev = ev.withWatermark("created_at", watermark)
     counts = ev.groupBy("user_id", F.window("created_at", "60 seconds", "10 seconds").alias("w")).agg(F.count(F.lit(1)).alias("requests"))
@@ -161,11 +163,13 @@ def api_rate_windows_stream(
     return final.where(F.col("requests") > limit).select("user_id", "window_start", "window_end", "requests")
 
 
-def payment_upsert_stream(spark: SparkSession, source_dir: str, out_dir: str, accepted: DataFrame, known_orders: DataFrame) -> DataFrame:
+def payment_upsert_stream(
+    spark: SparkSession, source_dir: str, out_dir: str, accepted: DataFrame, known_orders: DataFrame, files_per_trigger: int = 8
+) -> DataFrame:
     """Merge each micro-batch of payment lines from accepted deliveries into
     the payments target (later lines change only the status)."""
     schema = spark.read.parquet(source_dir).schema
-    stream = file_stream(spark, source_dir, schema)
+    stream = file_stream(spark, source_dir, schema, files_per_trigger)
     target = VersionedTable(spark, f"{out_dir}/targets/payments")
     ledger = BatchLedger(spark, f"{out_dir}/_batches")
     # Static lookups are written once, not recomputed in every micro-batch.
