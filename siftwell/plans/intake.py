@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.sql_text import trim_sql
 from siftwell.functions.text import header_key, snake_case, utrim
-from siftwell.operators.sinks import append_table, work_dir
+from siftwell.operators.sinks import work_dir
 from siftwell.sources.tables import DATASETS, DELIVERY, FEED_COLUMNS, NAME_KEYWORDS, read_feed, read_table
 
 MAX_FILE_BYTES = 524_288_000
@@ -189,18 +189,24 @@ def content_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed delivery: number of distinct lines and an order-sensitive
     128-bit content signature (two independent 64-bit hash sums over
     ``(line_no, values)``; nulls hash distinctly from any text). Copies of a
-    stored row count once."""
+    stored row count once.
+
+    Lines are hashed where they are read; only (delivery, line, hashes) rows
+    of all six feeds are shuffled, once to drop copies and once per delivery.
+    """
     parts = []
     for ds in DATASETS:
-        feed = read_feed(spark, data_dir, ds).dropDuplicates(DELIVERY + ["line_no"])
         vals = [F.col("line_no")] + [F.coalesce(F.col(c), F.lit("\u0000null")) for c in FEED_COLUMNS[ds]]
-        h1 = F.xxhash64(*vals).cast("decimal(20,0)")
-        h2 = F.xxhash64(F.lit("second"), *vals).cast("decimal(20,0)")
-        parts.append(
-            feed.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("lines"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2"))
-            .withColumn("dataset", F.lit(ds))
-        )
-    return reduce(DataFrame.unionByName, parts)
+        parts.append(read_feed(spark, data_dir, ds).select(
+            F.lit(ds).alias("dataset"), *DELIVERY, "line_no",
+            F.xxhash64(*vals).alias("h1"), F.xxhash64(F.lit("second"), *vals).alias("h2"),
+        ))
+    lines = reduce(DataFrame.unionByName, parts).dropDuplicates(["dataset", *DELIVERY, "line_no"])
+    return lines.groupBy("dataset", *DELIVERY).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("h1").cast("decimal(20,0)")).alias("h1"),
+        F.sum(F.col("h2").cast("decimal(20,0)")).alias("h2"),
+    )
 
 
 def earliest_same_content(sigs: DataFrame) -> DataFrame:
@@ -270,16 +276,20 @@ def gate_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 _GATE_TABLES: dict[tuple[str, str], str] = {}
 
 
-def gate_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The gate's outcome table for ``data_dir``, written once per Spark
-    application and then read by every load, as an ingestion-events table is."""
+    application (to ``path`` when given) and then read by every load, as an
+    ingestion-events table is."""
     key = (spark.sparkContext.applicationId, data_dir)
-    path = _GATE_TABLES.get(key)
-    if path is None:
-        path = f"{work_dir(spark, 'gate')}/ingestion_events"
-        gate_outcomes(spark, data_dir).write.parquet(path)
-        _GATE_TABLES[key] = path
-    return spark.read.parquet(path)
+    known = _GATE_TABLES.get(key)
+    if known is None:
+        known = path or f"{work_dir(spark, 'gate')}/ingestion_events"
+        gate_outcomes(spark, data_dir).write.parquet(known)
+        _GATE_TABLES[key] = known
+    elif path is not None and path != known:
+        spark.read.parquet(known).write.parquet(path)
+        known = path
+    return spark.read.parquet(known)
 
 
 def accepted_deliveries(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
@@ -303,8 +313,7 @@ def file_intake_gate(spark: SparkSession, data_dir: str, store: str | None = Non
     """Gate every delivered file, write the per-file outcome records and land
     the accepted files' lines; returns the outcome table."""
     root = store or work_dir(spark, "intake")
-    outcomes = gate_outcomes(spark, data_dir)
-    written = append_table(spark, outcomes, f"{root}/ingestion_events")
+    written = gate_table(spark, data_dir, f"{root}/ingestion_events")
     land_accepted(spark, data_dir, written, f"{root}/landing")
     return written.select(*DELIVERY, "dataset_type", "status", "reason")
 
