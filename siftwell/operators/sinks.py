@@ -54,40 +54,48 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 class VersionedTable:
-    """A parquet table committed as numbered versions."""
+    """A parquet table committed as numbered versions.
+
+    Each commit writes a new, uniquely named folder and then appends one row
+    (version, path) to the ``_versions`` log; readers take the highest logged
+    version. A commit that dies half-way leaves an unlogged folder that no
+    reader sees, and the retry writes a fresh one.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.log = f"{self.path}/_versions"
 
-    def current_version(self) -> int:
+    def _latest(self):
         try:
-            row = self.spark.read.parquet(self.log).agg(F.max("version")).first()
+            return self.spark.read.parquet(self.log).orderBy(F.col("version").desc()).select("version", "path").first()
         except Exception as exc:  # no log yet: an empty table
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return 0
+                return None
             raise
-        return int(row[0] or 0)
 
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/v{version:06d}"
+    def current_version(self) -> int:
+        row = self._latest()
+        return int(row["version"]) if row else 0
 
     def read(self) -> DataFrame | None:
-        v = self.current_version()
-        return self.spark.read.parquet(self.version_path(v)) if v else None
+        row = self._latest()
+        return self.spark.read.parquet(row["path"]) if row else None
 
     def commit(self, df: DataFrame, **meta: str) -> DataFrame:
         """Write ``df`` as the next version, then record it in the log."""
         v = self.current_version() + 1
-        df.write.mode("errorifexists").parquet(self.version_path(v))
+        path = f"{self.path}/v{v:06d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
         entry = self.spark.range(1).select(
             F.lit(v).alias("version"),
+            F.lit(path).alias("path"),
             F.current_timestamp().alias("committed_at"),
             F.lit(meta.get("note", "")).alias("note"),
         )
         entry.write.mode("append").parquet(self.log)
-        return self.spark.read.parquet(self.version_path(v))
+        return self.spark.read.parquet(path)
 
 
 def merge_by_key(
