@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.lookups import COUNTRY_REGION, lookup
 from siftwell.functions.parse import PHONE_FORMAT_RE, is_valid_email, readable_date
-from siftwell.functions.sql_text import canonical_sql
+from siftwell.functions.sql_text import canonical_sql, na_sql
 from siftwell.functions.text import (
     CONTROL_CHARS_NO_DEL, WS, canonical, collapse_spaces, is_na, letter_title, lower_trim, na_null,
     remove_control, utrim,
@@ -56,7 +56,7 @@ def name_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
         normalize_name("first_name").alias("first_name"),
         normalize_name("last_name").alias("last_name"),
         normalize_name("city").alias("city"),
-        lower_trim("email").alias("email"),
+        F.lower(utrim("email")).alias("email"),
     )
 
 
@@ -133,3 +133,33 @@ SELECT file_name, arrived_at, line_no, {canonical_sql('country')} AS country,
        CASE {canonical_sql('country')} {' '.join(f"WHEN '{k}' THEN '{v}'" for k, v in COUNTRY_REGION.items())} ELSE 'Unknown' END AS region
 FROM customer_feed
 """
+
+_CUSTOMER_NA_ALL = " AND ".join(na_sql(c) for c in CUSTOMER_COLUMNS)
+
+# DuckDB statement of what empty_lines returns.
+EMPTY_LINES_SQL = f"""
+SELECT file_name, arrived_at, line_no, 'MV_004' AS rule_code FROM customer_feed WHERE {_CUSTOMER_NA_ALL}
+"""
+
+# DuckDB statement of what country_forward_fill returns.
+COUNTRY_FORWARD_FILL_SQL = f"""
+SELECT file_name, arrived_at, line_no, country,
+       last_value(v IGNORE NULLS) OVER (PARTITION BY file_name, arrived_at ORDER BY line_no
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ffill,
+       first_value(v IGNORE NULLS) OVER (PARTITION BY file_name, arrived_at ORDER BY line_no
+                                         ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS bfill
+FROM (SELECT *, CASE WHEN {na_sql('country')} THEN NULL ELSE country END AS v FROM customer_feed)
+"""
+
+# DuckDB statement of what customer_dedup_policies returns.
+CUSTOMER_DEDUP_POLICIES_SQL = f"""
+SELECT file_name, arrived_at, line_no, k AS customer_id,
+       row_number() OVER (PARTITION BY k ORDER BY arrived_at, file_name, line_no, copy) = 1 AS keep_first,
+       row_number() OVER (PARTITION BY k ORDER BY arrived_at DESC, file_name DESC, line_no DESC, copy DESC) = 1 AS keep_last,
+       count(*) OVER (PARTITION BY k) = 1 AS keep_none
+FROM (
+  SELECT *, {canonical_sql('customer_id')} AS k,
+         row_number() OVER (PARTITION BY file_name, arrived_at, line_no) AS copy
+  FROM customer_feed
+)
+"""

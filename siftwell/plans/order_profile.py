@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.functions.parse import amount, readable_date
+from siftwell.functions.sql_text import na_sql, trim_sql
 from siftwell.functions.text import canonical, is_na
 from siftwell.operators import profile
 from siftwell.plans.orders import ORDER_COLUMNS
@@ -75,3 +76,34 @@ def approx_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     daily = base.groupBy("order_date").agg(profile.sketch_distinct(F.col("c")).alias("sketch"), F.count(F.lit(1)).alias("lines"))
     return daily.select("order_date", F.hll_sketch_estimate("sketch").cast("bigint").alias("customers"), "lines")
+
+
+def _cells_sql(table: str, columns: list[str]) -> str:
+    return " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM {table}" for c in columns)
+
+
+# DuckDB statement of what text_column_profile returns.
+TEXT_COLUMN_PROFILE_SQL = f"""
+WITH vc AS (
+  SELECT column_name, value, count(*) AS n, {na_sql('value')} AS na
+  FROM ({_cells_sql('order_feed', ORDER_COLUMNS)}) GROUP BY ALL
+)
+SELECT column_name, sum(n) AS total, sum(CASE WHEN na THEN n ELSE 0 END) AS nulls,
+       round(100.0 * sum(CASE WHEN na THEN n ELSE 0 END) / sum(n), 2) AS null_pct,
+       count(*) FILTER (WHERE NOT na) AS "distinct",
+       sum(n) - sum(CASE WHEN na THEN n ELSE 0 END) - count(*) FILTER (WHERE NOT na) AS duplicates,
+       sum(CASE WHEN NOT na AND {trim_sql('value')} <> value THEN n ELSE 0 END) AS padded,
+       coalesce(bool_or(NOT na AND regexp_matches(value, '\\p{{L}}') AND NOT regexp_matches(value, '\\p{{Lu}}')), false)
+         AND coalesce(bool_or(NOT na AND regexp_matches(value, '\\p{{Lu}}')), false) AS mixed_case
+FROM vc GROUP BY column_name
+"""
+
+# DuckDB statement of what top_values returns.
+TOP_VALUES_SQL = f"""
+SELECT column_name, CAST(rank AS INTEGER) AS rank, value, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value ASC) AS rank FROM (
+    SELECT column_name, value, count(*) AS count FROM ({_cells_sql('order_feed', ORDER_COLUMNS)})
+    WHERE NOT {na_sql('value')} GROUP BY ALL
+  )
+) WHERE rank <= 10
+"""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siftwell.functions.parse import amount, amount_decimal, integer_value, is_amount, is_integer_text, readable_date
-from siftwell.functions.sql_text import na_sql
+from siftwell.functions.sql_text import na_sql, trim_sql
 from siftwell.functions.text import NA_TOKENS, is_na, lower_trim, utrim
 from siftwell.operators.duplicates import flag_key_repeats, flag_row_repeats
 from siftwell.operators.rules import Rule, apply_rules, explode_violations, with_outcome
@@ -304,3 +304,35 @@ REQUIRED_FIELD_VIOLATIONS_SQL = "\nUNION ALL\n".join(
     f"FROM order_feed WHERE {na_sql(c)}"
     for c in REQUIRED_FIELDS
 )
+
+_STATUS_LIST_SQL = ", ".join(f"'{v}'" for v in ORDER_STATUSES)
+
+# DuckDB statement of what status_category_check returns.
+STATUS_CATEGORY_CHECK_SQL = f"""
+WITH s AS (SELECT lower({trim_sql('status')}) AS v, status AS raw FROM order_feed WHERE NOT {na_sql('status')}),
+pv AS (SELECT v, count(*) AS cnt, count(DISTINCT raw) AS spellings FROM s GROUP BY v),
+t AS (SELECT *, 100.0 * cnt / sum(cnt) OVER () AS pct FROM pv)
+SELECT 'CAT_001' AS rule_code, v AS value, cnt AS count, round(pct, 2) AS pct FROM t WHERE v NOT IN ({_STATUS_LIST_SQL})
+UNION ALL SELECT 'CAT_002', v, spellings, NULL FROM t WHERE spellings > 1
+UNION ALL SELECT 'CAT_003', v, cnt, round(pct, 2) FROM t WHERE v IN ({_STATUS_LIST_SQL}) AND pct < 1
+"""
+
+
+
+def _nullish_sql(c: str) -> str:
+    return f"({c} IS NULL OR {c} = '' OR {trim_sql(c)} IN (" + ", ".join(f"'{t}'" for t in NA_TOKENS) + "))"
+
+
+# DuckDB statement of what column_null_rates returns.
+COLUMN_NULL_RATES_SQL = f"""
+WITH per AS (
+  SELECT file_name, arrived_at, count(*) AS rows,
+         {", ".join(f"sum(CASE WHEN {_nullish_sql(c)} THEN 1 ELSE 0 END) AS {c}" for c in ORDER_COLUMNS)}
+  FROM order_feed GROUP BY file_name, arrived_at
+), long AS (
+  {" UNION ALL ".join(f"SELECT file_name, arrived_at, '{c}' AS column_name, rows, {c} AS nulls FROM per" for c in ORDER_COLUMNS)}
+)
+SELECT file_name, arrived_at, column_name, rows, nulls, round(100.0 * nulls / rows, 2) AS null_pct,
+       CASE WHEN nulls = rows THEN 'MV_003' ELSE 'MV_002' END AS rule_code
+FROM long WHERE 100.0 * nulls / rows > 50
+"""

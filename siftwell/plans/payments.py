@@ -118,9 +118,11 @@ def payment_customer_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_check_rules() -> list[Rule]:
+    """CHECK constraints of the payments target on the raw text (trimmed,
+    lower-cased; only a null value breaks nothing)."""
     a = amount("amount")
-    m = lower_trim("payment_method")
-    s = lower_trim("transaction_status")
+    m = F.lower(utrim("payment_method"))
+    s = F.lower(utrim("transaction_status"))
     return [
         Rule("amount_positive", "error", "amount", a.isNotNull() & (a <= 0)),
         Rule("method", "error", "payment_method", m.isNotNull() & ~m.isin(TARGET_METHODS)),
@@ -205,3 +207,42 @@ SELECT file_name, arrived_at, line_no, amount AS raw, {amount_sql('amount')} AS
        round_even(CASE WHEN {amount_sql('amount')} < 0 THEN 0.0 ELSE {amount_sql('amount')} END, 2) AS clean
 FROM payment_feed
 """
+
+# DuckDB statement of what rare_values returns.
+RARE_VALUES_SQL = f"""
+WITH vc AS (
+  SELECT column_name, value, count(*) AS count FROM (
+    SELECT 'payment_method' AS column_name, payment_method AS value FROM payment_feed
+    UNION ALL SELECT 'transaction_status', transaction_status FROM payment_feed
+    UNION ALL SELECT 'currency', currency FROM payment_feed
+  ) WHERE NOT {na_sql('value')} GROUP BY ALL
+), t AS (SELECT *, sum(count) OVER (PARTITION BY column_name) AS n FROM vc)
+SELECT column_name, value, count, round(100.0 * count / n, 4) AS pct FROM t WHERE count < greatest(1, 0.01 * n)
+"""
+
+_M_SQL = f"lower({trim_sql('payment_method')})"
+_S_SQL = f"lower({trim_sql('transaction_status')})"
+
+# DuckDB statement of what target_check_rejects returns.
+TARGET_CHECK_REJECTS_SQL = f"""
+SELECT file_name, arrived_at, line_no, 'amount_positive' AS constraint_name, amount AS value FROM payment_feed WHERE {amount_sql('amount')} <= 0
+UNION ALL
+SELECT file_name, arrived_at, line_no, 'method', payment_method FROM payment_feed
+WHERE {_M_SQL} NOT IN ({", ".join(f"'{m}'" for m in TARGET_METHODS)})
+UNION ALL
+SELECT file_name, arrived_at, line_no, 'status', transaction_status FROM payment_feed
+WHERE {_S_SQL} NOT IN ({", ".join(f"'{m}'" for m in TARGET_STATUSES)})
+"""
+
+# DuckDB statement of what payment_orphan_summary returns.
+PAYMENT_ORPHAN_SUMMARY_SQL = f"""
+WITH known AS (SELECT DISTINCT {canonical_sql('order_id')} AS k FROM order_feed WHERE NOT {na_sql('order_id')}),
+p AS (
+  SELECT file_name, arrived_at, count(*) AS checked, count(*) FILTER (WHERE known.k IS NULL) AS orphans
+  FROM payment_feed LEFT JOIN known ON {canonical_sql('order_id')} = known.k
+  WHERE NOT {na_sql('order_id')} GROUP BY file_name, arrived_at
+)
+SELECT file_name, arrived_at, checked, orphans, round(100.0 * orphans / checked, 2) AS orphan_pct, 'REF_002' AS rule_code,
+       CASE WHEN 100.0 * orphans / checked > 5 THEN 'error' ELSE 'warning' END AS severity
+FROM p WHERE orphans > 0
+"""

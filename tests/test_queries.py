@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from siftwell.plans import audit, customers, intake, loads, order_cleaning, orders, payments, runs, stock, warehouse
+from siftwell.plans import audit, customers, intake, loads, order_cleaning, order_profile, orders, payments, runs, stock, warehouse
 from siftwell.sources.tables import read_table
 
 SQL_CHECKS = [
@@ -31,6 +31,16 @@ SQL_CHECKS = [
     ("currency_symbol_enrich", payments.currency_symbol_enrich, payments.CURRENCY_SYMBOL_ENRICH_SQL),
     ("payment_method_categories", payments.payment_method_categories, payments.PAYMENT_METHOD_CATEGORIES_SQL),
     ("amount_clean", payments.amount_clean, payments.AMOUNT_CLEAN_SQL),
+    ("text_column_profile", order_profile.text_column_profile, order_profile.TEXT_COLUMN_PROFILE_SQL),
+    ("top_values", order_profile.top_values, order_profile.TOP_VALUES_SQL),
+    ("rare_values", payments.rare_values, payments.RARE_VALUES_SQL),
+    ("target_check_rejects", payments.target_check_rejects, payments.TARGET_CHECK_REJECTS_SQL),
+    ("payment_orphan_summary", payments.payment_orphan_summary, payments.PAYMENT_ORPHAN_SUMMARY_SQL),
+    ("empty_lines", customers.empty_lines, customers.EMPTY_LINES_SQL),
+    ("country_forward_fill", customers.country_forward_fill, customers.COUNTRY_FORWARD_FILL_SQL),
+    ("customer_dedup_policies", customers.customer_dedup_policies, customers.CUSTOMER_DEDUP_POLICIES_SQL),
+    ("status_category_check", orders.status_category_check, orders.STATUS_CATEGORY_CHECK_SQL),
+    ("column_null_rates", orders.column_null_rates, orders.COLUMN_NULL_RATES_SQL),
 ]
 
 
@@ -47,8 +57,8 @@ def _norm(v):
         return None
     if hasattr(v, "item"):
         v = v.item()
-    if isinstance(v, float):
-        return round(v, 6)
+    if isinstance(v, (int, float)) and not isinstance(v, bool):
+        return round(float(v), 6)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
     return v
