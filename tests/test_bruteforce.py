@@ -111,3 +111,63 @@ def test_line_status_and_scores_match_brute_force(spark, data_root, which):
         assert abs(s.completeness - comp) < 1e-9 and abs(s.validity - val) < 1e-9
         assert abs(s.consistency - cons) < 1e-9 and abs(s.uniqueness - uniq) < 1e-9 and abs(s.timeliness - time_) < 1e-9
         assert abs(s.overall - overall) <= 0.005 + 1e-9
+
+
+def _accepted(spark, d, ds):
+    from siftwell.plans.intake import accepted_deliveries
+
+    return {(r.file_name, r.arrived_at) for r in accepted_deliveries(spark, d, ds).collect()}
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_orders_full_run_matches_brute_force(spark, data_root, which):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from siftwell.plans import warehouse
+
+    d = os.path.join(data_root, which)
+    acc = _accepted(spark, d, "orders")
+    feed = pd.read_parquet(os.path.join(d, "order_feed.parquet"))
+    feed = feed[[(r.file_name, r.arrived_at.to_pydatetime()) in acc for r in feed.itertuples()]]
+    feed = feed.sort_values(["arrived_at", "file_name", "line_no"], kind="stable")
+    seen, target = set(), {}
+    for r in feed.itertuples(index=False):
+        dkey = (r.file_name, r.arrived_at)
+        dup = not na(r.order_id) and (dkey, r.order_id) in seen
+        if not na(r.order_id):
+            seen.add((dkey, r.order_id))
+        t = amount(r.order_total)
+        dt = date(r.order_date)
+        st = None if r.status is None else r.status.strip(WS).lower()
+        if na(r.order_id) or na(r.customer_id) or t is None or t <= 0 or dt is None or st not in STATUSES or dup:
+            continue
+        total = Decimal(re.sub("[$£€¥₹₩₺₽," + re.escape(WS) + "]", "", r.order_total)).quantize(Decimal("0.0001"), ROUND_HALF_UP)
+        qs = re.sub("[$£€¥₹₩₺₽," + re.escape(WS) + "]", "", r.quantity or "")
+        qty = 1 if na(r.quantity) else (int(Decimal(qs)) if integer_text(r.quantity) else None)
+        band = "micro" if total <= 50 else "small" if total <= 200 else "medium" if total <= 500 else "large" if total <= 1000 else "enterprise"
+        target[r.order_id.strip(WS).upper()] = (
+            r.customer_id.strip(WS), dt, total, st, "MISSING" if na(r.product_id) else r.product_id.strip(WS), qty,
+            total >= 1000, band, r.file_name,
+        )
+    got = {r.order_id: tuple(r)[1:] for r in warehouse.orders_full_run(spark, d).collect()}
+    assert got == target
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_payment_bulk_insert_matches_sequential_load(spark, data_root, which):
+    from siftwell.plans import loads
+
+    d = os.path.join(data_root, which)
+    acc = _accepted(spark, d, "payments")
+    feed = pd.read_parquet(os.path.join(d, "payment_feed.parquet"))
+    loaded, expected = set(), {}
+    for (arr, name), g in sorted(feed.groupby(["arrived_at", "file_name"]), key=lambda kv: kv[0]):
+        if (name, arr.to_pydatetime()) not in acc:
+            continue
+        keys = [None if na(v) else v.strip(WS).upper() for v in g.payment_id]
+        ok = None not in keys and len(set(keys)) == len(keys) and not (set(keys) & loaded)
+        if ok:
+            loaded |= set(keys)
+        expected[(name, arr.to_pydatetime())] = (len(g), "loaded" if ok else "failed", len(g) if ok else 0)
+    got = {(r.file_name, r.arrived_at): (r.rows, r.status, r.loaded_rows) for r in loads.payment_bulk_insert(spark, d).collect()}
+    assert got == expected
