@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.text import is_na, utrim
 from siftwell.operators.ordering import global_rank
+from siftwell.operators.sinks import materialize, work_dir
 
 
 def unpivot_values(df: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
@@ -142,7 +143,10 @@ def ranked_quantiles(long: DataFrame, group: list[str], value: str, probs: list[
     Returns one row per group with ``q`` = array of the quantiles in ``probs`` order.
     """
     x = F.col(value)
-    vals = long.where(x.isNotNull()).select(*group, x.alias("_x"))
+    spark = long.sparkSession
+    # The narrow (group, value) input is written once: the rank, the group
+    # sizes and the picks below read it instead of recomputing its lineage.
+    vals = materialize(spark, long.where(x.isNotNull()).select(*group, x.alias("_x")), work_dir(spark, "quantile_input"))
     ranked = global_rank(vals, [*group, "_x"], "_pos")
     sizes = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     # Groups are few (columns, months): their running offsets fit one task.

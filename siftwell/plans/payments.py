@@ -14,7 +14,7 @@ from siftwell.functions.sql_text import amount_sql, canonical_sql, na_sql, trim_
 from siftwell.functions.text import canonical, is_na, lower_trim, utrim
 from siftwell.operators import profile
 from siftwell.operators.rules import Rule, apply_rules, explode_violations
-from siftwell.operators.sinks import append_table, work_dir
+from siftwell.operators.sinks import append_table, materialize, work_dir
 from siftwell.sources.tables import ARRIVAL_ORDER, DELIVERY, ROW_ID, read_feed
 
 PAYMENT_METHODS = ["credit_card", "debit_card", "bank_transfer", "cash", "cheque", "paypal", "stripe"]
@@ -41,16 +41,17 @@ def clip(x, lo, hi, digits: int = 4):
 
 
 def amount_outlier_clip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amounts clipped to the IQR fences, then winsorized to the 5th/95th percentiles."""
+    """Amounts clipped to the IQR fences, then winsorized to the 5th/95th percentiles.
+
+    Each pair of quantiles is one bounded row, brought to the driver and used
+    as literals, so the clipping is a plain projection."""
     feed = read_feed(spark, data_dir, "payments")
-    x = feed.select(*ROW_ID, amount("amount").alias("amount"))
-    q = profile.ranked_quantiles(x, [], "amount", [0.25, 0.75]).select(
-        (F.col("q")[0] - 1.5 * (F.col("q")[1] - F.col("q")[0])).alias("lo"),
-        (F.col("q")[1] + 1.5 * (F.col("q")[1] - F.col("q")[0])).alias("hi"),
-    )
-    clipped = x.crossJoin(F.broadcast(q)).withColumn("clipped", clip(F.col("amount"), F.col("lo"), F.col("hi"))).drop("lo", "hi")
-    p = profile.ranked_quantiles(clipped, [], "clipped", [0.05, 0.95]).select(F.col("q")[0].alias("p5"), F.col("q")[1].alias("p95"))
-    out = clipped.crossJoin(F.broadcast(p)).withColumn("winsorized", clip(F.col("clipped"), F.col("p5"), F.col("p95")))
+    x = materialize(spark, feed.select(*ROW_ID, amount("amount").alias("amount")), work_dir(spark, "amount_clip"))
+    q1, q3 = profile.ranked_quantiles(x, [], "amount", [0.25, 0.75]).first()["q"] or (None, None)
+    lo, hi = (q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)) if q1 is not None else (None, None)
+    clipped = x.withColumn("clipped", clip(F.col("amount"), F.lit(lo), F.lit(hi)))
+    p5, p95 = profile.ranked_quantiles(clipped, [], "clipped", [0.05, 0.95]).first()["q"] or (None, None)
+    out = clipped.withColumn("winsorized", clip(F.col("clipped"), F.lit(p5), F.lit(p95)))
     return out.select(*ROW_ID, "amount", "clipped", "winsorized")
 
 
