@@ -171,3 +171,25 @@ def test_payment_bulk_insert_matches_sequential_load(spark, data_root, which):
         expected[(name, arr.to_pydatetime())] = (len(g), "loaded" if ok else "failed", len(g) if ok else 0)
     got = {(r.file_name, r.arrived_at): (r.rows, r.status, r.loaded_rows) for r in loads.payment_bulk_insert(spark, d).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_amount_outlier_clip_matches_numpy(spark, data_root, which):
+    import numpy as np
+
+    from siftwell.plans import payments
+
+    d = os.path.join(data_root, which)
+    feed = pd.read_parquet(os.path.join(d, "payment_feed.parquet"))
+    xs = [amount(v) for v in feed.amount]
+    vals = np.array([x for x in xs if x is not None])
+    q1, q3 = np.percentile(vals, [25, 75])
+    lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    clipped = [None if x is None else round(min(max(x, lo), hi), 4) for x in xs]
+    p5, p95 = np.percentile([c for c in clipped if c is not None], [5, 95])
+    expected = sorted(((x, c, None if c is None else round(min(max(c, p5), p95), 4)) for x, c in zip(xs, clipped)), key=repr)
+    got = sorted(((r.amount, r.clipped, r.winsorized) for r in payments.amount_outlier_clip(spark, d).collect()), key=repr)
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        for a, b in zip(g, e):
+            assert (a is None and b is None) or abs(a - b) < 1e-6
