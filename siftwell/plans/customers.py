@@ -77,19 +77,26 @@ def empty_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.where(all_na).select(*ROW_ID, F.lit("MV_004").alias("rule_code"))
 
 
-def contact_rules() -> list[Rule]:
-    padded_cols = ["first_name", "last_name", "email", "city"]
+def format_rules(padded: list[str], emails: list[str], phones: list[str], values: list[str]) -> list[Rule]:
+    """Format checks on non-NA values: FMT_001/FMT_002 leading/trailing white
+    space, FMT_003 bad email (error), FMT_004 bad phone, FMT_007 control characters."""
     rules = []
-    for c in padded_cols:
+    for c in padded:
         rules.append(Rule("FMT_001", "warning", c, ~is_na(c) & F.col(c).rlike(f"^{WS}")))
         rules.append(Rule("FMT_002", "warning", c, ~is_na(c) & F.col(c).rlike(f"{WS}$")))
-    rules.append(Rule("FMT_003", "error", "email", ~is_na("email") & ~is_valid_email("email")))
-    rules.append(Rule("FMT_004", "warning", "phone", ~is_na("phone") & ~utrim("phone").rlike(PHONE_FORMAT_RE)))
-    for c in CUSTOMER_COLUMNS:
+    for c in emails:
+        rules.append(Rule("FMT_003", "error", c, ~is_na(c) & ~is_valid_email(c)))
+    for c in phones:
+        rules.append(Rule("FMT_004", "warning", c, ~is_na(c) & ~utrim(c).rlike(PHONE_FORMAT_RE)))
+    for c in values:
         rules.append(Rule("FMT_007", "warning", c, ~is_na(c) & F.col(c).rlike(CONTROL_CHARS_NO_DEL)))
     return rules
 
 
+def contact_rules() -> list[Rule]:
+    return format_rules(["first_name", "last_name", "email", "city"], ["email"], ["phone"], CUSTOMER_COLUMNS)
+
+
 def contact_format_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad emails and phones, padded text and control characters in customer lines."""
     feed = read_feed(spark, data_dir, "customers")
@@ -163,3 +170,12 @@ FROM (
   FROM customer_feed
 )
 """
+
+
+def supplier_contact_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format problems in supplier lines: padded names and emails, bad contact
+    emails and phones, control characters."""
+    feed = read_feed(spark, data_dir, "suppliers")
+    rules = format_rules(["supplier_name", "contact_email"], ["contact_email"], ["contact_phone"], FEED_COLUMNS["suppliers"])
+    ex = explode_violations(apply_rules(feed, rules), ROW_ID)
+    return ex.select(*ROW_ID, F.col("field").alias("column_name"), "rule_code", "severity")

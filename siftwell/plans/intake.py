@@ -115,7 +115,8 @@ def decoded_head(head: Column, encoding: Column) -> Column:
     utf8 = F.make_valid_utf8(head.cast("string"))
     text = (
         F.when(encoding == "utf-8-sig", F.make_valid_utf8(F.substring(head, 4, 1 << 30).cast("string")))
-        .when(encoding == "utf-16", F.decode(head, "UTF-16"))
+        # An odd trailing byte of a cut-off UTF-16 head is dropped before decoding.
+        .when(encoding == "utf-16", F.decode(F.substring(head, 1, F.floor(F.length(head) / 2).cast("int") * 2), "UTF-16"))
         .when(encoding == "latin-1", F.decode(head, "ISO-8859-1"))
         .otherwise(utf8)
     )

@@ -233,23 +233,33 @@ def is_null_token(c: str):
     return col.isNull() | (col == "") | utrim(col).isin(NA_TOKENS)
 
 
-def column_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(delivery, column) pairs whose null share exceeds 50 %."""
-    feed = read_feed(spark, data_dir, "orders")
+def null_rates(feed: DataFrame, columns: list[str], threshold_pct: float = 50.0) -> DataFrame:
+    """(delivery, column) pairs whose null share exceeds ``threshold_pct``:
+    MV_003 when wholly null, else MV_002. One aggregation per delivery."""
     per = feed.groupBy(*DELIVERY).agg(
         F.count(F.lit(1)).alias("rows"),
-        *[F.sum(is_null_token(c).cast("long")).alias(c) for c in ORDER_COLUMNS],
+        *[F.sum(is_null_token(c).cast("long")).alias(c) for c in columns],
     )
     long = per.select(
         *DELIVERY, "rows",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("nulls")) for c in ORDER_COLUMNS])).alias("x"),
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("nulls")) for c in columns])).alias("x"),
     ).select(*DELIVERY, "x.column_name", "rows", "x.nulls")
     long = long.withColumn("null_pct", F.round(100.0 * F.col("nulls") / F.col("rows"), 2))
-    return long.where(100.0 * F.col("nulls") / F.col("rows") > 50).withColumn(
+    return long.where(100.0 * F.col("nulls") / F.col("rows") > threshold_pct).withColumn(
         "rule_code", F.when(F.col("nulls") == F.col("rows"), "MV_003").otherwise("MV_002")
     )
 
 
+def column_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(order delivery, column) pairs whose null share exceeds 50 %."""
+    return null_rates(read_feed(spark, data_dir, "orders"), ORDER_COLUMNS)
+
+
+def customer_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(customer delivery, column) pairs whose null share exceeds 50 %."""
+    return null_rates(read_feed(spark, data_dir, "customers"), FEED_COLUMNS["customers"])
+
+
 def status_category_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown status values (CAT_001), case variants (CAT_002) and rare allowed values (CAT_003)."""
     feed = read_feed(spark, data_dir, "orders").where(~is_na("status"))

@@ -192,3 +192,13 @@ def order_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     pct = F.round(100.0 * F.col("orphans") / F.col("checked"), 2)
     return out.select("reference", "checked", "orphans", pct.alias("orphan_pct"), F.when(pct > 5, "error").otherwise("warning").alias("severity"))
+
+
+def inventory_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock records per warehouse and inventory risk band, with units and value."""
+    inv = inventory_full_run(spark, data_dir)
+    return inv.groupBy("warehouse_id", "inventory_risk").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("stock_value").cast("decimal(28,4)").alias("stock_value"),
+    )

@@ -193,3 +193,33 @@ def test_amount_outlier_clip_matches_numpy(spark, data_root, which):
     for g, e in zip(got, expected):
         for a, b in zip(g, e):
             assert (a is None and b is None) or abs(a - b) < 1e-6
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_encoding_and_delimiter_match_python(spark, data_root, which):
+    from siftwell.plans import intake
+
+    d = os.path.join(data_root, which)
+    fa = pd.read_parquet(os.path.join(d, "file_arrivals.parquet"))
+    expected = {}
+    for r in fa.itertuples(index=False):
+        head = r.head_bytes
+        if not r.file_name.lower().endswith(".csv") or head is None or len(head) == 0:
+            continue
+        head = bytes(head)
+        if head.startswith(b"\xef\xbb\xbf"):
+            enc, text = "utf-8-sig", head[3:].decode("utf-8", errors="replace")
+        elif head.startswith(b"\xff\xfe") or head.startswith(b"\xfe\xff"):
+            enc, text = "utf-16", head[: len(head) // 2 * 2].decode("utf-16", errors="replace")
+        else:
+            try:
+                enc, text = "utf-8", head.decode("utf-8")
+            except UnicodeDecodeError:
+                enc, text = "latin-1", head.decode("latin-1")
+        first = re.split("[\r\n]", text.lstrip("﻿"), maxsplit=1)[0]
+        counts = [first.count(c) for c in [",", "\t", ";", "|"]]
+        delim = [",", "\t", ";", "|"][counts.index(max(counts))] if max(counts) > 0 else ","
+        expected[(r.file_name, r.arrived_at.to_pydatetime())] = (enc, delim, len(first.split(delim)))
+    enc = {(r.file_name, r.arrived_at): r.encoding for r in intake.encoding_detect(spark, d).collect()}
+    dl = {(r.file_name, r.arrived_at): (r.delimiter, r.header_fields) for r in intake.delimiter_sniff(spark, d).collect()}
+    assert {k: (enc[k], *dl[k]) for k in enc} == expected

@@ -50,7 +50,7 @@ def test_readable_date_matches_strptime(spark):
         assert got[v] == ref_date(v), v
 
 
-def test_amount_matches_reference(spark):
+def test_amount_matches_python_rule(spark):
     df = spark.createDataFrame([(v,) for v in AMOUNTS], "v string")
     got = {r.v: r.a for r in df.select("v", amount("v").alias("a")).collect()}
     for v in AMOUNTS:
@@ -89,5 +89,5 @@ def test_email_and_phone(spark):
     assert out == [(True, True), (False, False), (True, False)]
 
 
-def test_nfkc_reference():
+def test_nfkc_python():
     assert unicodedata.normalize("NFKC", "Ｔａｎａｋａ") == "Tanaka"
