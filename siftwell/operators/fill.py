@@ -59,7 +59,7 @@ def column_statistics(df: DataFrame, col: str, digits: int = 4) -> DataFrame:
         F.round(F.sum(F.col("v") * F.col("n")) / F.sum("n"), digits).alias("mean"),
         F.min_by(F.col("v"), F.struct((-F.col("n")).alias("neg_n"), F.col("v").alias("v"))).alias("mode"),
     )
-    median = ranked_quantiles(df, [], col, [0.5]).select(F.round(F.col("q")[0], digits).alias("median"))
+    median = ranked_quantiles(df, [], col, [0.5]).select(F.round(F.get(F.col("q"), 0), digits).alias("median"))
     return stats.crossJoin(median).select("mean", "median", "mode")
 
 

@@ -40,6 +40,11 @@ def clip(x, lo, hi, digits: int = 4):
     return F.when(x.isNotNull(), F.round(F.least(F.greatest(x, lo), hi), digits))
 
 
+def _pair(row) -> tuple[float | None, float | None]:
+    """The two quantiles of a one-row result; (None, None) when there were no values."""
+    return (row["q"][0], row["q"][1]) if row is not None and len(row["q"] or []) == 2 else (None, None)
+
+
 def amount_outlier_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts clipped to the IQR fences, then winsorized to the 5th/95th percentiles.
 
@@ -47,11 +52,11 @@ def amount_outlier_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     as literals, so the clipping is a plain projection."""
     feed = read_feed(spark, data_dir, "payments")
     x = materialize(spark, feed.select(*ROW_ID, amount("amount").alias("amount")), work_dir(spark, "amount_clip"))
-    q1, q3 = profile.ranked_quantiles(x, [], "amount", [0.25, 0.75]).first()["q"] or (None, None)
+    q1, q3 = _pair(profile.ranked_quantiles(x, [], "amount", [0.25, 0.75]).first())
     lo, hi = (q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)) if q1 is not None else (None, None)
-    clipped = x.withColumn("clipped", clip(F.col("amount"), F.lit(lo), F.lit(hi)))
-    p5, p95 = profile.ranked_quantiles(clipped, [], "clipped", [0.05, 0.95]).first()["q"] or (None, None)
-    out = clipped.withColumn("winsorized", clip(F.col("clipped"), F.lit(p5), F.lit(p95)))
+    clipped = x.withColumn("clipped", clip(F.col("amount"), F.lit(lo).cast("double"), F.lit(hi).cast("double")))
+    p5, p95 = _pair(profile.ranked_quantiles(clipped, [], "clipped", [0.05, 0.95]).first())
+    out = clipped.withColumn("winsorized", clip(F.col("clipped"), F.lit(p5).cast("double"), F.lit(p95).cast("double")))
     return out.select(*ROW_ID, "amount", "clipped", "winsorized")
 
 

@@ -190,7 +190,7 @@ def order_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     out = agg.select(F.explode(rows).alias("r")).select(
         "r.reference", F.col("r.checked").cast("bigint").alias("checked"), F.coalesce("r.orphans", F.lit(0)).cast("bigint").alias("orphans")
     )
-    pct = F.round(100.0 * F.col("orphans") / F.col("checked"), 2)
+    pct = F.round(F.try_divide(100.0 * F.col("orphans"), F.col("checked")), 2)
     return out.select("reference", "checked", "orphans", pct.alias("orphan_pct"), F.when(pct > 5, "error").otherwise("warning").alias("severity"))
 
 

@@ -63,7 +63,7 @@ def run_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
         F.round(F.avg("duration_s"), 2).alias("avg_duration_s"),
     ).select(
         "total_runs", "completed", "failed", "running",
-        F.round(100.0 * F.col("completed") / F.col("total_runs"), 2).alias("success_rate"),
+        F.round(F.try_divide(100.0 * F.col("completed"), F.col("total_runs")), 2).alias("success_rate"),
         "records_processed", "avg_duration_s",
     )
 

@@ -21,6 +21,16 @@ def file_stream(spark: SparkSession, source_dir: str, schema: StructType, files_
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The table at ``path``, or an empty frame of ``schema`` when nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 class BatchLedger:
     """Batch ids already applied by a streaming job."""
 

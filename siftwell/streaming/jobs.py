@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siftwell.functions.parse import amount, readable_date
 from siftwell.functions.text import canonical, is_na, lower_trim
@@ -21,7 +22,7 @@ from siftwell.operators.sinks import VersionedTable, materialize, merge_by_key
 from siftwell.plans.intake import MAX_FILE_BYTES, ALLOWED_EXTENSIONS, _member_checks, extension, resolve_types
 from siftwell.plans.warehouse import PAYMENTS, load_rows, payment_risk, validate_for_load
 from siftwell.sources.tables import ARRIVAL_ORDER, DELIVERY, ROW_ID
-from siftwell.streaming.common import BatchLedger, file_stream, run_until_caught_up
+from siftwell.streaming.common import BatchLedger, file_stream, read_or_empty, run_until_caught_up
 
 ORDER_LINE_CODES = ["ORD_001", "ORD_002", "ORD_003", "ORD_004", "ORD_005", "ORD_006", "ORD_007"]
 
@@ -41,10 +42,12 @@ def order_line_rules():
     ]
 
 
-def order_quarantine_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 8) -> DataFrame:
+def order_quarantine_stream(
+    spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 8, schema: StructType | None = None
+) -> DataFrame:
     """Route each arriving order line to the clean sink (valid, warning) or the
     quarantine sink (rejected, with its rule codes)."""
-    schema = spark.read.parquet(source_dir).schema
+    schema = schema or spark.read.parquet(source_dir).schema
     stream = file_stream(spark, source_dir, schema, files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -56,8 +59,8 @@ def order_quarantine_stream(spark: SparkSession, source_dir: str, out_dir: str,
 
     run_until_caught_up(stream, process, f"{out_dir}/_checkpoint")
     cols = [*ROW_ID, "outcome", "rule_codes"]
-    clean = spark.read.schema(_out_schema(spark)).parquet(f"{out_dir}/clean")
-    quarantine = spark.read.schema(_out_schema(spark)).parquet(f"{out_dir}/quarantine")
+    clean = read_or_empty(spark, f"{out_dir}/clean", _out_schema(spark))
+    quarantine = read_or_empty(spark, f"{out_dir}/quarantine", _out_schema(spark))
     return clean.select(*cols).unionByName(quarantine.select(*cols))
 
 
@@ -70,10 +73,12 @@ def _out_schema(spark: SparkSession):
     ])
 
 
-def order_dedup_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 8) -> DataFrame:
+def order_dedup_stream(
+    spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 8, schema: StructType | None = None
+) -> DataFrame:
     """Keep the first line per (canonical order_id, normalised status); later
     repeats, replays and re-delivered files add nothing."""
-    schema = spark.read.parquet(source_dir).schema
+    schema = schema or spark.read.parquet(source_dir).schema
     stream = file_stream(spark, source_dir, schema, files_per_trigger)
     target = f"{out_dir}/first_lines"
     ledger = BatchLedger(spark, f"{out_dir}/_batches")
@@ -94,15 +99,19 @@ def order_dedup_stream(spark: SparkSession, source_dir: str, out_dir: str, files
         firsts.write.mode("append").parquet(target)
 
     run_until_caught_up(stream, process, f"{out_dir}/_checkpoint", ledger)
-    return spark.read.parquet(target).select("order_id", "status", "file_name", "arrived_at", "line_no")
+    firsts = read_or_empty(spark, target, "order_id string, status string, file_name string, arrived_at timestamp_ntz, line_no bigint")
+    return firsts.select("order_id", "status", "file_name", "arrived_at", "line_no")
 
 
-def late_order_lines(spark: SparkSession, source_dir: str, out_dir: str, allowed_days: int = 7, files_per_trigger: int = 8) -> DataFrame:
+def late_order_lines(
+    spark: SparkSession, source_dir: str, out_dir: str, allowed_days: int = 7, files_per_trigger: int = 8,
+    schema: StructType | None = None,
+) -> DataFrame:
     """Send order lines dated before their delivery's watermark (greatest order
     date of earlier deliveries minus ``allowed_days``) to the late-data sink.
     A micro-batch may hold several deliveries; each is judged against the
     deliveries that arrived before it."""
-    schema = spark.read.parquet(source_dir).schema
+    schema = schema or spark.read.parquet(source_dir).schema
     stream = file_stream(spark, source_dir, schema, files_per_trigger)
     marks = f"{out_dir}/_max_order_date"
     ledger = BatchLedger(spark, f"{out_dir}/_batches")
@@ -128,22 +137,21 @@ def late_order_lines(spark: SparkSession, source_dir: str, out_dir: str, allowed
         per.agg(F.max("_dmax").alias("max_date")).where(F.col("max_date").isNotNull()).write.mode("append").parquet(marks)
 
     run_until_caught_up(stream, process, f"{out_dir}/_checkpoint", ledger)
-    try:
-        late = spark.read.parquet(f"{out_dir}/late")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], "file_name string, arrived_at timestamp_ntz, line_no bigint, order_id string, order_date date, watermark date, days_late int")
+    late = read_or_empty(
+        spark, f"{out_dir}/late",
+        "file_name string, line_no bigint, arrived_at timestamp_ntz, order_id string, order_date date, watermark date, days_late int",
+    )
     return late.select("file_name", "arrived_at", "line_no", "order_id", "order_date", "watermark", "days_late")
 
 
 def api_rate_windows_stream(
-    spark: SparkSession, source_dir: str, out_dir: str, limit: int = 60, watermark: str | None = None, files_per_trigger: int = 8
+    spark: SparkSession, source_dir: str, out_dir: str, limit: int = 60, watermark: str | None = None, files_per_trigger: int = 8,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Per-user API request counts in 60 s windows sliding every 10 s, kept in
     Spark's state store (no watermark by default, so late rows still count)
     and upserted into the window-count table each micro-batch."""
-    schema = spark.read.parquet(source_dir).schema
+    schema = schema or spark.read.parquet(source_dir).schema
     ev = file_stream(spark, source_dir, schema, files_per_trigger).where(F.col("event_type") == "API_REQUEST")
     if watermark:
         ev = ev.withWatermark("created_at", watermark)
@@ -164,11 +172,12 @@ def api_rate_windows_stream(
 
 
 def payment_upsert_stream(
-    spark: SparkSession, source_dir: str, out_dir: str, accepted: DataFrame, known_orders: DataFrame, files_per_trigger: int = 8
+    spark: SparkSession, source_dir: str, out_dir: str, accepted: DataFrame, known_orders: DataFrame, files_per_trigger: int = 8,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Merge each micro-batch of payment lines from accepted deliveries into
     the payments target (later lines change only the status)."""
-    schema = spark.read.parquet(source_dir).schema
+    schema = schema or spark.read.parquet(source_dir).schema
     stream = file_stream(spark, source_dir, schema, files_per_trigger)
     target = VersionedTable(spark, f"{out_dir}/targets/payments")
     ledger = BatchLedger(spark, f"{out_dir}/_batches")
@@ -186,6 +195,10 @@ def payment_upsert_stream(
 
     run_until_caught_up(stream, process, f"{out_dir}/_checkpoint", ledger)
     final = target.read()
+    if final is None:
+        return spark.createDataFrame([], "payment_id string, order_id string, amount decimal(14,4), payment_method string, "
+                                     "payment_date date, invoice_date date, transaction_status string, currency string, "
+                                     "days_to_payment int, payment_risk string, has_order boolean")
     days = F.datediff("payment_date", "invoice_date")
     out = final.withColumn("days_to_payment", days.cast("int")).withColumn("payment_risk", payment_risk(F.col("days_to_payment")))
     out = out.join(known_orders.select("order_id").distinct().withColumn("has_order", F.lit(True)), "order_id", "left").fillna(False, ["has_order"])
@@ -199,11 +212,12 @@ def watch_folder_stream(
     signatures: DataFrame,
     land: Callable[[DataFrame, str], None] | None = None,
     files_per_trigger: int = 16,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Gate newly listed deliveries as they arrive: checks, dataset type, and
     duplicate content against earlier passing deliveries (kept in a state
     table); ``land(outcomes, landing_dir)`` writes the accepted files' lines."""
-    schema = spark.read.parquet(source_dir).schema
+    schema = schema or spark.read.parquet(source_dir).schema
     stream = file_stream(spark, source_dir, schema, files_per_trigger)
     signatures = materialize(spark, signatures, f"{out_dir}/_content_signatures")
     outcomes = f"{out_dir}/ingestion_events"
@@ -252,5 +266,6 @@ def watch_folder_stream(
         content.write.mode("append").parquet(passed)
 
     run_until_caught_up(stream, process, f"{out_dir}/_checkpoint", ledger)
-    return spark.read.parquet(outcomes).select(*DELIVERY, "dataset_type", "status", "reason")
+    out = read_or_empty(spark, outcomes, "file_name string, arrived_at timestamp_ntz, dataset_type string, status string, reason string")
+    return out.select(*DELIVERY, "dataset_type", "status", "reason")
 
