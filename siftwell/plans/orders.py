@@ -31,8 +31,6 @@ ORDER_COLUMNS = FEED_COLUMNS["orders"]
 ORDER_STATUSES = ["pending", "processing", "shipped", "delivered", "cancelled", "refunded"]
 HIGH_TOTAL = 1_000_000
 REQUIRED_FIELDS = ["order_id", "customer_id", "order_date", "order_total", "status"]
-# Declared types of the typed order columns.
-TYPED_COLUMNS = {"order_date": "date", "order_total": "decimal", "quantity": "integer"}
 
 
 def order_row_rules(strict: bool = False) -> list[Rule]:

@@ -24,9 +24,6 @@ from siftwell.plans.warehouse import PAYMENTS, load_rows, payment_risk, validate
 from siftwell.sources.tables import ARRIVAL_ORDER, DELIVERY, ROW_ID
 from siftwell.streaming.common import BatchLedger, file_stream, read_or_empty, run_until_caught_up
 
-ORDER_LINE_CODES = ["ORD_001", "ORD_002", "ORD_003", "ORD_004", "ORD_005", "ORD_006", "ORD_007"]
-
-
 def order_line_rules():
     """Single-line order rules of the stream (a total that is not an amount > 0 is rejected)."""
     t = amount("order_total")

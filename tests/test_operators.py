@@ -147,3 +147,24 @@ def test_business_rules_compile_and_fire(spark):
     out = explode_violations(apply_rules(df, compile_rules(specs)), ["line_no"]).collect()
     got = sorted((r.line_no, r.rule_code) for r in out)
     assert got == [(1, "R1"), (1, "R6"), (2, "R2"), (2, "R3"), (2, "R4"), (2, "R5"), (2, "R7")]
+
+
+def test_small_helpers(spark):
+    from siftwell.functions.pii import mask_pii, mask_sensitive_fields
+    from siftwell.functions.text import sentence_case, truncate
+    from siftwell.operators.cleaners import is_boolean_text, is_url
+    from siftwell.operators.duplicates import latest_per_key
+
+    # Made-up contact details and secrets for the test.
+    df = spark.createDataFrame(
+        [("k", 1, "hello WORLD", "mail jo.doe@example.org or call 555-123-4567", "s3cret", "https://x.example.com/a", "Yes")],
+        "k string, o int, t string, note string, password string, url string, flag string",
+    )
+    r = df.select(
+        sentence_case("t").alias("s"), truncate("t", 8, "...").alias("tr"), mask_pii(F.col("note")).alias("m"),
+        is_url("url").alias("u"), is_boolean_text("flag").alias("b"),
+    ).first()
+    assert (r.s, r.tr, r.m, r.u, r.b) == ("Hello world", "hello...", "mail ***@example.org or call ***", True, True)
+    assert mask_sensitive_fields(df).first().password == "***"
+    rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", 1, "z")], "k string, o int, v string")
+    assert {r.k: r.v for r in latest_per_key(rows, ["k"], ["o"]).collect()} == {"a": "y", "b": "z"}
