@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.functions.parse import (
-    amount, amount_decimal, integer_value, is_valid_email, parse_boolean, readable_date,
+    AMOUNT_RE, amount, amount_decimal, amount_text, integer_value, is_valid_email, parse_boolean, readable_date,
 )
 from siftwell.functions.text import canonical, is_na, letter_title, lower_trim, utrim
 from siftwell.operators.duplicates import flag_key_repeats, flag_row_repeats
@@ -65,19 +65,35 @@ class DatasetLoad:
     order: list[str] = field(default_factory=lambda: META)
     loadable: Callable[[], Column] | None = None
     finish: Callable[[DataFrame, SparkSession, str], DataFrame] | None = None
+    # Values parsed once before the rules and kept in the stage table, so the
+    # rules and the target projection read them instead of parsing again.
+    parsed: Callable[[], dict[str, Column]] = lambda: {}
 
 
 # ------------------------------------------------------------ the datasets
 
 
+def _amount_of(text: str) -> Column:
+    """Double value of already stripped amount text (see ``amount_text``)."""
+    return F.when(F.col(text).rlike(AMOUNT_RE), F.col(text).try_cast("double"))
+
+
+def _decimal_of(text: str, precision: int, scale: int) -> Column:
+    return F.when(F.col(text).rlike(AMOUNT_RE), F.col(text).try_cast(f"decimal({precision},{scale})"))
+
+
+def _order_parsed() -> dict[str, Column]:
+    return {"_date": readable_date("order_date"), "_total_text": amount_text("order_total")}
+
+
 def _order_rejects() -> list[Rule]:
-    t = amount("order_total")
+    t = _amount_of("_total_text")
     s = lower_trim("status")
     return [
         Rule("ORD_001", "error", "order_id", is_na("order_id")),
         Rule("ORD_004", "error", "customer_id", is_na("customer_id")),
         Rule("ORD_002", "error", "order_total", F.coalesce(t, F.lit(0.0)) <= 0),
-        Rule("ORD_003", "error", "order_date", readable_date("order_date").isNull()),
+        Rule("ORD_003", "error", "order_date", F.col("_date").isNull()),
         Rule("ORD_005", "error", "status", ~F.coalesce(s.isin(ORDER_STATUSES), F.lit(False))),
     ]
 
@@ -85,16 +101,16 @@ def _order_rejects() -> list[Rule]:
 def _order_warnings() -> list[Rule]:
     return [
         Rule("ORD_006", "warning", "quantity", amount("quantity") < 0),
-        Rule("ORD_007", "warning", "order_total", amount("order_total") >= 1_000_000),
+        Rule("ORD_007", "warning", "order_total", _amount_of("_total_text") >= 1_000_000),
     ]
 
 
 def _order_project() -> dict[str, Column]:
-    total = amount_decimal("order_total", 14, 4)
+    total = _decimal_of("_total_text", 14, 4)
     return {
         "order_id": canonical("order_id"),
         "customer_id": utrim("customer_id"),
-        "order_date": readable_date("order_date"),
+        "order_date": F.col("_date"),
         "order_total": total,
         "order_status": lower_trim("status"),
         "product_id": _text_or("product_id", "MISSING"),
@@ -107,7 +123,7 @@ def _order_project() -> dict[str, Column]:
 
 ORDERS = DatasetLoad(
     dataset="orders", raw_key="order_id", rejects=_order_rejects, warnings=_order_warnings, project=_order_project,
-    keys=["order_id"],
+    keys=["order_id"], parsed=_order_parsed,
     columns=["order_id", "customer_id", "order_date", "order_total", "order_status", "product_id", "quantity",
              "is_high_value", "order_value_band", "delivery_file"],
 )
@@ -207,7 +223,7 @@ def _inventory_project() -> dict[str, Column]:
         "quantity": q,
         "reorder_point": rop,
         "unit_cost": cost,
-        "last_updated": readable_date("last_updated"),
+        "last_updated": F.col("_updated"),
         "stock_value": (q.cast("decimal(20,0)") * cost).cast("decimal(18,4)"),
         "is_low_stock": q <= rop,
         "inventory_risk": inventory_risk(q, rop),
@@ -217,7 +233,8 @@ def _inventory_project() -> dict[str, Column]:
 INVENTORY = DatasetLoad(
     dataset="inventory", raw_key="inventory_id", rejects=_inventory_rejects, project=_inventory_project,
     keys=["product_id", "warehouse_id"], order=["last_updated"] + META,
-    loadable=lambda: readable_date("last_updated").isNotNull(),
+    parsed=lambda: {"_updated": readable_date("last_updated")},
+    loadable=lambda: F.col("_updated").isNotNull(),
     columns=["product_id", "warehouse_id", "inventory_id", "quantity", "reorder_point", "unit_cost", "last_updated",
              "stock_value", "is_low_stock", "inventory_risk"],
 )
@@ -236,8 +253,8 @@ def _payment_rejects() -> list[Rule]:
     return [
         Rule("PAY_001", "error", "payment_id", is_na("payment_id")),
         Rule("PAY_002", "error", "order_id", is_na("order_id")),
-        Rule("PAY_003", "error", "amount", F.coalesce(amount("amount"), F.lit(0.0)) <= 0),
-        Rule("PAY_005", "error", "payment_date", readable_date("payment_date").isNull()),
+        Rule("PAY_003", "error", "amount", F.coalesce(_amount_of("_amount_text"), F.lit(0.0)) <= 0),
+        Rule("PAY_005", "error", "payment_date", F.col("_paid").isNull()),
         Rule("PAY_004", "error", "payment_method", ~F.coalesce(m.isin(PAYMENT_METHODS), F.lit(False))),
         Rule("PAY_006", "error", "transaction_status", ~F.coalesce(s.isin(TRANSACTION_STATUSES), F.lit(False))),
     ]
@@ -247,9 +264,9 @@ def _payment_project() -> dict[str, Column]:
     return {
         "payment_id": canonical("payment_id"),
         "order_id": canonical("order_id"),
-        "amount": amount_decimal("amount", 14, 4),
+        "amount": _decimal_of("_amount_text", 14, 4),
         "payment_method": lower_trim("payment_method"),
-        "payment_date": readable_date("payment_date"),
+        "payment_date": F.col("_paid"),
         "invoice_date": readable_date("invoice_date"),
         "transaction_status": lower_trim("transaction_status"),
         "currency": _text_or("currency", "USD", lambda c: F.upper(utrim(c))),
@@ -266,6 +283,7 @@ def _payment_finish(target: DataFrame, spark: SparkSession, data_dir: str) -> Da
 PAYMENTS = DatasetLoad(
     dataset="payments", raw_key="payment_id", rejects=_payment_rejects, project=_payment_project,
     keys=["payment_id"],
+    parsed=lambda: {"_paid": readable_date("payment_date"), "_amount_text": amount_text("amount")},
     first_cols=["order_id", "amount", "payment_method", "payment_date", "invoice_date", "currency"],
     finish=_payment_finish,
     columns=["payment_id", "order_id", "amount", "payment_method", "payment_date", "invoice_date", "transaction_status",
@@ -307,7 +325,7 @@ LOADS = {d.dataset: d for d in (ORDERS, CUSTOMERS, PRODUCTS, INVENTORY, PAYMENTS
 
 def validate_for_load(rows: DataFrame, spec: DatasetLoad) -> DataFrame:
     """Rows with ``violations``, ``errors``, ``warnings`` and ``outcome``."""
-    df = flag_key_repeats(rows, spec.raw_key, DELIVERY, ["line_no"], "_dup_key", "_dup_first")
+    df = flag_key_repeats(rows.withColumns(spec.parsed()), spec.raw_key, DELIVERY, ["line_no"], "_dup_key", "_dup_first")
     rules = spec.rejects() + [Rule("DUP_002", "error", spec.raw_key, F.col("_dup_key"))] + spec.warnings()
     return with_outcome(apply_rules(df, rules))
 
