@@ -223,3 +223,90 @@ def test_encoding_and_delimiter_match_python(spark, data_root, which):
     enc = {(r.file_name, r.arrived_at): r.encoding for r in intake.encoding_detect(spark, d).collect()}
     dl = {(r.file_name, r.arrived_at): (r.delimiter, r.header_fields) for r in intake.delimiter_sniff(spark, d).collect()}
     assert {k: (enc[k], *dl[k]) for k in enc} == expected
+
+
+EMAIL_PII = re.compile(r"[A-Za-z0-9._%+-]+@([A-Za-z0-9.-]+\.[A-Za-z]{2,})")
+CARD_PII = re.compile(r"\b\d{4}[\s-]?\d{4}[\s-]?\d{4}[\s-]?\d{4}\b", re.ASCII)
+PHONE_PII = re.compile(r"\b(\+?\d{1,3}[\s.-]?)?\(?\d{3}\)?[\s.-]?\d{3}[\s.-]?\d{4}\b", re.ASCII)
+
+
+def mask(v):
+    if v is None:
+        return None
+    v = EMAIL_PII.sub(lambda m: "***@" + m.group(1), v)
+    v = CARD_PII.sub("***", v)
+    return PHONE_PII.sub("***", v)
+
+
+def title_runs(v):
+    return re.sub(r"[^\W\d_]+", lambda m: m.group(0)[:1].upper() + m.group(0)[1:].lower(), v)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_pii_mask_and_names_match_python(spark, data_root, which):
+    from siftwell.plans import customers, order_cleaning
+
+    d = os.path.join(data_root, which)
+    feed = pd.read_parquet(os.path.join(d, "order_feed.parquet"))
+    exp = sorted(((mask(a), mask(b)) for a, b in zip(feed.notes, feed.shipping_address)), key=repr)
+    got = sorted(((r.notes, r.shipping_address) for r in order_cleaning.notes_pii_mask(spark, d).collect()), key=repr)
+    assert got == exp
+
+    cf = pd.read_parquet(os.path.join(d, "customer_feed.parquet"))
+
+    def norm(v):
+        if na(v):
+            return None
+        v = re.sub("[\x00-\x08\x0b\x0c\x0e-\x1f\x7f]", "", v).strip(WS)
+        return title_runs(re.sub(" {2,}", " ", v))
+
+    exp = sorted(((norm(r.first_name), norm(r.last_name), norm(r.city), None if r.email is None else r.email.strip(WS).lower())
+                  for r in cf.itertuples()), key=repr)
+    got = sorted(((r.first_name, r.last_name, r.city, r.email) for r in customers.name_normalize(spark, d).collect()), key=repr)
+    assert got == exp
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_payment_and_customer_merges_match_python(spark, data_root, which):
+    from siftwell.plans import warehouse
+
+    d = os.path.join(data_root, which)
+    acc = _accepted(spark, d, "payments")
+    pf = pd.read_parquet(os.path.join(d, "payment_feed.parquet"))
+    pf = pf[[(r.file_name, r.arrived_at.to_pydatetime()) in acc for r in pf.itertuples()]].sort_values(["arrived_at", "file_name", "line_no"], kind="stable")
+    methods = {"credit_card", "debit_card", "bank_transfer", "cash", "cheque", "paypal", "stripe"}
+    states = {"completed", "pending", "failed", "refunded", "cancelled"}
+    seen, first, status = set(), {}, {}
+    for r in pf.itertuples(index=False):
+        dkey = (r.file_name, r.arrived_at)
+        dup = not na(r.payment_id) and (dkey, r.payment_id) in seen
+        if not na(r.payment_id):
+            seen.add((dkey, r.payment_id))
+        a = amount(r.amount)
+        m = None if r.payment_method is None else r.payment_method.strip(WS).lower()
+        s = None if r.transaction_status is None else r.transaction_status.strip(WS).lower()
+        if na(r.payment_id) or na(r.order_id) or a is None or a <= 0 or date(r.payment_date) is None or m not in methods or s not in states or dup:
+            continue
+        k = r.payment_id.strip(WS).upper()
+        first.setdefault(k, (r.order_id.strip(WS).upper(), date(r.payment_date), m))
+        status[k] = s
+    got = {r.payment_id: (r.order_id, r.payment_date, r.payment_method, r.transaction_status) for r in warehouse.payments_full_run(spark, d).collect()}
+    assert got == {k: (*first[k], status[k]) for k in first}
+
+    acc = _accepted(spark, d, "customers")
+    cf = pd.read_parquet(os.path.join(d, "customer_feed.parquet"))
+    cf = cf[[(r.file_name, r.arrived_at.to_pydatetime()) in acc for r in cf.itertuples()]].sort_values(["arrived_at", "file_name", "line_no"], kind="stable")
+    email_re = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}")
+    seen, created, last = set(), {}, {}
+    for r in cf.itertuples(index=False):
+        dkey = (r.file_name, r.arrived_at)
+        dup = not na(r.customer_id) and (dkey, r.customer_id) in seen
+        if not na(r.customer_id):
+            seen.add((dkey, r.customer_id))
+        if na(r.customer_id) or na(r.first_name) or na(r.last_name) or r.email is None or not email_re.fullmatch(r.email.strip(WS)) or dup:
+            continue
+        e = r.email.strip(WS).lower()
+        created.setdefault(e, date(r.created_date))
+        last[e] = (r.customer_id.strip(WS).upper(), "UNKNOWN" if na(r.country) else r.country.strip(WS).upper())
+    got = {r.email: (r.customer_id, r.country, r.created_date) for r in warehouse.customers_full_run(spark, d).collect()}
+    assert got == {e: (*last[e], created[e]) for e in last}
