@@ -18,7 +18,7 @@ from siftwell.functions.parse import amount, readable_date
 from siftwell.functions.text import canonical, is_na, lower_trim
 from siftwell.operators.rules import Rule, apply_rules, with_outcome
 from siftwell.plans.orders import ORDER_STATUSES
-from siftwell.operators.sinks import VersionedTable, materialize, merge_by_key
+from siftwell.operators.sinks import materialize, merge_by_key
 from siftwell.plans.intake import MAX_FILE_BYTES, ALLOWED_EXTENSIONS, _member_checks, extension, resolve_types
 from siftwell.plans.warehouse import PAYMENTS, load_rows, payment_risk, validate_for_load
 from siftwell.sources.tables import ARRIVAL_ORDER, DELIVERY, ROW_ID
@@ -146,37 +146,39 @@ def api_rate_windows_stream(
     schema: StructType | None = None,
 ) -> DataFrame:
     """Per-user API request counts in 60 s windows sliding every 10 s, kept in
-    Spark's state store (no watermark by default, so late rows still count)
-    and upserted into the window-count table each micro-batch."""
+    Spark's state store (no watermark by default, so late rows still count).
+    Each micro-batch appends the windows it updated to a delta log under its
+    batch id; the current count of a window is its row from the latest batch."""
     schema = schema or spark.read.parquet(source_dir).schema
     ev = file_stream(spark, source_dir, schema, files_per_trigger).where(F.col("event_type") == "API_REQUEST")
     if watermark:
         ev = ev.withWatermark("created_at", watermark)
     counts = ev.groupBy("user_id", F.window("created_at", "60 seconds", "10 seconds").alias("w")).agg(F.count(F.lit(1)).alias("requests"))
-    table = VersionedTable(spark, f"{out_dir}/window_counts")
+    deltas = f"{out_dir}/window_count_deltas"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        upd = batch.select("user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "requests", F.lit(batch_id).alias("_batch"))
-        current = table.read()
-        union = upd if current is None else current.unionByName(upd)
-        table.commit(merge_by_key(union, ["user_id", "window_start"], ["_batch"]))
+        upd = batch.select("user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "requests")
+        upd.write.mode("overwrite").parquet(f"{deltas}/batch={batch_id}")
 
     run_until_caught_up(counts, process, f"{out_dir}/_checkpoint", output_mode="update")
-    final = table.read()
-    if final is None:
-        return spark.createDataFrame([], "user_id string, window_start timestamp_ntz, window_end timestamp_ntz, requests bigint")
-    return final.where(F.col("requests") > limit).select("user_id", "window_start", "window_end", "requests")
+    log = read_or_empty(spark, deltas, "user_id string, window_start timestamp_ntz, window_end timestamp_ntz, requests bigint, batch bigint")
+    current = merge_by_key(log, ["user_id", "window_start"], ["batch"])
+    return current.where(F.col("requests") > limit).select("user_id", "window_start", "window_end", "requests")
 
 
 def payment_upsert_stream(
     spark: SparkSession, source_dir: str, out_dir: str, accepted: DataFrame, known_orders: DataFrame, files_per_trigger: int = 8,
     schema: StructType | None = None,
 ) -> DataFrame:
-    """Merge each micro-batch of payment lines from accepted deliveries into
-    the payments target (later lines change only the status)."""
+    """Merge micro-batches of payment lines from accepted deliveries into the
+    payments target (later lines change only the status).
+
+    A micro-batch costs its own size, not the target's: it appends its
+    per-key merge (first values, last status) to a delta log under its batch
+    id, and the target is the same merge over the log, in arrival order."""
     schema = schema or spark.read.parquet(source_dir).schema
     stream = file_stream(spark, source_dir, schema, files_per_trigger)
-    target = VersionedTable(spark, f"{out_dir}/targets/payments")
+    deltas = f"{out_dir}/targets/payments_deltas"
     ledger = BatchLedger(spark, f"{out_dir}/_batches")
     # Static lookups are written once, not recomputed in every micro-batch.
     acc = materialize(spark, accepted.select(*DELIVERY), f"{out_dir}/_accepted")
@@ -186,12 +188,27 @@ def payment_upsert_stream(
         rows = batch.join(acc, DELIVERY, "left_semi")
         rows = rows.withColumn("_copy", F.lit(1))
         new = load_rows(validate_for_load(rows, PAYMENTS), PAYMENTS)
-        current = target.read()
-        union = new if current is None else current.select(*new.columns).unionByName(new)
-        target.commit(merge_by_key(union, PAYMENTS.keys, PAYMENTS.order, PAYMENTS.first_cols))
+        delta = merge_by_key(new, PAYMENTS.keys, PAYMENTS.order, PAYMENTS.first_cols)
+        # The delta keeps both ends of its rows' arrival order, so merging
+        # deltas gives the same first values and last status as merging rows.
+        first_meta = new.groupBy(*PAYMENTS.keys).agg(F.min(F.struct(*PAYMENTS.order)).alias("_first_at"))
+        delta.join(first_meta, PAYMENTS.keys).write.mode("overwrite").parquet(f"{deltas}/batch={batch_id}")
 
     run_until_caught_up(stream, process, f"{out_dir}/_checkpoint", ledger)
-    final = target.read()
+    try:
+        log = spark.read.parquet(deltas).drop("batch")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        log = None
+    final = None
+    if log is not None:
+        cols = [c for c in log.columns if c not in ("_first_at",)]
+        firsts = log.groupBy(*PAYMENTS.keys).agg(
+            F.min_by(F.struct(*PAYMENTS.first_cols), F.col("_first_at")).alias("_f"),
+            F.max_by(F.struct(*[c for c in cols if c not in PAYMENTS.keys and c not in PAYMENTS.first_cols]), F.struct(*PAYMENTS.order)).alias("_l"),
+        )
+        final = firsts.select(*PAYMENTS.keys, "_f.*", "_l.*")
     if final is None:
         return spark.createDataFrame([], "payment_id string, order_id string, amount decimal(14,4), payment_method string, "
                                      "payment_date date, invoice_date date, transaction_status string, currency string, "
