@@ -5,7 +5,7 @@
   kept rows.
 * :func:`global_rank` — the 1-based position of every row in a total order:
   range-partition, number rows inside each range, then add the row counts of
-  all earlier ranges (a table with one row per partition).
+  all earlier ranges (one number per partition, summed on the driver).
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from siftwell.operators.sinks import materialize, work_dir
+
 
 def _cols(order: list[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
@@ -28,15 +30,24 @@ def page(df: DataFrame, order: list[Column | str], page_no: int, size: int, posi
 
 
 def global_rank(df: DataFrame, order: list[Column | str], position: str = "rank", partitions: int | None = None) -> DataFrame:
-    """Every row with its 1-based position in ``order`` (a total order)."""
+    """Every row with its 1-based position in ``order`` (a total order).
+
+    The rows are range-partitioned by ``order``, numbered inside each range and
+    written once; the row count of every range (one number per partition)
+    comes back to the driver, and the offsets join back as a broadcast table.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *_cols(order)).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_lrn", F.row_number().over(Window.partitionBy("_pid").orderBy(*_cols(order))))
-    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: the running total is tiny.
-    offsets = sizes.select(
-        "_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off")
-    ).fillna(0, ["_off"])
-    out = local.join(F.broadcast(offsets), "_pid")
+    numbered = ranged.withColumn("_lrn", F.row_number().over(Window.partitionBy("_pid").orderBy(*_cols(order))))
+    # Range bounds are sampled per shuffle, so the numbering is written once
+    # and both the sizes and the positions read that same copy.
+    local = materialize(spark, numbered, work_dir(spark, "rank"))
+    sizes = sorted((r["_pid"], r["_n"]) for r in local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, total = [], 0
+    for pid, count in sizes:
+        offsets.append((pid, total))
+        total += count
+    table = spark.createDataFrame(offsets, "_pid int, _off long")
+    out = local.join(F.broadcast(table), "_pid")
     return out.withColumn(position, (F.col("_off") + F.col("_lrn")).cast("bigint")).drop("_pid", "_lrn", "_off")

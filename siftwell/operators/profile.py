@@ -137,8 +137,9 @@ def sketch_distinct(col: Column, lg_k: int = 14) -> Column:
 def ranked_quantiles(long: DataFrame, group: list[str], value: str, probs: list[float]) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics, for
     groups of any size: every value gets its rank by a range-partitioned sort
-    (:func:`siftwell.operators.ordering.global_rank`), and only the two ranks
-    around ``p * (n - 1)`` are read back. No task holds a group's values.
+    (:func:`siftwell.operators.ordering.global_rank`), each group's first
+    position and size come from one aggregation, and only the two ranks around
+    ``p * (n - 1)`` are read back. No task holds a group's values.
 
     Returns one row per group with ``q`` = array of the quantiles in ``probs`` order.
     """
@@ -148,22 +149,15 @@ def ranked_quantiles(long: DataFrame, group: list[str], value: str, probs: list[
     # sizes and the picks below read it instead of recomputing its lineage.
     vals = materialize(spark, long.where(x.isNotNull()).select(*group, x.alias("_x")), work_dir(spark, "quantile_input"))
     ranked = global_rank(vals, [*group, "_x"], "_pos")
-    sizes = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    # Groups are few (columns, months): their running offsets fit one task.
-    start = F.sum("_n").over(Window.orderBy(*[F.col(g) for g in group]).rowsBetween(Window.unboundedPreceding, -1)) if group else F.lit(0)
-    sizes = sizes.select(*group, "_n", F.coalesce(start, F.lit(0)).alias("_off"))
-    targets = sizes.select(
-        *group, "_n", "_off",
-        F.explode(F.array(*[F.lit(p) for p in probs])).alias("_p"),
-    ).withColumn("_k", F.col("_p") * (F.col("_n") - 1)).withColumn("_lo", F.floor("_k")).withColumn("_hi", F.ceil("_k"))
-    need = targets.select(*group, (F.col("_off") + F.col("_lo") + 1).alias("_pos")).unionByName(
-        targets.select(*group, (F.col("_off") + F.col("_hi") + 1).alias("_pos"))
-    ).distinct()
-    picked = ranked.join(need, [*group, "_pos"] if group else ["_pos"], "left_semi").select(*group, "_pos", "_x")
-    lo = picked.select(*group, F.col("_pos").alias("_lop"), F.col("_x").alias("_lov"))
-    hi = picked.select(*group, F.col("_pos").alias("_hip"), F.col("_x").alias("_hiv"))
-    t = targets.withColumn("_lop", F.col("_off") + F.col("_lo") + 1).withColumn("_hip", F.col("_off") + F.col("_hi") + 1)
-    t = t.join(lo, [*group, "_lop"] if group else ["_lop"]).join(hi, [*group, "_hip"] if group else ["_hip"])
-    qv = F.col("_lov") + (F.col("_k") - F.col("_lo")) * (F.col("_hiv") - F.col("_lov"))
+    starts = ranked.groupBy(*group).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    targets = starts.select(
+        *group, "_n", "_start", F.explode(F.array(*[F.lit(p) for p in probs])).alias("_p"),
+    ).withColumn("_k", F.col("_p") * (F.col("_n") - 1))
+    targets = targets.withColumn("_lop", F.col("_start") + F.floor("_k")).withColumn("_hip", F.col("_start") + F.ceil("_k"))
+    need = targets.select(F.col("_lop").alias("_pos")).unionByName(targets.select(F.col("_hip").alias("_pos"))).distinct()
+    picked = ranked.join(need, "_pos", "left_semi").select("_pos", "_x")
+    t = targets.join(picked.select(F.col("_pos").alias("_lop"), F.col("_x").alias("_lov")), "_lop")
+    t = t.join(picked.select(F.col("_pos").alias("_hip"), F.col("_x").alias("_hiv")), "_hip")
+    qv = F.col("_lov") + (F.col("_k") - F.floor("_k")) * (F.col("_hiv") - F.col("_lov"))
     out = t.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct(F.col("_p"), qv.alias("v")))).alias("_q"))
     return out.select(*group, F.transform("_q", lambda s: s.v).alias("q"))
