@@ -34,8 +34,9 @@ from siftwell.operators.duplicates import flag_key_repeats, flag_row_repeats
 from siftwell.operators.rules import Rule, apply_rules, with_outcome
 from siftwell.operators.sinks import Ledger, VersionedTable, append_table, merge_by_key, work_dir
 from siftwell.plans.intake import accepted_deliveries
-from siftwell.plans.order_cleaning import value_band
-from siftwell.plans.orders import ORDER_COLUMNS, ORDER_STATUSES
+from siftwell.operators.cleaning import cleaning_actions
+from siftwell.plans.order_cleaning import order_cleaners, value_band
+from siftwell.plans.orders import ORDER_COLUMNS, ORDER_STATUSES, delivery_scores
 from siftwell.plans.payments import PAYMENT_METHODS, TRANSACTION_STATUSES
 from siftwell.sources.tables import DELIVERY, FEED_COLUMNS, ROW_ID, read_feed
 
@@ -68,6 +69,11 @@ class DatasetLoad:
     # Values parsed once before the rules and kept in the stage table, so the
     # rules and the target projection read them instead of parsing again.
     parsed: Callable[[], dict[str, Column]] = lambda: {}
+    # Incremental loads: only rows whose value here is above the stored
+    # watermark are loaded; the new maximum is stored after each load.
+    watermark: str | None = None
+    # Further outputs of a run, from the raw rows and the validated stage.
+    extras: Callable[[SparkSession, DataFrame, DataFrame, str], None] | None = None
 
 
 # ------------------------------------------------------------ the datasets
@@ -121,9 +127,16 @@ def _order_project() -> dict[str, Column]:
     }
 
 
+def _order_extras(spark: SparkSession, rows: DataFrame, validated: DataFrame, root: str) -> None:
+    """Quality score per delivery and the cell-level cleaning log of the run."""
+    append_table(spark, delivery_scores(rows.select(*ROW_ID, *ORDER_COLUMNS)), f"{root}/data_quality_scores")
+    kept = validated.where(F.col("outcome") != "rejected").select(*ROW_ID, *ORDER_COLUMNS)
+    append_table(spark, cleaning_actions(kept, order_cleaners(), ROW_ID), f"{root}/cleaning_log")
+
+
 ORDERS = DatasetLoad(
     dataset="orders", raw_key="order_id", rejects=_order_rejects, warnings=_order_warnings, project=_order_project,
-    keys=["order_id"], parsed=_order_parsed,
+    keys=["order_id"], parsed=_order_parsed, extras=_order_extras,
     columns=["order_id", "customer_id", "order_date", "order_total", "order_status", "product_id", "quantity",
              "is_high_value", "order_value_band", "delivery_file"],
 )
@@ -235,6 +248,7 @@ INVENTORY = DatasetLoad(
     keys=["product_id", "warehouse_id"], order=["last_updated"] + META,
     parsed=lambda: {"_updated": readable_date("last_updated")},
     loadable=lambda: F.col("_updated").isNotNull(),
+    watermark="_updated",
     columns=["product_id", "warehouse_id", "inventory_id", "quantity", "reorder_point", "unit_cost", "last_updated",
              "stock_value", "is_low_stock", "inventory_risk"],
 )
@@ -344,6 +358,15 @@ def load_rows(validated: DataFrame, spec: DatasetLoad) -> DataFrame:
     )
 
 
+def _stored_watermark(spark: SparkSession, path: str, dataset: str):
+    try:
+        return spark.read.parquet(path).where(F.col("dataset") == dataset).agg(F.max("watermark")).first()[0]
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
 @dataclass
 class LoadResult:
     target: DataFrame
@@ -377,13 +400,23 @@ def run_load(
 
     rejected = validated.where(F.col("outcome") == "rejected").select(*ROW_ID, *FEED_COLUMNS[spec.dataset], "violations")
     append_table(spark, rejected, f"{root}/quarantine/{spec.dataset}")
-
+    if spec.extras is not None:
+        spec.extras(spark, rows, validated, root)
+
+    marks = f"{root}/watermarks"
+    if spec.watermark is not None:
+        stored = _stored_watermark(spark, marks, spec.dataset)
+        if stored is not None:
+            validated = validated.where(F.col(spec.watermark) > F.lit(stored))
     new_rows = load_rows(validated, spec)
     current = target.read()
     base_cols = new_rows.columns
     merged_input = new_rows if current is None else current.select(*base_cols).unionByName(new_rows)
     merged = merge_by_key(merged_input, spec.keys, spec.order, spec.first_cols)
     committed = target.commit(merged, note=spec.dataset)
+    if spec.watermark is not None:
+        stage_max = validated.where(F.col("outcome") != "rejected").agg(F.max(spec.watermark).alias("watermark"))
+        stage_max.where(F.col("watermark").isNotNull()).select(F.lit(spec.dataset).alias("dataset"), "watermark").write.mode("append").parquet(marks)
 
     loaded = validated.where(F.col("outcome") != "rejected").groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("rows_loaded"))
     entries = pending.join(loaded, DELIVERY, "left").select(

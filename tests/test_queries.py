@@ -131,3 +131,17 @@ def test_target_keys_unique(spark, small_dir):
 def test_bulk_insert_loaded_keys_unique(spark, odd_dir):
     out = loads.payment_bulk_insert(spark, odd_dir)
     assert out.where("status = 'failed' AND loaded_rows <> 0").count() == 0
+
+
+def test_full_run_side_outputs_and_watermark(spark, small_dir, tmp_path):
+    store = str(tmp_path / "wh")
+    warehouse.run_load(spark, small_dir, warehouse.ORDERS, store)
+    scores = spark.read.parquet(f"{store}/data_quality_scores")
+    assert scores.count() == scores.select("file_name", "arrived_at").distinct().count() > 0
+    assert spark.read.parquet(f"{store}/cleaning_log").count() > 0
+    inv = str(tmp_path / "inv")
+    first = warehouse.run_load(spark, small_dir, warehouse.INVENTORY, inv, max_deliveries=1)
+    mark = spark.read.parquet(f"{inv}/watermarks").agg(F.max("watermark")).first()[0]
+    assert mark == first.target.agg(F.max("last_updated")).first()[0]
+    second = warehouse.run_load(spark, small_dir, warehouse.INVENTORY, inv)
+    assert second.target.count() >= first.target.count()
