@@ -300,14 +300,15 @@ def accepted_deliveries(spark: SparkSession, data_dir: str, dataset: str | None
     return g.select(*DELIVERY, "dataset_type")
 
 
-def land_accepted(spark: SparkSession, data_dir: str, outcomes: DataFrame, landing: str) -> None:
+def land_accepted(spark: SparkSession, data_dir: str, outcomes: DataFrame, landing: str, mode: str = "append") -> None:
     """Write the lines of accepted deliveries, all values as text, under
-    ``landing/dataset=.../arrival_date=...``."""
+    ``landing/dataset=.../arrival_date=...`` (``mode="overwrite"`` makes a
+    rerun of the same batch folder idempotent)."""
     acc = outcomes.where(F.col("status") == "accepted").select(*DELIVERY, "dataset_type")
     for ds in DATASETS:
         rows = read_feed(spark, data_dir, ds).join(acc.where(F.col("dataset_type") == ds).drop("dataset_type"), DELIVERY, "left_semi")
         rows = rows.withColumn("arrival_date", F.to_date("arrived_at"))
-        rows.write.mode("append").partitionBy("arrival_date").parquet(f"{landing}/dataset={ds}")
+        rows.write.mode(mode).partitionBy("arrival_date").parquet(f"{landing}/dataset={ds}")
 
 
 def file_intake_gate(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
