@@ -4,7 +4,7 @@
 import datetime
 import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
@@ -310,3 +310,24 @@ def test_payment_and_customer_merges_match_python(spark, data_root, which):
         last[e] = (r.customer_id.strip(WS).upper(), "UNKNOWN" if na(r.country) else r.country.strip(WS).upper())
     got = {r.email: (r.customer_id, r.country, r.created_date) for r in warehouse.customers_full_run(spark, d).collect()}
     assert got == {e: (*last[e], created[e]) for e in last}
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_daily_customer_estimates_within_bounds(spark, data_root, which):
+    from siftwell.plans import order_profile
+
+    d = os.path.join(data_root, which)
+    feed = pd.read_parquet(os.path.join(d, "order_feed.parquet"))
+    exact = defaultdict(set)
+    lines = Counter()
+    for r in feed.itertuples(index=False):
+        day = date(r.order_date)
+        if day is not None and not na(r.customer_id):
+            exact[day].add(r.customer_id.strip(WS).upper())
+            lines[day] += 1
+    got = {r.order_date: (r.customers, r.lines) for r in order_profile.approx_daily_customers(spark, d).collect()}
+    assert set(got) == set(exact)
+    for day, ids in exact.items():
+        est, n = got[day]
+        assert n == lines[day]
+        assert est == len(ids) if len(ids) < 100 else abs(est - len(ids)) <= 0.05 * len(ids)
