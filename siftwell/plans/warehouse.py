@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -400,8 +401,13 @@ def run_load(
 
     rejected = validated.where(F.col("outcome") == "rejected").select(*ROW_ID, *FEED_COLUMNS[spec.dataset], "violations")
     append_table(spark, rejected, f"{root}/quarantine/{spec.dataset}")
+    # Side outputs read only the stage; they run as concurrent Spark jobs
+    # while the target is merged, and the ledger waits for both.
+    side = None
     if spec.extras is not None:
-        spec.extras(spark, rows, validated, root)
+        pool = ThreadPoolExecutor(max_workers=1)
+        side = pool.submit(spec.extras, spark, rows, validated, root)
+        pool.shutdown(wait=False)
 
     marks = f"{root}/watermarks"
     if spec.watermark is not None:
@@ -418,6 +424,8 @@ def run_load(
         stage_max = validated.where(F.col("outcome") != "rejected").agg(F.max(spec.watermark).alias("watermark"))
         stage_max.where(F.col("watermark").isNotNull()).select(F.lit(spec.dataset).alias("dataset"), "watermark").write.mode("append").parquet(marks)
 
+    if side is not None:
+        side.result()
     loaded = validated.where(F.col("outcome") != "rejected").groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("rows_loaded"))
     entries = pending.join(loaded, DELIVERY, "left").select(
         F.lit(spec.dataset).alias("dataset"), *DELIVERY, F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded")
