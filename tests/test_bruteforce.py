@@ -331,3 +331,55 @@ def test_daily_customer_estimates_within_bounds(spark, data_root, which):
         est, n = got[day]
         assert n == lines[day]
         assert est == len(ids) if len(ids) < 100 else abs(est - len(ids)) <= 0.05 * len(ids)
+
+
+DECLARED = {
+    "orders": COLS,
+    "customers": ["customer_id", "first_name", "last_name", "email", "phone", "country", "city", "created_date", "customer_segment"],
+    "products": ["product_id", "product_name", "category", "price", "cost", "sku", "brand", "is_active"],
+    "inventory": ["inventory_id", "product_id", "warehouse_id", "quantity", "reorder_point", "unit_cost", "last_updated"],
+    "suppliers": ["supplier_id", "supplier_name", "contact_email", "contact_phone", "country", "payment_terms", "is_active"],
+    "payments": ["payment_id", "order_id", "amount", "payment_method", "payment_date", "invoice_date", "transaction_status", "currency"],
+}
+KEYWORDS = [("order", "orders"), ("customer", "customers"), ("product", "products"), ("inventory", "inventory"),
+            ("supplier", "suppliers"), ("payment", "payments")]
+
+
+def header_key(h):
+    h = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", h.strip(WS))
+    return re.sub(r"[ .\-]", "_", h).lower()
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_type_resolution_and_header_checks_match_python(spark, data_root, which):
+    from siftwell.plans import intake
+
+    d = os.path.join(data_root, which)
+    fa = pd.read_parquet(os.path.join(d, "file_arrivals.parquet"))
+    expected, checks = {}, {}
+    for r in fa.itertuples(index=False):
+        stem = os.path.splitext(r.file_name.lower())[0]
+        by_name = next((ds for kw, ds in KEYWORDS if kw in stem), None)
+        best, by_header = None, None
+        if r.header is not None:
+            names = {header_key(h) for h in r.header}
+            scores = [(len(names & set(DECLARED[ds])) / len(names | set(DECLARED[ds])), ds) for _, ds in KEYWORDS]
+            best = max(s for s, _ in scores)
+            by_header = next((ds for s, ds in scores if s == best), None) if best >= 0.5 else None
+        ds = by_name or by_header
+        key = (r.file_name, r.arrived_at.to_pydatetime())
+        expected[key] = (ds, "name" if by_name else "header" if by_header else None, best)
+        if r.header is not None and ds is not None:
+            names = {header_key(h) for h in r.header}
+            low = [h.strip(WS).lower() for h in r.header]
+            req = {"orders": COLS[:5], "customers": DECLARED["customers"][:4], "products": DECLARED["products"][:4],
+                   "inventory": DECLARED["inventory"][:4], "suppliers": DECLARED["suppliers"][:3],
+                   "payments": ["payment_id", "order_id", "amount", "payment_method", "payment_date", "transaction_status"]}[ds]
+            checks[key] = (sorted(set(req) - names), sorted(names - set(DECLARED[ds])), sorted({x for x in low if low.count(x) > 1}))
+    got = {(r.file_name, r.arrived_at): (r.dataset_type, r.resolved_by, r.best_score) for r in intake.file_type_resolution(spark, d).collect()}
+    assert got.keys() == expected.keys()
+    for k, (ds, how, best) in expected.items():
+        g = got[k]
+        assert g[:2] == (ds, how) and ((g[2] is None and best is None) or abs(g[2] - best) < 1e-12), k
+    got = {(r.file_name, r.arrived_at): (r.missing_required, r.unexpected, r.duplicate_names) for r in intake.header_checks(spark, d).collect()}
+    assert got == checks
