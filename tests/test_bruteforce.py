@@ -383,3 +383,49 @@ def test_type_resolution_and_header_checks_match_python(spark, data_root, which)
         assert g[:2] == (ds, how) and ((g[2] is None and best is None) or abs(g[2] - best) < 1e-12), k
     got = {(r.file_name, r.arrived_at): (r.missing_required, r.unexpected, r.duplicate_names) for r in intake.header_checks(spark, d).collect()}
     assert got == checks
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_products_full_run_matches_python(spark, data_root, which):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from siftwell.plans import warehouse
+
+    d = os.path.join(data_root, which)
+    acc = _accepted(spark, d, "products")
+    pf = pd.read_parquet(os.path.join(d, "product_feed.parquet"))
+    pf = pf[[(r.file_name, r.arrived_at.to_pydatetime()) in acc for r in pf.itertuples()]].sort_values(["arrived_at", "file_name", "line_no"], kind="stable")
+
+    def dec(v):
+        s = re.sub("[$£€¥₹₩₺₽," + re.escape(WS) + "]", "", v or "")
+        if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", s):
+            return None
+        x = Decimal(s).quantize(Decimal("0.0001"), ROUND_HALF_UP)
+        return x if abs(x) < Decimal("1e10") else None
+
+    def active(v):
+        if na(v):
+            return True
+        t = v.strip(WS).lower()
+        return True if t in ("true", "1", "yes", "y") else False if t in ("false", "0", "no", "n") else None
+
+    seen, target = set(), {}
+    for r in pf.itertuples(index=False):
+        dkey = (r.file_name, r.arrived_at)
+        dup = not na(r.product_id) and (dkey, r.product_id) in seen
+        if not na(r.product_id):
+            seen.add((dkey, r.product_id))
+        a = amount(r.price)
+        if na(r.product_id) or na(r.product_name) or na(r.category) or a is None or a <= 0 or dup:
+            continue
+        price = dec(r.price)
+        cost = dec(r.cost) or Decimal("0.0000")
+        pct = round(float(100 * (price - cost) / price), 4) if price else None
+        tier = "low" if pct < 10 else "medium" if pct < 25 else "high" if pct < 50 else "premium"
+        target[r.product_id.strip(WS).upper()] = (
+            title_runs(r.product_name.strip(WS)), title_runs(r.category.strip(WS)), price, cost,
+            "UNKNOWN" if na(r.brand) else title_runs(r.brand.strip(WS)), active(r.is_active), price - cost, tier,
+        )
+    got = {r.product_id: (r.product_name, r.category, r.price, r.cost, r.brand, r.is_active, r.margin, r.margin_tier)
+           for r in warehouse.products_full_run(spark, d).collect()}
+    assert got == target
