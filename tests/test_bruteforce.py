@@ -429,3 +429,41 @@ def test_products_full_run_matches_python(spark, data_root, which):
     got = {r.product_id: (r.product_name, r.category, r.price, r.cost, r.brand, r.is_active, r.margin, r.margin_tier)
            for r in warehouse.products_full_run(spark, d).collect()}
     assert got == target
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_inventory_full_run_matches_python(spark, data_root, which):
+    from siftwell.plans import warehouse
+
+    d = os.path.join(data_root, which)
+    acc = _accepted(spark, d, "inventory")
+    inv = pd.read_parquet(os.path.join(d, "inventory_feed.parquet"))
+    inv = inv[[(r.file_name, r.arrived_at.to_pydatetime()) in acc for r in inv.itertuples()]].sort_values(["arrived_at", "file_name", "line_no"], kind="stable")
+
+    def int_text(v, default):
+        if na(v):
+            return default
+        s = re.sub("[$£€¥₹₩₺₽," + re.escape(WS) + "]", "", v)
+        return int(float(s)) if integer_text(v) else None
+
+    seen, best = set(), {}
+    for r in inv.itertuples(index=False):
+        dkey = (r.file_name, r.arrived_at)
+        dup = not na(r.inventory_id) and (dkey, r.inventory_id) in seen
+        if not na(r.inventory_id):
+            seen.add((dkey, r.inventory_id))
+        q = amount(r.quantity)
+        if na(r.inventory_id) or na(r.product_id) or na(r.warehouse_id) or (q is not None and q < 0) or dup:
+            continue
+        updated = date(r.last_updated)
+        if updated is None:
+            continue
+        key = (r.product_id.strip(WS).upper(), r.warehouse_id.strip(WS).upper())
+        if key not in best or updated >= best[key][0]:
+            qty, rop = int_text(r.quantity, 0), int_text(r.reorder_point, 10)
+            risk = ("normal" if qty is None or rop is None else "critical" if qty == 0 else "low" if qty <= rop
+                    else "excess" if qty > 5 * rop else "normal")
+            best[key] = (updated, r.inventory_id.strip(WS), qty, rop, risk)
+    got = {(r.product_id, r.warehouse_id): (r.last_updated, r.inventory_id, r.quantity, r.reorder_point, r.inventory_risk)
+           for r in warehouse.inventory_full_run(spark, d).collect()}
+    assert got == best
