@@ -467,3 +467,38 @@ def test_inventory_full_run_matches_python(spark, data_root, which):
     got = {(r.product_id, r.warehouse_id): (r.last_updated, r.inventory_id, r.quantity, r.reorder_point, r.inventory_risk)
            for r in warehouse.inventory_full_run(spark, d).collect()}
     assert got == best
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_suppliers_full_run_matches_python(spark, data_root, which):
+    from siftwell.plans import warehouse
+
+    d = os.path.join(data_root, which)
+    acc = _accepted(spark, d, "suppliers")
+    sf = pd.read_parquet(os.path.join(d, "supplier_feed.parquet"))
+    sf = sf[[(r.file_name, r.arrived_at.to_pydatetime()) in acc for r in sf.itertuples()]].sort_values(["arrived_at", "file_name", "line_no"], kind="stable")
+    email_re = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}")
+
+    def active(v):
+        if na(v):
+            return True
+        t = v.strip(WS).lower()
+        return True if t in ("true", "1", "yes", "y") else False if t in ("false", "0", "no", "n") else None
+
+    seen, target = set(), {}
+    for r in sf.itertuples(index=False):
+        dkey = (r.file_name, r.arrived_at)
+        dup = not na(r.supplier_id) and (dkey, r.supplier_id) in seen
+        if not na(r.supplier_id):
+            seen.add((dkey, r.supplier_id))
+        email = None if r.contact_email is None else r.contact_email.strip(WS)
+        if na(r.supplier_id) or na(r.supplier_name) or email is None or not email_re.fullmatch(email) or dup:
+            continue
+        target[r.supplier_id.strip(WS).upper()] = (
+            title_runs(r.supplier_name.strip(WS)), email.lower(),
+            "MISSING" if na(r.contact_phone) else r.contact_phone.strip(WS),
+            "UNKNOWN" if na(r.country) else r.country.strip(WS).upper(),
+            "net_30" if na(r.payment_terms) else r.payment_terms.strip(WS).lower(), active(r.is_active),
+        )
+    got = {r.supplier_id: tuple(r)[1:] for r in warehouse.suppliers_full_run(spark, d).collect()}
+    assert got == target
