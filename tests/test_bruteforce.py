@@ -502,3 +502,27 @@ def test_suppliers_full_run_matches_python(spark, data_root, which):
         )
     got = {r.supplier_id: tuple(r)[1:] for r in warehouse.suppliers_full_run(spark, d).collect()}
     assert got == target
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_customer_insert_ignore_matches_python(spark, data_root, which):
+    from siftwell.plans import loads
+
+    d = os.path.join(data_root, which)
+    acc = _accepted(spark, d, "customers")
+    cf = pd.read_parquet(os.path.join(d, "customer_feed.parquet"))
+    cf = cf[[(r.file_name, r.arrived_at.to_pydatetime()) in acc for r in cf.itertuples()]].sort_values(["arrived_at", "file_name", "line_no"], kind="stable")
+    target, rows_in, inserted = {}, Counter(), Counter()
+    for r in cf.itertuples(index=False):
+        dkey = (r.file_name, r.arrived_at.to_pydatetime())
+        rows_in[dkey] += 1
+        if na(r.customer_id):
+            continue
+        k = r.customer_id.strip(WS).upper()
+        if k not in target:
+            target[k] = (None if r.email is None else r.email.strip(WS).lower(), r.file_name, r.arrived_at.to_pydatetime(), r.line_no)
+            inserted[dkey] += 1
+    got = {r.customer_id: tuple(r)[1:] for r in loads.customer_insert_ignore(spark, d).collect()}
+    assert got == target
+    report = {(r.file_name, r.arrived_at): (r.rows_in, r.inserted, r.skipped, r.success) for r in loads.customer_load_report(spark, d).collect()}
+    assert report == {k: (n, inserted[k], n - inserted[k], n > 0) for k, n in rows_in.items()}
