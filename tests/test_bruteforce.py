@@ -526,3 +526,19 @@ def test_customer_insert_ignore_matches_python(spark, data_root, which):
     assert got == target
     report = {(r.file_name, r.arrived_at): (r.rows_in, r.inserted, r.skipped, r.success) for r in loads.customer_load_report(spark, d).collect()}
     assert report == {k: (n, inserted[k], n - inserted[k], n > 0) for k, n in rows_in.items()}
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_quality_trend_matches_python(spark, data_root, which):
+    from siftwell.plans import loads
+
+    d = os.path.join(data_root, which)
+    scores = sorted((r.arrived_at, r.file_name, r.overall) for r in orders.delivery_quality_score(spark, d).collect())
+    expected = {}
+    for i, (arr, name, overall) in enumerate(scores):
+        window = [s[2] for s in scores[max(0, i - 4): i + 1]]
+        expected[i + 1] = (name, arr, overall, round(sum(window) / len(window), 2))
+    got = {r.seq: (r.file_name, r.arrived_at, r.overall, r.moving_avg) for r in loads.quality_trend(spark, d).collect()}
+    assert got.keys() == expected.keys()
+    for k, e in expected.items():
+        assert got[k][:3] == e[:3] and abs(got[k][3] - e[3]) <= 0.005 + 1e-9
