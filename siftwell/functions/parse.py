@@ -1,8 +1,8 @@
 """Parsing of delivered text: money amounts, integer text, readable dates,
 contact formats. Every parser returns null instead of raising (ANSI mode is on),
-and every numeric parse is guarded by a regular expression so that only text
-the feed contract calls a number becomes one (Spark's cast alone would also
-accept forms like ``1.0d``).
+and every numeric parse is guarded by a regular expression so that only plain
+decimal text becomes a number (Spark's cast alone would also accept forms
+like ``1.0d``).
 """
 
 from __future__ import annotations
