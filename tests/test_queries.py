@@ -41,6 +41,7 @@ SQL_CHECKS = [
     ("customer_dedup_policies", customers.customer_dedup_policies, customers.CUSTOMER_DEDUP_POLICIES_SQL),
     ("status_category_check", orders.status_category_check, orders.STATUS_CATEGORY_CHECK_SQL),
     ("column_null_rates", orders.column_null_rates, orders.COLUMN_NULL_RATES_SQL),
+    ("audit_context_metrics", audit.audit_context_metrics, audit.AUDIT_CONTEXT_METRICS_SQL),
 ]
 
 
