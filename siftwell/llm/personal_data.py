@@ -25,6 +25,7 @@ PATTERNS = {
 WORD = r"[\p{L}\p{M}]{3,}+"
 CONTEXT = 100  # characters on either side of a value
 MIN_CONTEXTS = 5  # different surroundings a word and a value must share
+MOST_TIED = 6
 GENERALISE, REMOVE = 0.8, 0.95  # share of a value's information that a word reveals
 
 
@@ -64,26 +65,31 @@ def is_valid(kind: Column, value: Column) -> Column:
     )
 
 
+def words_of(docs: DataFrame) -> DataFrame:
+    """Row key and ``word`` for every distinct word of a text, in lower case."""
+    return docs.select(*ROW, F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
+
+
 def revealing_words(docs: DataFrame, values: DataFrame) -> DataFrame:
     """Words that give a protected value away, with the share of its information that
     they reveal (``share``).
 
     A word and a value are related if they stand together in ``MIN_CONTEXTS`` different
-    surroundings; copies of a passage are one surrounding, edited ones nearly always too,
-    as surroundings are told apart by their smallest word hash. The share is
+    surroundings. Where more than ``MOST_TIED`` words go with most surroundings of a value,
+    these are edited copies of one passage, and say nothing about it. The share is
     log(P(value | word) / P(value)) / log(1 / P(value)), with probabilities counted over
     all documents: 1 for a word that never stands without the value."""
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.concat_ws(" ", "before", "after")), F.lit(WORD), F.lit(0)))
-    near = values.select(F.lower("value").alias("value"), *ROW, words.alias("words")).where("size(words) > 0")
-    near = near.withColumn("surrounding", F.array_min(F.transform("words", lambda w: F.xxhash64(w))))
-    known = near.groupBy("value").agg(F.approx_count_distinct("surrounding", 0.02).alias("n")).where(F.col("n") >= MIN_CONTEXTS)
-    near = near.join(known.select("value"), "value", "left_semi").select("value", *ROW, "surrounding", F.explode("words").alias("word"))
-    pairs = near.groupBy("value", "word").agg(F.approx_count_distinct("surrounding", 0.02).alias("surroundings"), F.count(F.lit(1)).alias("together"))
-    pairs = stored(pairs.where(F.col("surroundings") >= MIN_CONTEXTS), "related-words")
+    near = values.select(F.lower("value").alias("value"), F.xxhash64("before", "after").alias("around"), words.alias("words"))
+    seen = near.groupBy("value").agg(F.approx_count_distinct("around", 0.02).alias("of_value")).where(F.col("of_value") >= MIN_CONTEXTS)
+    near = near.select("value", "around", F.explode("words").alias("word")).join(seen.select("value"), "value", "left_semi")
+    pairs = near.groupBy("value", "word").agg(F.approx_count_distinct("around", 0.02).alias("arounds"), F.count(F.lit(1)).alias("together"))
+    pairs = pairs.where(F.col("arounds") >= MIN_CONTEXTS).join(seen, "value")
+    copied = pairs.where(F.col("arounds") * 2 > F.col("of_value")).groupBy("value").count().where(F.col("count") > MOST_TIED)
+    pairs = stored(pairs.join(copied, "value", "left_anti"), "related-words")
     if pairs.isEmpty():
         return pairs.selectExpr("word", "1D AS share")
-    in_text = docs.select(*ROW, F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
-    frequency = in_text.join(pairs.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
+    frequency = words_of(docs).join(pairs.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
     of_value = values.select(F.lower("value").alias("value"), *ROW).distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
     p_value = F.col("with_value") / F.lit(docs.count() + 1)
     given_word = F.least(F.col("together") / F.col("with_word"), F.lit(1.0))
@@ -102,7 +108,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
     spans = values.select(*ROW, "rank", "kind", "value", "start", "end", F.lit(False).alias("removed"))
     if words.isEmpty():
         return spans
-    terms = matches(docs, {"term": WORD}).withColumn("word", F.lower("value")).join(words, "word")
+    holders = stored(words_of(docs).join(words, "word", "left_semi").select(*ROW).distinct(), "revealing-texts")
+    terms = matches(docs.join(holders, ROW, "left_semi"), {"term": WORD}).drop("before", "after").withColumn("word", F.lower("value")).join(words, "word")
     return spans.unionByName(terms.select(*ROW, F.lit(len(PATTERNS)).alias("rank"), "kind", "value", "start", "end", (F.col("share") >= REMOVE).alias("removed")))
 
 
