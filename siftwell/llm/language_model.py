@@ -29,9 +29,9 @@ from siftwell.llm.common import read_documents, stored
 WORDS, GROUPS, SIZE = 1536, 512, 16  # words and word groups in the model, length of a vector
 SYMBOLS = WORDS + GROUPS
 END = b""  # token after the last word; no word is empty
-COUNTED_WORDS = 200_000  # words whose counts every task holds; the others are looked up in a join
+COUNTED_SHARE = 500_000  # tasks hold the counts of words that make up one token in so many, which are no more than that; a join looks up the others
 SMOOTHING = 0.1
-ROUNDS, BATCH, NOISE, RATE = 3, 2048, 128, 0.05
+ROUNDS, BATCH, NOISE, RATE = 3, 2048, 96, 0.05
 CHUNK = 64
 SHAPES = {"context": (SYMBOLS, SIZE), "target": (SYMBOLS, SIZE), "near": (SIZE, SIZE), "far": (SIZE, SIZE), "bias": (SYMBOLS,)}
 
@@ -92,9 +92,10 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """Gather from the token counts what tasks hold; its size doesn't grow with the corpus."""
-    top = counts.orderBy(F.desc("n"), "token").limit(COUNTED_WORDS).collect()
-    top.sort(key=lambda r: r["token"] != END)  # the end is always a symbol of its own
     groups = counts.groupBy("word_group").agg(F.sum("n"), F.count(F.lit(1))).collect()
+    total = sum(g[1] for g in groups)
+    top = counts.where(F.col("n") * COUNTED_SHARE >= total).toArrow().to_pylist()
+    top.sort(key=lambda r: (r["token"] != END, -r["n"], r["token"]))  # the end is always a symbol of its own
     mass, seen = np.full(GROUPS, SMOOTHING), np.zeros(SYMBOLS)
     for group, n, distinct in groups:
         mass[group] += n + SMOOTHING * distinct
@@ -105,12 +106,12 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
         seen[i] = row["n"]
     symbols = [i if i < WORDS else WORDS + row["word_group"] for i, row in enumerate(top)]
     return Vocabulary(
-        words={bytes(row["token"]): i for i, row in enumerate(top)},
+        words={row["token"]: i for i, row in enumerate(top)},
         counts=np.array([row["n"] for row in top] + [0], np.float64),
         symbols=np.array([*symbols, 0], np.int64),
         group_mass=np.maximum(mass, SMOOTHING),
         symbol_counts=np.maximum(seen, 0),
-        total=sum(g[1] for g in groups),
+        total=total,
         distinct=sum(g[2] for g in groups),
     )
 
@@ -170,7 +171,11 @@ class Trainer:
         drawn = np.minimum(np.searchsorted(self.cumulated, self.random.random(NOISE)), SYMBOLS - 1)
         true = m.target[token]
         wrong_true = 1 / (1 + np.exp(-((predicted * true).sum(1) + m.bias[token] - self.log_noise[token]))) - 1
-        wrong_drawn = 1 / (1 + np.exp(-(predicted @ m.target[drawn].T + m.bias[drawn] - self.log_noise[drawn])))
+        wrong_drawn = predicted @ -m.target[drawn].T
+        wrong_drawn -= m.bias[drawn] - self.log_noise[drawn]
+        np.exp(wrong_drawn, out=wrong_drawn)
+        wrong_drawn += 1
+        np.reciprocal(wrong_drawn, out=wrong_drawn)
         to_predicted = wrong_true[:, None] * true + wrong_drawn @ m.target[drawn]
         self.add("near", near_vectors.T @ to_predicted)
         self.add("far", far_vectors.T @ to_predicted)
@@ -179,7 +184,8 @@ class Trainer:
         self.add("bias", np.bincount(np.concatenate([token, drawn]), np.concatenate([wrong_true, wrong_drawn.sum(0)]), SYMBOLS))
 
     def add_rows(self, name: str, rows: np.ndarray, gradient: np.ndarray) -> None:
-        self.add(name, np.stack([np.bincount(rows, column, SYMBOLS) for column in np.ascontiguousarray(gradient.T)], axis=1))
+        cells = (rows[:, None] * SIZE + np.arange(SIZE)).ravel()
+        self.add(name, np.bincount(cells, gradient.ravel(), SYMBOLS * SIZE).reshape(SYMBOLS, SIZE))
 
     def add(self, name: str, gradient: np.ndarray) -> None:
         """A step of Adagrad: the more a parameter has moved, the smaller its steps."""
@@ -258,7 +264,7 @@ def score(docs: DataFrame, counts: DataFrame, words: Vocabulary, model: Model) -
     hashes = F.transform("rare", lambda t: F.xxhash64(t))
     scored = stored(scored.select("*", hashes.alias("hashes"), F.monotonically_increasing_id().alias("_row")).drop("rare"), "scored-texts")
 
-    # Words outside the most frequent ones: none of them holds many tokens, so the join is even.
+    # None of the other words holds many tokens, so the join is even.
     rare = scored.select("_row", F.explode(F.arrays_zip("hashes", "times")).alias("r")).select("_row", F.col("r.hashes").alias("hash"), F.col("r.times").alias("times"))
     rest = rare.join(counts.select(F.xxhash64("token").alias("hash"), "n"), "hash", "left").groupBy("_row")
     rest = rest.agg(F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("log_rest"), F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("known_rest"))
