@@ -37,7 +37,7 @@ def percent_value(col: Column | str) -> Column:
     """``45%`` -> 45.0; text without a trailing percent sign is parsed as is."""
     s = utrim(_c(col))
     num = F.regexp_extract(s, "^([+-]?[0-9]*\\.?[0-9]+)\\s*%$", 1)
-    return F.when(num != "", num.try_cast("double")).otherwise(s.try_cast("double"))
+    return F.when(num != "", num.try_cast("double")).otherwise(F.when(s.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), s.try_cast("double")))
 
 
 def floor_negative(col: Column | str) -> Column:

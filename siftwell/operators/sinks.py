@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; when the session has
-    none (a local test session) a private temporary folder is set."""
+    none, a local session gets a private temporary folder, and a cluster an error."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="siftwell-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

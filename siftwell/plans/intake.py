@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siftwell.functions.sql_text import trim_sql
 from siftwell.functions.text import header_key, snake_case, utrim
 from siftwell.operators.sinks import work_dir
-from siftwell.sources.tables import DATASETS, DELIVERY, FEED_COLUMNS, NAME_KEYWORDS, read_feed, read_table
+from siftwell.sources.tables import DATASETS, DELIVERY, FEED_COLUMNS, FEED_TABLE, NAME_KEYWORDS, read_feed, read_table
 
 MAX_FILE_BYTES = 524_288_000
 ALLOWED_EXTENSIONS = ["csv", "xls", "xlsx", "zip"]
@@ -222,7 +223,8 @@ def earliest_same_content(sigs: DataFrame) -> DataFrame:
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries whose lines repeat an earlier delivery of the same feed."""
     e = earliest_same_content(content_signatures(spark, data_dir))
-    return e.where((F.col("first_file_name") != F.col("file_name")) | (F.col("first_arrived_at") != F.col("arrived_at")))
+    feeds = F.create_map(*[F.lit(x) for ds in DATASETS for x in (ds, FEED_TABLE[ds].removesuffix("_feed"))])
+    return e.withColumn("dataset", feeds[F.col("dataset")]).where((F.col("first_file_name") != F.col("file_name")) | (F.col("first_arrived_at") != F.col("arrived_at")))
 
 
 def delivery_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,23 +276,30 @@ def gate_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*DELIVERY, "dataset_type", status.alias("status"), "reason", "size_bytes", "source")
 
 
-_GATE_TABLES: dict[tuple[str, str], str] = {}
+_GATE_TABLES: dict[tuple, str] = {}
 
 
-def gate_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """The gate's outcome table for ``data_dir``, written once per Spark
-    application (to ``path`` when given) and then read by every load, as an
-    ingestion-events table is."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    known = _GATE_TABLES.get(key)
-    if known is None:
-        known = path or f"{work_dir(spark, 'gate')}/ingestion_events"
-        gate_outcomes(spark, data_dir).write.parquet(known)
-        _GATE_TABLES[key] = known
-    elif path is not None and path != known:
-        spark.read.parquet(known).write.parquet(path)
-        known = path
-    return spark.read.parquet(known)
+def gate_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gate's outcome table for ``data_dir``, written once for the deliveries
+    listed now and then read by every load; when more have arrived, it is made anew."""
+    listed = read_table(spark, data_dir, "file_arrivals").agg(F.count(F.lit(1)), F.sum(F.xxhash64(*DELIVERY).cast("decimal(38,0)"))).first()
+    key = (spark.sparkContext.applicationId, data_dir, *listed)
+    if key not in _GATE_TABLES:
+        path = f"{work_dir(spark, 'gate')}/ingestion_events"
+        gate_outcomes(spark, data_dir).write.parquet(path)
+        _GATE_TABLES[key] = path
+    return spark.read.parquet(_GATE_TABLES[key])
+
+
+def _not_in(rows: DataFrame, path: str) -> DataFrame:
+    """The rows whose delivery isn't in the table at ``path``, which may not exist yet."""
+    try:
+        known = rows.sparkSession.read.parquet(path).select(*DELIVERY).distinct()
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return rows  # nothing was written yet
+    return rows.join(known, DELIVERY, "left_anti")
 
 
 def accepted_deliveries(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
@@ -302,20 +311,24 @@ def accepted_deliveries(spark: SparkSession, data_dir: str, dataset: str | None
 
 def land_accepted(spark: SparkSession, data_dir: str, outcomes: DataFrame, landing: str, mode: str = "append") -> None:
     """Write the lines of accepted deliveries, all values as text, under
-    ``landing/dataset=.../arrival_date=...`` (``mode="overwrite"`` makes a
-    rerun of the same batch folder idempotent)."""
+    ``landing/dataset=.../arrival_date=...``. Deliveries that have landed are
+    passed over (``mode="overwrite"`` replaces the folder of a batch instead)."""
     acc = outcomes.where(F.col("status") == "accepted").select(*DELIVERY, "dataset_type")
     for ds in DATASETS:
         rows = read_feed(spark, data_dir, ds).join(acc.where(F.col("dataset_type") == ds).drop("dataset_type"), DELIVERY, "left_semi")
+        if mode == "append":
+            rows = _not_in(rows, f"{landing}/dataset={ds}")
         rows = rows.withColumn("arrival_date", F.to_date("arrived_at"))
         rows.write.mode(mode).partitionBy("arrival_date").parquet(f"{landing}/dataset={ds}")
 
 
 def file_intake_gate(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Gate every delivered file, write the per-file outcome records and land
-    the accepted files' lines; returns the outcome table."""
+    """Gate every delivered file, record the outcome of those not yet in ``store``
+    and land the accepted files' lines; returns the outcome table."""
     root = store or work_dir(spark, "intake")
-    written = gate_table(spark, data_dir, f"{root}/ingestion_events")
+    events = f"{root}/ingestion_events"
+    _not_in(gate_table(spark, data_dir), events).write.mode("append").parquet(events)
+    written = spark.read.parquet(events)
     land_accepted(spark, data_dir, written, f"{root}/landing")
     return written.select(*DELIVERY, "dataset_type", "status", "reason")
 

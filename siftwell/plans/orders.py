@@ -243,7 +243,7 @@ def null_rates(feed: DataFrame, columns: list[str], threshold_pct: float = 50.0)
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("nulls")) for c in columns])).alias("x"),
     ).select(*DELIVERY, "x.column_name", "rows", "x.nulls")
     long = long.withColumn("null_pct", F.round(100.0 * F.col("nulls") / F.col("rows"), 2))
-    return long.where(100.0 * F.col("nulls") / F.col("rows") > threshold_pct).withColumn(
+    return long.where(F.col("null_pct") > threshold_pct).withColumn(
         "rule_code", F.when(F.col("nulls") == F.col("rows"), "MV_003").otherwise("MV_002")
     )
 
@@ -264,13 +264,13 @@ def status_category_check(spark: SparkSession, data_dir: str) -> DataFrame:
     spell = feed.groupBy(lower_trim("status").alias("v"), F.col("status").alias("raw")).agg(F.count(F.lit(1)).alias("n"))
     per_v = spell.groupBy("v").agg(F.sum("n").alias("count"), F.count(F.lit(1)).alias("spellings"))
     total = F.sum("count").over(Window.partitionBy())
-    per_v = per_v.withColumn("pct", 100.0 * F.col("count") / total)
+    per_v = per_v.withColumn("pct", F.round(100.0 * F.col("count") / total, 2))
     allowed = F.col("v").isin(ORDER_STATUSES)
-    cat1 = per_v.where(~allowed).select(F.lit("CAT_001").alias("rule_code"), F.col("v").alias("value"), "count", F.round("pct", 2).alias("pct"))
+    cat1 = per_v.where(~allowed).select(F.lit("CAT_001").alias("rule_code"), F.col("v").alias("value"), "count", "pct")
     cat2 = per_v.where(F.col("spellings") > 1).select(
         F.lit("CAT_002").alias("rule_code"), F.col("v").alias("value"), F.col("spellings").alias("count"), F.lit(None).cast("double").alias("pct")
     )
-    cat3 = per_v.where(allowed & (F.col("pct") < 1)).select(F.lit("CAT_003").alias("rule_code"), F.col("v").alias("value"), "count", F.round("pct", 2).alias("pct"))
+    cat3 = per_v.where(allowed & (F.col("pct") < 1)).select(F.lit("CAT_003").alias("rule_code"), F.col("v").alias("value"), "count", "pct")
     return cat1.unionByName(cat2).unionByName(cat3)
 
 

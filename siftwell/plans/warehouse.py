@@ -191,7 +191,7 @@ def _product_project() -> dict[str, Column]:
     price = amount_decimal("price", 14, 4)
     cost = F.coalesce(amount_decimal("cost", 14, 4), F.lit(0).cast("decimal(14,4)"))
     margin = (price - cost).cast("decimal(14,4)")
-    pct = F.round(100.0 * (price - cost).cast("double") / price.cast("double"), 4)
+    pct = F.round(F.try_divide(100.0 * (price - cost).cast("double"), price.cast("double")), 4)
     return {
         "product_id": canonical("product_id"),
         "product_name": _titled("product_name"),
@@ -388,6 +388,7 @@ def run_load(
 
     accepted = accepted_deliveries(spark, data_dir, spec.dataset).select(*DELIVERY)
     pending = ledger.pending(accepted, DELIVERY)
+    loads_all = max_deliveries is None or pending.count() <= max_deliveries
     if max_deliveries is not None:
         pending = pending.orderBy("arrived_at", "file_name").limit(max_deliveries)
     rows = read_feed(spark, data_dir, spec.dataset).join(pending, DELIVERY, "left_semi")
@@ -422,7 +423,11 @@ def run_load(
     committed = target.commit(merged, note=spec.dataset)
     if spec.watermark is not None:
         stage_max = validated.where(F.col("outcome") != "rejected").agg(F.max(spec.watermark).alias("watermark"))
-        stage_max.where(F.col("watermark").isNotNull()).select(F.lit(spec.dataset).alias("dataset"), "watermark").write.mode("append").parquet(marks)
+        reached = f"{root}/watermarks_reached/{spec.dataset}"
+        stage_max.write.mode("append").parquet(reached)
+        if loads_all:  # while deliveries wait, the watermark would drop their older rows
+            latest = spark.read.parquet(reached).agg(F.max("watermark").alias("watermark")).where("watermark is not null")
+            latest.select(F.lit(spec.dataset).alias("dataset"), "watermark").write.mode("append").parquet(marks)
 
     if side is not None:
         side.result()

@@ -8,6 +8,7 @@ resumes from the checkpoint; replayed batches change nothing.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -180,9 +181,9 @@ def payment_upsert_stream(
     stream = file_stream(spark, source_dir, schema, files_per_trigger)
     deltas = f"{out_dir}/targets/payments_deltas"
     ledger = BatchLedger(spark, f"{out_dir}/_batches")
-    # Static lookups are written once, not recomputed in every micro-batch.
-    acc = materialize(spark, accepted.select(*DELIVERY), f"{out_dir}/_accepted")
-    known_orders = materialize(spark, known_orders.select("order_id").distinct(), f"{out_dir}/_known_orders")
+    # Static lookups are written once per start, not recomputed in every micro-batch.
+    acc = materialize(spark, accepted.select(*DELIVERY), f"{out_dir}/_accepted/{uuid.uuid4().hex}")
+    known_orders = materialize(spark, known_orders.select("order_id").distinct(), f"{out_dir}/_known_orders/{uuid.uuid4().hex}")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.join(acc, DELIVERY, "left_semi")
@@ -233,7 +234,7 @@ def watch_folder_stream(
     table); ``land(outcomes, landing_dir)`` writes the accepted files' lines."""
     schema = schema or spark.read.parquet(source_dir).schema
     stream = file_stream(spark, source_dir, schema, files_per_trigger)
-    signatures = materialize(spark, signatures, f"{out_dir}/_content_signatures")
+    signatures = materialize(spark, signatures, f"{out_dir}/_content_signatures/{uuid.uuid4().hex}")
     outcomes = f"{out_dir}/ingestion_events"
     passed = f"{out_dir}/_passed_content"
     ledger = BatchLedger(spark, f"{out_dir}/_batches")
@@ -258,7 +259,7 @@ def watch_folder_stream(
             F.coalesce("h1", F.lit(0)).cast("decimal(30,0)").alias("h1"), F.coalesce("h2", F.lit(0)).cast("decimal(30,0)").alias("h2"),
         )
         try:
-            earlier = spark.read.parquet(passed)
+            earlier = spark.read.parquet(passed).where(F.col("batch") < batch_id).drop("batch")
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
@@ -277,7 +278,7 @@ def watch_folder_stream(
         out.write.mode("overwrite").parquet(f"{outcomes}/batch={batch_id}")
         if land is not None:
             land(spark.read.parquet(f"{outcomes}/batch={batch_id}"), f"{out_dir}/landing/batch={batch_id}")
-        content.write.mode("append").parquet(passed)
+        content.write.mode("overwrite").parquet(f"{passed}/batch={batch_id}")
 
     run_until_caught_up(stream, process, f"{out_dir}/_checkpoint", ledger)
     out = read_or_empty(spark, outcomes, "file_name string, arrived_at timestamp_ntz, dataset_type string, status string, reason string")
