@@ -141,8 +141,9 @@ def test_full_run_side_outputs_and_watermark(spark, small_dir, tmp_path):
     assert scores.count() == scores.select("file_name", "arrived_at").distinct().count() > 0
     assert spark.read.parquet(f"{store}/cleaning_log").count() > 0
     inv = str(tmp_path / "inv")
-    first = warehouse.run_load(spark, small_dir, warehouse.INVENTORY, inv, max_deliveries=1)
+    warehouse.run_load(spark, small_dir, warehouse.INVENTORY, inv, max_deliveries=1)
+    resumed = warehouse.run_load(spark, small_dir, warehouse.INVENTORY, inv).target
+    single = warehouse.run_load(spark, small_dir, warehouse.INVENTORY, str(tmp_path / "single")).target
+    assert resumed.exceptAll(single).count() == single.exceptAll(resumed).count() == 0 < single.count()
     mark = spark.read.parquet(f"{inv}/watermarks").agg(F.max("watermark")).first()[0]
-    assert mark == first.target.agg(F.max("last_updated")).first()[0]
-    second = warehouse.run_load(spark, small_dir, warehouse.INVENTORY, inv)
-    assert second.target.count() >= first.target.count()
+    assert mark == single.agg(F.max("last_updated")).first()[0]
