@@ -106,11 +106,16 @@ def close_lines(lines: DataFrame) -> DataFrame:
 
     few = shared.where(F.col("n") <= PAIRS_UP_TO)
     pairs = few.where("own").alias("x").join(few.alias("y"), "key").where("x.id <> y.id and (not y.own or x.id < y.id)")
-    pairs = pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    texts = pairs.join(lines.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a").join(lines.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
-    links = texts.select("a", "b", "line_a", "line_b").mapInArrow(_verified, "a long, b long")
+    pairs = stored(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "line-pairs")
+    many = shared.where(F.col("n") > PAIRS_UP_TO).select("id", "key").distinct()
 
-    many = shared.where(F.col("n") > PAIRS_UP_TO).select("id", "key").distinct().join(lines, "id").select("id", "key", "line")
+    # Texts are most of the data: only those that are compared are kept, in one pass over all lines.
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(many.select("id")).distinct()
+    texts = stored(lines.select("id", "line").join(compared, "id", "left_semi"), "compared-lines")
+    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    links = both.select("a", "b", "line_a", "line_b").mapInArrow(_verified, "a long, b long")
+
+    many = many.join(texts, "id").select("id", "key", "line")
     posted = stored(many.mapInArrow(_variants, "id long, key long, own boolean, value long, place long"), "variants")
     same_place = posted.where("own and place >= 0").groupBy("key", "value", "place").agg(F.sort_array(F.collect_set("id")).alias("ids"))
     whole = posted.where("own and place < 0").select("key", "value", F.col("id").alias("a"))
