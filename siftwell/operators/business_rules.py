@@ -4,7 +4,7 @@ A rule spec is a dict such as::
 
     {"code": "ORD_002", "field": "order_total", "rule": "greater_than", "value": 0, "severity": "error"}
 
-Supported ``rule`` kinds: not_null, greater_than, greater_than_or_equal,
+Supported ``rule`` kinds: not_null, required (also fires on NA tokens), greater_than, greater_than_or_equal,
 less_than, less_than_or_equal, between (min/max, inclusive), in_list and
 not_in_list (trimmed, case-insensitive), valid_date, valid_email, valid_phone,
 min_length / max_length (on trimmed text), regex_match (anchored at the start)
@@ -40,6 +40,8 @@ def compile_rule(spec: dict) -> Rule:
     fires: Column
     if kind == "not_null":
         fires = is_blank(c)
+    elif kind == "required":
+        fires = is_na(c)
     elif kind in _COMPARE:
         fires = F.coalesce(_COMPARE[kind](amount(c), F.lit(float(spec["value"]))), F.lit(False))
     elif kind == "between":

@@ -31,9 +31,9 @@ def clean(df: DataFrame, cleaners: list[CellCleaner]) -> DataFrame:
     return df.withColumns({c.column: c.value for c in cleaners})
 
 
-def cleaning_actions(df: DataFrame, cleaners: list[CellCleaner], keep: list[str]) -> DataFrame:
-    """One row per (row, column) whose cleaned value differs from the raw one
-    (null differs from any text): keep..., column_name, before, after, action."""
+def changed_cells(cleaners: list[CellCleaner]) -> Column:
+    """array<struct<column_name, before, after, action>> of the cells of a row whose
+    cleaned value differs from the raw one (null differs from any text)."""
     recs = F.array(*[
         F.when(
             ~F.col(c.column).eqNullSafe(c.value),
@@ -46,7 +46,12 @@ def cleaning_actions(df: DataFrame, cleaners: list[CellCleaner], keep: list[str]
         )
         for c in cleaners
     ])
-    return df.select(*keep, F.explode(F.filter(recs, lambda r: r.isNotNull())).alias("_a")).select(
+    return F.filter(recs, lambda r: r.isNotNull())
+
+
+def cleaning_actions(df: DataFrame, cleaners: list[CellCleaner], keep: list[str]) -> DataFrame:
+    """One row per changed cell: keep..., column_name, before, after, action."""
+    return df.select(*keep, F.explode(changed_cells(cleaners)).alias("_a")).select(
         *keep, "_a.column_name", "_a.before", "_a.after", "_a.action"
     )
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from siftwell.functions.parse import amount, amount_text, integer_value, readable_date
 from siftwell.functions.pii import mask_pii
 from siftwell.functions.text import is_na, remove_ws, utrim
-from siftwell.operators.cleaning import CellCleaner, clean, cleaning_actions, cleaning_summary
+from siftwell.operators.cleaning import CellCleaner, changed_cells, clean, cleaning_actions, cleaning_summary
+from siftwell.operators.duplicates import flag_key_repeats
 from siftwell.plans.orders import ORDER_COLUMNS, validate_orders
 from siftwell.sources.tables import DELIVERY, ROW_ID, read_feed
 
@@ -84,6 +85,26 @@ def cleaning_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_summary(rows, acts, DELIVERY, "line_no")
 
 
+def cleaning_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cleaning would do to every delivered order line, with nothing written.
+
+    A line that lacks a key value would be dropped (one row per missing column), a
+    repeat of an earlier order_id of its delivery would be removed as a duplicate,
+    and any other line has one row per cell that would change."""
+    feed = read_feed(spark, data_dir, "orders")
+
+    def effect(column: str, name: str) -> Column:
+        return F.struct(F.lit(column).alias("column_name"), F.col(column).alias("before"), F.lit(None).cast("string").alias("after"), F.lit(name).alias("effect"))
+
+    required = ["order_id", "customer_id", "order_date", "order_total"]
+    missing = F.filter(F.array(*[F.when(is_na(c), effect(c, "dropped")) for c in required]), lambda e: e.isNotNull())
+    rows = feed.withColumn("_missing", missing).withColumn("_key", F.when(F.size("_missing") == 0, F.col("order_id")))
+    rows = flag_key_repeats(rows, "_key", DELIVERY, ["line_no"], "_repeat", "_first")
+    changes = F.transform(changed_cells(order_cleaners()), lambda a: F.struct(a.column_name, a.before, a.after, F.lit("changed").alias("effect")))
+    effects = F.when(F.size("_missing") > 0, F.col("_missing")).when(F.col("_repeat"), F.array(effect("order_id", "duplicate"))).otherwise(changes)
+    return rows.select(*ROW_ID, F.explode(effects).alias("_e")).select(*ROW_ID, "_e.*")
+
+
 # ----------------------------------------------------------- derived fields
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.functions.lookups import CURRENCY_SYMBOL, lookup
-from siftwell.functions.parse import amount, readable_date
+from siftwell.functions.parse import amount, amount_text, readable_date
 from siftwell.functions.sql_text import amount_sql, canonical_sql, na_sql, trim_sql
 from siftwell.functions.text import canonical, is_na, lower_trim, utrim
 from siftwell.operators import profile
+from siftwell.operators.duplicates import flag_key_repeats
 from siftwell.operators.rules import Rule, apply_rules, explode_violations
 from siftwell.operators.sinks import append_table, materialize, work_dir
 from siftwell.sources.tables import ARRIVAL_ORDER, DELIVERY, ROW_ID, read_feed
@@ -75,6 +76,32 @@ def payment_date_standardize(spark: SparkSession, data_dir: str, store: str | No
     )
 
 
+def payments_clean(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """All payment lines as cleaned text, without validation.
+
+    Lines that lack a required value are written to ``rejects`` under ``store`` with the
+    names of the missing columns. Of lines of a delivery with the same payment_id the
+    first one stays."""
+    required = ["payment_id", "order_id", "amount", "payment_method", "payment_date"]
+    missing = F.filter(F.array(*[F.when(is_na(c), F.lit(c)) for c in required]), lambda c: c.isNotNull())
+    feed = read_feed(spark, data_dir, "payments").withColumn("missing_columns", missing)
+    append_table(spark, feed.where(F.size("missing_columns") > 0), f"{store or work_dir(spark, 'payments_clean')}/rejects")
+
+    def iso(c: str):
+        return F.coalesce(F.date_format(readable_date(c), "yyyy-MM-dd"), F.col(c))
+
+    def text_or(c: str, default: str, value):
+        return F.when(is_na(c), default).otherwise(value).alias(c)
+
+    rows = flag_key_repeats(feed.where(F.size("missing_columns") == 0), "payment_id", DELIVERY, ["line_no"], "_repeat", "_first")
+    return rows.where("not _repeat").select(
+        *ROW_ID, utrim("payment_id").alias("payment_id"), utrim("order_id").alias("order_id"), amount_text("amount").alias("amount"),
+        lower_trim("payment_method").alias("payment_method"), iso("payment_date").alias("payment_date"),
+        text_or("invoice_date", "MISSING", iso("invoice_date")), text_or("transaction_status", "pending", lower_trim("transaction_status")),
+        text_or("currency", "USD", F.upper(utrim("currency"))),
+    )
+
+
 def method_category(col: str = "payment_method"):
     v = F.regexp_replace(lower_trim(col), "[ \\-]", "_")
     return v, F.when(is_na(col), F.lit(None)).when(v.isin(PAYMENT_METHODS), v).otherwise("unknown")
