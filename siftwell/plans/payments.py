@@ -151,11 +151,11 @@ def payment_customer_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_check_rules() -> list[Rule]:
-    """CHECK constraints of the payments target on the raw text (trimmed,
-    lower-cased; only a null value breaks nothing)."""
+    """CHECK constraints of the payments target (trimmed, lower-cased text;
+    a missing value breaks nothing)."""
     a = amount("amount")
-    m = F.lower(utrim("payment_method"))
-    s = F.lower(utrim("transaction_status"))
+    m = lower_trim("payment_method")
+    s = lower_trim("transaction_status")
     return [
         Rule("amount_positive", "error", "amount", a.isNotNull() & (a <= 0)),
         Rule("method", "error", "payment_method", m.isNotNull() & ~m.isin(TARGET_METHODS)),
@@ -261,10 +261,10 @@ TARGET_CHECK_REJECTS_SQL = f"""
 SELECT file_name, arrived_at, line_no, 'amount_positive' AS constraint_name, amount AS value FROM payment_feed WHERE {amount_sql('amount')} <= 0
 UNION ALL
 SELECT file_name, arrived_at, line_no, 'method', payment_method FROM payment_feed
-WHERE {_M_SQL} NOT IN ({", ".join(f"'{m}'" for m in TARGET_METHODS)})
+WHERE NOT {na_sql('payment_method')} AND {_M_SQL} NOT IN ({", ".join(f"'{m}'" for m in TARGET_METHODS)})
 UNION ALL
 SELECT file_name, arrived_at, line_no, 'status', transaction_status FROM payment_feed
-WHERE {_S_SQL} NOT IN ({", ".join(f"'{m}'" for m in TARGET_STATUSES)})
+WHERE NOT {na_sql('transaction_status')} AND {_S_SQL} NOT IN ({", ".join(f"'{m}'" for m in TARGET_STATUSES)})
 """
 
 # DuckDB statement of what payment_orphan_summary returns.

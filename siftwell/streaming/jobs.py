@@ -106,7 +106,8 @@ def late_order_lines(
     schema: StructType | None = None,
 ) -> DataFrame:
     """Send order lines dated before their delivery's watermark (greatest order
-    date of earlier deliveries minus ``allowed_days``) to the late-data sink.
+    date of earlier deliveries minus ``allowed_days``) to the late-data sink. No order
+    is placed after its file arrived, so later dates don't move the watermark.
     A micro-batch may hold several deliveries; each is judged against the
     deliveries that arrived before it."""
     schema = schema or spark.read.parquet(source_dir).schema
@@ -116,13 +117,14 @@ def late_order_lines(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         try:
-            stored = spark.read.parquet(marks).agg(F.max("max_date")).first()[0]
+            # A batch that runs again after a stop must not see its own dates.
+            stored = spark.read.parquet(marks).where(F.col("batch") < batch_id).agg(F.max("max_date")).first()[0]
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
             stored = None
         rows = batch.withColumn("_d", readable_date("order_date"))
-        per = rows.groupBy(*DELIVERY).agg(F.max("_d").alias("_dmax"))
+        per = rows.groupBy(*DELIVERY).agg(F.max(F.when(F.col("_d") <= F.to_date("arrived_at"), F.col("_d"))).alias("_dmax"))
         earlier = Window.orderBy("arrived_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
         per = per.withColumn("_prev", F.max("_dmax").over(earlier))
         prev = F.greatest(F.col("_prev"), F.lit(stored).cast("date")) if stored is not None else F.col("_prev")
@@ -132,7 +134,7 @@ def late_order_lines(
             *ROW_ID, "order_id", F.col("_d").alias("order_date"), "watermark",
             F.datediff("watermark", "_d").cast("int").alias("days_late"),
         ).write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id}")
-        per.agg(F.max("_dmax").alias("max_date")).where(F.col("max_date").isNotNull()).write.mode("append").parquet(marks)
+        per.agg(F.max("_dmax").alias("max_date")).write.mode("overwrite").parquet(f"{marks}/batch={batch_id}")
 
     run_until_caught_up(stream, process, f"{out_dir}/_checkpoint", ledger)
     late = read_or_empty(
@@ -151,10 +153,10 @@ def api_rate_windows_stream(
     Each micro-batch appends the windows it updated to a delta log under its
     batch id; the current count of a window is its row from the latest batch."""
     schema = schema or spark.read.parquet(source_dir).schema
-    ev = file_stream(spark, source_dir, schema, files_per_trigger).where(F.col("event_type") == "API_REQUEST")
+    ev = file_stream(spark, source_dir, schema, files_per_trigger)
     if watermark:
-        ev = ev.withWatermark("created_at", watermark)
-    counts = ev.groupBy("user_id", F.window("created_at", "60 seconds", "10 seconds").alias("w")).agg(F.count(F.lit(1)).alias("requests"))
+        ev = ev.withWatermark("requested_at", watermark)
+    counts = ev.groupBy("user_id", F.window("requested_at", "60 seconds", "10 seconds").alias("w")).agg(F.count(F.lit(1)).alias("requests"))
     deltas = f"{out_dir}/window_count_deltas"
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -8,24 +8,22 @@ from pyspark.sql import functions as F
 from siftwell.streaming import jobs
 
 T0 = datetime.datetime(2026, 3, 1, 12, 0, 0)
-SCHEMA = "event_id string, created_at timestamp_ntz, event_type string, user_id string"
+SCHEMA = "request_id string, requested_at timestamp_ntz, path string, user_id string"
 
 
 def _events():
     # Made-up API requests: a burst of 75 for u1 within 30 s, a few for u2,
     # and a late file that adds 10 earlier requests for u1.
-    first = [(f"a{i}", T0 + datetime.timedelta(seconds=i * 0.4), "API_REQUEST", "u1") for i in range(75)]
-    second = [(f"b{i}", T0 + datetime.timedelta(seconds=100 + i), "API_REQUEST", "u2") for i in range(5)]
-    second += [(f"c{i}", T0 + datetime.timedelta(seconds=200), "LOGIN_FAILED", "u1") for i in range(3)]
-    late = [(f"d{i}", T0 - datetime.timedelta(seconds=20 - i), "API_REQUEST", "u1") for i in range(10)]
+    first = [(f"a{i}", T0 + datetime.timedelta(seconds=i * 0.4), "/orders", "u1") for i in range(75)]
+    second = [(f"b{i}", T0 + datetime.timedelta(seconds=100 + i), "/orders", "u2") for i in range(5)]
+    second += [(f"c{i}", T0 + datetime.timedelta(seconds=200), "/login", "u1") for i in range(3)]
+    late = [(f"d{i}", T0 - datetime.timedelta(seconds=20 - i), "/orders", "u1") for i in range(10)]
     return [first, second, late]
 
 
 def brute_windows(rows, limit=60):
     counts = Counter()
-    for _, ts, kind, user in rows:
-        if kind != "API_REQUEST":
-            continue
+    for _, ts, _, user in rows:
         epoch = int((ts - datetime.datetime(1970, 1, 1)).total_seconds() // 10 * 10)
         for start in range(epoch - 50, epoch + 1, 10):
             counts[(user, start)] += 1
