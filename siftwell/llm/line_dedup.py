@@ -1,14 +1,17 @@
 """Removing lines that repeat, or nearly repeat, across documents.
 
-Distinct lines are joined on edit distance. A line is split into one segment more
-than the edits allowed, so one segment of a close line is unchanged; lines look for
-each other's segments at the few places where these can stand, given both lengths.
-Lines that share a segment are verified by a banded, bit-parallel edit distance.
+Distinct lines are joined on edit distance; longer lines may differ by more edits. A
+line is cut into one segment more than the edits allowed, half of them counted from
+its start and half from its end, so one segment of a close line is unchanged, and few
+edits lie between it and that end. Lines that share a segment are verified by a banded,
+bit-parallel edit distance.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +21,23 @@ from pyspark.sql import functions as F
 
 from siftwell.llm.common import ROW, components, join_groups, read_documents, stored, with_row_key
 
-MAX_EDITS = 1
-MIN_CHARS = 20  # shorter lines must be equal: one edit makes another word of them
-PAIRS_UP_TO = 64  # lines with a common segment whose pairs are verified one by one
+CHARS_PER_EDIT = 20  # shorter lines must be equal: one edit makes another word of them
+MAX_EDITS = 5
+PAIRS_UP_TO = 1000  # lines with a common segment that are compared without asking for a second one
+BLOCK = 64  # lines of a group that one task compares with the whole group
+
+
+def edits_allowed(chars: int, max_edits: int = MAX_EDITS) -> int:
+    """By how many edits a line may differ from one with ``chars`` characters or more."""
+    return min(chars // CHARS_PER_EDIT, max_edits)
+
+
+def _equal_start(a: str, b: str) -> int:
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
+    return low
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -31,6 +48,10 @@ def within(a: str, b: str, edits: int) -> bool:
     matters, and it moves along as one small integer per ``d``."""
     if abs(len(a) - len(b)) > edits:
         return False
+    start = _equal_start(a, b)
+    a, b = a[start:][::-1], b[start:][::-1]
+    end = _equal_start(a, b)
+    a, b = a[end:], b[end:]
     band = (1 << (2 * edits + 1)) - 1
     reached = [((1 << (d + 1)) - 1) << edits for d in range(edits + 1)]
     padded = "\0" * edits + a + "\0" * (2 * edits + 1)
@@ -47,95 +68,131 @@ def within(a: str, b: str, edits: int) -> bool:
     return bool(reached[-1] >> (len(a) - len(b) + edits) & 1)
 
 
-def segment_keys(line: str) -> list[tuple[int, bool, int, int]]:
-    """``(key, own, start, end)`` of the segments by which a line is found: its ``own``
-    two halves, and the halves that a line one character shorter would have, at the
-    start and at the end. A key stands for length, half and text."""
+@cache
+def _length_classes(max_edits: int) -> list[int]:
+    """Smallest lengths of the classes of lines that are cut alike."""
+    lows = [CHARS_PER_EDIT * n for n in range(1, max_edits + 1)]
+    while lows and lows[-1] < 1 << 31:
+        lows.append(lows[-1] * 5 // 4)
+    return lows
+
+
+def classes_of(chars: int, max_edits: int) -> list[int]:
+    """The class of a line, and the one below if a close line can be in it."""
+    lows = _length_classes(max_edits)
+    at = bisect_right(lows, chars) - 1
+    if at < 0:
+        return []
+    below = at > 0 and chars - lows[at] < edits_allowed(lows[at - 1], max_edits)
+    return lows[at - below : at + 1]
+
+
+@cache
+def _windows(low: int, edits: int) -> list[tuple[int, int, int]]:
+    """``(place, distance, size)`` of the pieces by which lines of ``low`` or more
+    characters are found; the distance is from the start for even places, from the end
+    for odd ones.
+
+    Either the first segments hold at most ``edits // 2`` edits or the last ones at most
+    ``(edits - 1) // 2``. On that side some segment ``i`` is unchanged with ``i`` edits
+    between it and the end of the line, and has moved by up to ``i`` characters. Of the
+    pieces ``i`` characters shorter, at each of the ``i + 1`` places within the segment,
+    both lines then have one in common."""
+    size = low // (edits + 1)
+    sides = enumerate((edits // 2, (edits - 1) // 2))
+    return [(2 * i + side, i * size + shift, size - i) for side, most in sides for i in range(most + 1) for shift in range(i + 1) if size > i]
+
+
+def segment_keys(text: str, low: int, edits: int, seed: int) -> list[tuple[bytes, int, int]]:
+    """``(key, start, end)`` of the pieces of ``text``; a key stands for seed, place and piece."""
     out = []
-    for length in (len(line), len(line) - 1):
-        half = length // 2
-        for part, (start, end) in enumerate(((0, half), (len(line) - length + half, len(line)))):
-            key = xxhash.xxh64_intdigest(f"{length} {part} {line[start:end]}") - (1 << 63)
-            out.append((key, length == len(line), start, end))
+    for place, distance, size in _windows(low, edits):
+        start = len(text) - distance - size if place % 2 else distance
+        out.append((xxhash.xxh64_digest(text[start : start + size], (seed + place) % (1 << 64)), start, start + size))
     return out
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [(i.as_py(), *k[:2]) for i, line in zip(*batch.columns, strict=True) for k in segment_keys(line.as_py())]
-        ids, keys, own = zip(*found, strict=True) if found else ((), (), ())
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(own, pa.bool_())], ["id", "key", "own"])
-
-
-def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        close = [within(a.as_py(), b.as_py(), MAX_EDITS) for a, b in zip(batch.column(2), batch.column(3), strict=True)]
-        yield batch.select([0, 1]).filter(pa.array(close, pa.bool_()))
-
-
-def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What is left of a line without the common segment and without one character."""
-    for batch in batches:
-        for i, key, line in zip(*batch.columns, strict=True):
-            key, text = key.as_py(), line.as_py()
-            own, start, end = next(k[1:] for k in segment_keys(text) if k[0] == key)
-            rest = (text[:start] + text[end:]).encode("utf-32-le")
-            values = [xxhash.xxh64_intdigest(rest[:p] + rest[p + 4 :]) - (1 << 63) for p in range(0, len(rest), 4)]
-            places = list(range(len(values)))
-            if own:
-                values.append(xxhash.xxh64_intdigest(rest) - (1 << 63))
-                places.append(-1)
-            n = len(values)
-            columns = [pa.array(np.full(n, x)) for x in (i.as_py(), key)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array([own] * n), pa.array(values, pa.int64()), pa.array(places, pa.int64())], ["id", "key", "own", "value", "place"])
-
-
-def close_lines(lines: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` between distinct lines (id, line) one edit apart.
-
-    Where up to ``PAIRS_UP_TO`` lines share a segment, all pairs are verified. Where more
-    do, each line posts the rest of its text with every single character left out. Lines
-    that agree after losing the character at the same place differ in that one only, and
-    each is linked to the first of them; a line that agrees with the whole rest of a
-    shorter one has one character more, and is linked to it. This connects the same lines
-    without listing their pairs."""
-    lines = lines.where(F.char_length("line") >= MIN_CHARS)
-    keys = stored(lines.select("id", "line").mapInArrow(_keys, "id long, key long, own boolean"), "segments")
-    sizes = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bool_or("own").alias("any_own")).where("n > 1 and any_own")
-    shared = stored(join_groups(keys, sizes.drop("any_own"), ["key"], "n", keys.count()), "shared-segments")
-
-    few = shared.where(F.col("n") <= PAIRS_UP_TO)
-    pairs = few.where("own").alias("x").join(few.alias("y"), "key").where("x.id <> y.id and (not y.own or x.id < y.id)")
-    pairs = stored(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "line-pairs")
-    many = shared.where(F.col("n") > PAIRS_UP_TO).select("id", "key").distinct()
+def _line_keys(line: str, max_edits: int) -> list[tuple[bytes, int, int, int]]:
+    return [(*k, low) for low in classes_of(len(line), max_edits) for k in segment_keys(line, low, edits_allowed(low, max_edits), low << 16)]
+
+
+def _key_batch(ids: list[int], chars: list[int], keys: list[set[bytes]]) -> pa.RecordBatch:
+    counts = [len(k) for k in keys]
+    values = np.frombuffer(b"".join(k for own in keys for k in own), ">i8").astype("i8")
+    columns = [np.repeat(np.array(ids, "i8"), counts), np.repeat(np.array(chars, "i4"), counts), values]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "chars", "key"])
+
+
+def close_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """Links ``(a, b)``, ``a < b``, between all distinct lines (id, line) that are at most
+    ``edits_allowed`` for the shorter one apart.
+
+    Where more than ``PAIRS_UP_TO`` lines share a segment, only those that also share a
+    segment of the remaining text are compared: the edits are all in there. Large groups
+    are compared in blocks, so that no task has all pairs of one."""
+
+    def first_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(1).to_pylist()
+            yield _key_batch(batch.column(0).to_pylist(), [len(t) for t in texts], [{k[0] for k in _line_keys(t, max_edits)} for t in texts])
+
+    def second_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, keys, texts = (c.to_pylist() for c in batch.columns)
+            found = []
+            for key, text in zip(keys, texts, strict=True):
+                own = [k for k in _line_keys(text, max_edits) if k[0] == key.to_bytes(8, "big", signed=True)]
+                rests = [(text[:start] + text[end:], low - end + start, edits_allowed(low, max_edits)) for _, start, end, low in own]
+                found.append({k[0] for rest in rests for k in segment_keys(*rest, key)})
+            yield _key_batch(ids, [len(t) for t in texts], found)
+
+    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)
+            close = [within(a, b, edits_allowed(min(len(a), len(b)), max_edits)) for a, b in both]
+            yield batch.select([0, 1]).filter(pa.array(close, pa.bool_()))
+
+    def shared(keys: DataFrame, name: str) -> DataFrame:
+        keys = stored(keys, name)
+        sizes = stored(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), f"{name}-sizes")
+        return stored(join_groups(keys, sizes, ["key"], "n", keys.count()), f"{name}-shared")
+
+    def paired(rows: DataFrame) -> DataFrame:
+        last = F.floor((F.col("n") - 1) / BLOCK)
+        x = rows.withColumn("block", F.pmod(F.xxhash64("id"), last + 1)).alias("x")
+        y = rows.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), last))).alias("y")
+        near = F.abs(F.col("x.chars") - F.col("y.chars")) <= max_edits
+        return x.join(y, ["key", "block"]).where(near & (F.col("x.id") < F.col("y.id"))).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+
+    lines = lines.where(F.char_length("line") >= CHARS_PER_EDIT).select("id", "line")
+    schema = "id long, chars int, key long"
+    first = shared(lines.mapInArrow(first_keys, schema), "segments")
+    pairs = paired(first.where(F.col("n") <= PAIRS_UP_TO))
+    many = first.where(F.col("n") > PAIRS_UP_TO).select("id", "key")
+    if not many.isEmpty():
+        second = many.join(lines, "id").select("id", "key", "line").mapInArrow(second_keys, schema)
+        pairs = pairs.union(paired(shared(second, "second-segments")))
+    pairs = stored(pairs.distinct(), "line-pairs")
 
     # Texts are most of the data: only those that are compared are kept, in one pass over all lines.
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(many.select("id")).distinct()
-    texts = stored(lines.select("id", "line").join(compared, "id", "left_semi"), "compared-lines")
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = stored(lines.join(compared, "id", "left_semi"), "compared-lines")
     both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    links = both.select("a", "b", "line_a", "line_b").mapInArrow(_verified, "a long, b long")
-
-    many = many.join(texts, "id").select("id", "key", "line")
-    posted = stored(many.mapInArrow(_variants, "id long, key long, own boolean, value long, place long"), "variants")
-    same_place = posted.where("own and place >= 0").groupBy("key", "value", "place").agg(F.sort_array(F.collect_set("id")).alias("ids"))
-    whole = posted.where("own and place < 0").select("key", "value", F.col("id").alias("a"))
-    longer = posted.where("not own").select("key", "value", F.col("id").alias("b"))
-    links = links.union(same_place.where("size(ids) > 1").select(F.col("ids")[0], F.explode("ids")))
-    return links.union(whole.join(longer, ["key", "value"]).select("a", "b")).where("a <> b").distinct()
+    return both.select("a", "b", "line_a", "line_b").mapInArrow(verified, "a long, b long")
 
 
-def line_classes(docs: DataFrame) -> DataFrame:
+def line_classes(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Class of every line in documents (doc_id, text).
 
     Lines are trimmed; blank ones and null texts have no rows. Equal lines, and lines
-    connected through steps of one edit, form a class; its first line by doc_id (null
+    connected through steps of few edits, form a class; its first line by doc_id (null
     last), then by place, is ``kept``. Returns the row key, ``doc_id, line_no`` (from 0),
     ``class_id``, the class's ``first_doc_id``, ``links`` (other texts this line is linked
     to) and ``kept``."""
     docs = with_row_key(docs).select(*ROW, F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     docs = docs.withColumn("line", F.trim(F.col("line"), F.lit(" \t\r"))).where("line <> ''").withColumn("id", F.xxhash64("line"))
     lines = stored(docs.groupBy("id", "line").agg(F.count(F.lit(1)).alias("n")), "lines")
-    links = stored(close_lines(lines), "line-links")
+    links = stored(close_lines(lines, max_edits), "line-links")
     roots = components(links, "line-components").withColumnRenamed("node", "id")
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
     lines = lines.select("id", "n").join(roots, "id", "left").join(ends, "id", "left")

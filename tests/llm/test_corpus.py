@@ -217,7 +217,7 @@ def test_line_dedup(spark, docs, no_docs, monkeypatch):
     near = [line[:p] + rng.choice(["", "é", "zz", line[p] + "q"]) + line[p + 1 :] for p in range(0, len(line), 2)]
     rows = [(i, f"own line number {i * 7919} of this document\n{x}\n\nshort\n") for i, x in enumerate([line, line, *near])] + [(None, line), (99, None)]
     distinct = sorted({x.strip() for _, t in rows for x in (t or "").split("\n")} - {""})
-    expected = groups_of(distinct, lambda a, b: min(len(a), len(b)) >= line_dedup.MIN_CHARS and line_dedup.within(a, b, 1))
+    expected = groups_of(distinct, lambda a, b: line_dedup.within(a, b, min(len(a), len(b), 100) // 20))
     table = spark.createDataFrame(rows, "doc_id long, text string")
     for pairs_up_to in (64, 2):
         monkeypatch.setattr(line_dedup, "PAIRS_UP_TO", pairs_up_to)
@@ -228,6 +228,27 @@ def test_line_dedup(spark, docs, no_docs, monkeypatch):
     assert line_dedup.line_classes(no_docs).count() == 0 and line_dedup.line_classes(docs).count() > 0
 
 
+@pytest.mark.parametrize("pairs_up_to", [2, 1000])
+def test_lines_several_edits_apart_are_linked(spark, monkeypatch, pairs_up_to):
+    """All pairs within one edit per 20 characters, up to five, and no others."""
+    monkeypatch.setattr(line_dedup, "PAIRS_UP_TO", pairs_up_to)
+    monkeypatch.setattr(line_dedup, "BLOCK", 3)
+    rng = random.Random(6)
+    lines = set()
+    for size in (15, 22, 39, 41, 62, 81, 99, 103, 124, 127, 300):
+        base = "".join(rng.choices("abcdefgh é", k=size))
+        for _ in range(30):
+            line = list(base)
+            for _ in range(rng.randrange(5)):
+                p = rng.randrange(len(line))
+                line[p : p + rng.randrange(2)] = rng.choice(["", "x", "yz"])
+            lines.add("".join(line))
+    lines = sorted(lines)
+    expected = {(i, j) for (i, a), (j, b) in combinations(enumerate(lines), 2) if line_dedup.within(a, b, min(len(a), len(b), 100) // 20)}
+    found = line_dedup.close_lines(spark.createDataFrame(list(enumerate(lines)), "id long, line string")).collect()
+    assert len(found) == len(expected) > 500 and {(r.a, r.b) for r in found} == expected
+
+
 def test_edit_distance_band():
     def distance(a, b):
         row = range(len(b) + 1)
