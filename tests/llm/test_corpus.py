@@ -249,6 +249,15 @@ def test_lines_several_edits_apart_are_linked(spark, monkeypatch, pairs_up_to):
     assert len(found) == len(expected) > 500 and {(r.a, r.b) for r in found} == expected
 
 
+def test_links_count_every_close_line(spark):
+    """Also where many lines have a segment in common."""
+    rng = random.Random(15)
+    head = "all of these lines begin alike "
+    lines = sorted({head + "".join(rng.choices("ab", k=8)) for _ in range(150)})
+    found = line_dedup.line_classes(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"), 1).collect()
+    assert {r.doc_id: r.links for r in found} == {i: sum(line_dedup.within(a, b, 1) for b in lines) - 1 for i, a in enumerate(lines)}
+
+
 def test_edit_distance_band():
     def distance(a, b):
         row = range(len(b) + 1)
