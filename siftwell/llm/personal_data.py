@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.llm.common import ROW, read_documents, stored, with_row_key
+from siftwell.llm.common import ROW, components, join_groups, read_documents, stored, with_row_key
 
 #: Kinds in the order in which spans with the same start are listed. Possessive quantifiers and the conditions on
 #: the first character change no match; they keep the search linear on endless runs of digits or letters.
@@ -23,16 +23,15 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 WORD = r"[\p{L}\p{M}]{3,}+"
-CONTEXT = 100  # characters on either side of a value
-MIN_CONTEXTS = 5  # different surroundings a word and a value must share
-MOST_TIED = 6
 GENERALISE, REMOVE = 0.8, 0.95  # share of a value's information that a word reveals
+CHANCE = 0.3  # of n documents, a share may be found by chance with probability n ** -CHANCE
+BANDS = 16  # pairs of smallest hashes by which copies of a text find each other
 
 
 def matches(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
     """Every leftmost, non-overlapping match of each pattern in ``text``, with ``start``
-    and ``end`` in code points and the text ``before`` and ``after`` it. The matches and
-    the gaps between them add up to the text, which gives the positions."""
+    and ``end`` in code points. The matches and the gaps between them add up to the text,
+    which gives the positions."""
     text = F.col("text")
     both = [
         F.struct(F.lit(i).alias("rank"), F.lit(kind).alias("kind"), F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias("found"), F.split(text, p, -1).alias("gaps"))
@@ -40,8 +39,7 @@ def matches(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
     ]
     rows = docs.where("text is not null").select(*ROW, F.explode(F.array(*both)).alias("m")).where("size(m.found) > 0")
     rows = rows.select(*ROW, "m.rank", "m.kind", "m.gaps", F.posexplode("m.found").alias("i", "value"))
-    before, after = F.get("gaps", F.col("i")), F.get("gaps", F.col("i") + 1)
-    rows = rows.select(*ROW, "rank", "kind", "i", "value", F.char_length(before).alias("gap"), F.right(before, F.lit(CONTEXT)).alias("before"), F.left(after, F.lit(CONTEXT)).alias("after"))
+    rows = rows.select(*ROW, "rank", "kind", "i", "value", F.char_length(F.get("gaps", F.col("i"))).alias("gap"))
     end = F.expr("sum(gap + char_length(value)) OVER (PARTITION BY _file, _pos, rank ORDER BY i)")
     return rows.withColumn("end", end).withColumn("start", F.col("end") - F.char_length("value")).drop("gap", "i")
 
@@ -65,35 +63,71 @@ def is_valid(kind: Column, value: Column) -> Column:
     )
 
 
-def words_of(docs: DataFrame) -> DataFrame:
-    """Row key and ``word`` for every distinct word of a text, in lower case."""
-    return docs.select(*ROW, F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
+def words_of(docs: DataFrame, *keep: str) -> DataFrame:
+    """Row key, columns to ``keep`` and ``word`` for every distinct word of a text, in lower case, that stands
+    outside e-mail addresses."""
+    text = F.when(F.contains("text", F.lit("@")), F.regexp_replace("text", PATTERNS["email"], " ")).otherwise(F.col("text"))
+    return docs.select(*ROW, *keep, F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))).alias("word"))
+
+
+def copies(docs: DataFrame) -> DataFrame:
+    """Row key and common ``origin`` of the documents that are copies of each other, edited
+    or not: at least half of their runs of three words agree, as far as sketches tell. A
+    sketch holds the smallest hashes of a text's runs under ``2 * BANDS`` orders."""
+    docs = docs.withColumn("id", F.xxhash64(*ROW))
+    texts = stored(docs.select("id", F.split(F.lower("text"), r"\s+").alias("words")), "split-texts")
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - 2, F.lit(1)))
+    runs = texts.select("id", F.explode(F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, 3)))).alias("run"))
+    least = [F.min(F.xxhash64("run", F.lit(i))) for i in range(2 * BANDS)]
+    sketches = stored(runs.groupBy("id").agg(F.array(*least).alias("sketch")), "sketches")
+    bands = F.array(*[F.xxhash64(F.lit(i), F.get("sketch", F.lit(2 * i)), F.get("sketch", F.lit(2 * i + 1))) for i in range(BANDS)])
+    rows = sketches.select("id", "sketch", F.explode(bands).alias("band"))
+    first = rows.groupBy("band").agg(F.min(F.struct("id", "sketch")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    both = join_groups(rows, stored(first, "sketch-bands"), ["band"], "n", sketches.count() * BANDS)
+    equal = F.size(F.filter(F.zip_with("sketch", "first.sketch", lambda x, y: x == y), lambda same: same))
+    links = both.where((equal >= BANDS) & (F.col("id") != F.col("first.id"))).select(F.col("id").alias("a"), F.col("first.id").alias("b"))
+    roots = components(links, "copies").toDF("id", "origin")
+    return stored(docs.select(*ROW, "id").join(roots, "id").drop("id"), "copied-documents")
 
 
 def revealing_words(docs: DataFrame, values: DataFrame) -> DataFrame:
-    """Words that give a protected value away, with the share of its information that
-    they reveal (``share``).
+    """Words that give a protected value away, and whether they are to be ``removed``.
 
-    A word and a value are related if they stand together in ``MIN_CONTEXTS`` different
-    surroundings. Where more than ``MOST_TIED`` words go with most surroundings of a value,
-    these are edited copies of one passage, and say nothing about it. The share is
+    The share of a value's information that a word reveals is
     log(P(value | word) / P(value)) / log(1 / P(value)), with probabilities counted over
-    all documents: 1 for a word that never stands without the value."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower(F.concat_ws(" ", "before", "after")), F.lit(WORD), F.lit(0)))
-    near = values.select(F.lower("value").alias("value"), F.xxhash64("before", "after").alias("around"), words.alias("words"))
-    seen = near.groupBy("value").agg(F.approx_count_distinct("around", 0.02).alias("of_value")).where(F.col("of_value") >= MIN_CONTEXTS)
-    near = near.select("value", "around", F.explode("words").alias("word")).join(seen.select("value"), "value", "left_semi")
-    pairs = near.groupBy("value", "word").agg(F.approx_count_distinct("around", 0.02).alias("arounds"), F.count(F.lit(1)).alias("together"))
-    pairs = pairs.where(F.col("arounds") >= MIN_CONTEXTS).join(seen, "value")
-    copied = pairs.where(F.col("arounds") * 2 > F.col("of_value")).groupBy("value").count().where(F.col("count") > MOST_TIED)
-    pairs = stored(pairs.join(copied, "value", "left_anti"), "related-words")
+    all documents, and copies counted once: 1 for a word that never stands in a text
+    without the value. A word counts if a share below the threshold would hardly ever
+    give the counts found (Chernoff's bound). Two documents can be enough for that; one
+    never is, as every rare word stands in some document."""
+    total = docs.count() + 1
+    chance = CHANCE * F.log(F.lit(total))
+
+    def reveals(share: float, together: Column, with_word: Column) -> Column:
+        p = F.pow(F.col("with_value") / total, F.lit(1 - share))
+        apart = with_word - together
+        surprise = together * F.log(together / (with_word * p)) + F.when(apart > 0, apart * F.log(apart / (with_word * (1 - p)))).otherwise(0)
+        return (together > with_word * p) & (surprise >= chance)
+
+    held = stored(values.select(F.lower("value").alias("value"), *ROW).distinct(), "value-documents")
+    repeated = stored(held.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-values")
+    if repeated.isEmpty():
+        return repeated.selectExpr("value AS word", "true AS removed").limit(0)
+    held = stored(join_groups(held, repeated, ["value"], "n", held.count()).drop("n"), "repeated-value-documents")
+    holders = docs.join(held.select(*ROW).distinct(), ROW, "left_semi")
+    copied = copies(holders)
+    held = held.join(copied, ROW, "left").withColumn("origin", F.coalesce("origin", F.xxhash64(*ROW)))
+    of_value = held.select("value", "origin").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
+    # A word is never more telling than if it stood nowhere else.
+    of_value = stored(of_value.where(reveals(GENERALISE, F.col("with_value"), F.col("with_value"))), "values-to-judge")
+    together = words_of(holders).join(held.join(of_value, "value", "left_semi"), ROW).select("value", "word", "origin").distinct()
+    pairs = together.groupBy("value", "word").agg(F.count(F.lit(1)).alias("together")).join(of_value, "value")
+    pairs = stored(pairs.where(reveals(GENERALISE, F.col("together"), F.col("together"))), "related-words")
     if pairs.isEmpty():
-        return pairs.selectExpr("word", "1D AS share")
-    frequency = words_of(docs).join(pairs.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
-    of_value = values.select(F.lower("value").alias("value"), *ROW).distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
-    p_value = F.col("with_value") / F.lit(docs.count() + 1)
-    given_word = F.least(F.col("together") / F.col("with_word"), F.lit(1.0))
-    return pairs.join(frequency, "word").join(of_value, "value").groupBy("word").agg(F.max(1 + F.log(given_word) / -F.log(p_value)).alias("share"))
+        return pairs.selectExpr("word", "true AS removed")
+    frequency = words_of(docs.join(copied, ROW, "left"), "origin").groupBy("word", "origin").agg(F.count(F.lit(1)).alias("n"))
+    frequency = frequency.groupBy("word").agg(F.sum(F.when(F.col("origin").isNull(), F.col("n")).otherwise(1)).alias("with_word"))
+    judged = pairs.join(frequency, "word").where(reveals(GENERALISE, F.col("together"), F.col("with_word")))
+    return judged.groupBy("word").agg(F.bool_or(reveals(REMOVE, F.col("together"), F.col("with_word"))).alias("removed"))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -104,13 +138,13 @@ def personal_data(docs: DataFrame) -> DataFrame:
     docs = with_row_key(docs)
     found = matches(docs, PATTERNS)
     values = stored(found.where(is_valid(F.col("kind"), F.col("value"))), "personal-values")
-    words = stored(revealing_words(docs, values).where(F.col("share") >= GENERALISE), "revealing-words")
+    words = stored(revealing_words(docs, values), "revealing-words")
     spans = values.select(*ROW, "rank", "kind", "value", "start", "end", F.lit(False).alias("removed"))
     if words.isEmpty():
         return spans
     holders = stored(words_of(docs).join(words, "word", "left_semi").select(*ROW).distinct(), "revealing-texts")
-    terms = matches(docs.join(holders, ROW, "left_semi"), {"term": WORD}).drop("before", "after").withColumn("word", F.lower("value")).join(words, "word")
-    return spans.unionByName(terms.select(*ROW, F.lit(len(PATTERNS)).alias("rank"), "kind", "value", "start", "end", (F.col("share") >= REMOVE).alias("removed")))
+    terms = matches(docs.join(holders, ROW, "left_semi"), {"term": WORD}).withColumn("word", F.lower("value")).join(words, "word")
+    return spans.unionByName(terms.select(*ROW, F.lit(len(PATTERNS)).alias("rank"), "kind", "value", "start", "end", "removed"))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:

@@ -211,6 +211,24 @@ def test_words_that_reveal_a_value(spark):
     assert "orblat" not in clean.where("doc_id = 2000").first().text
 
 
+def letters(rng, n):
+    return " ".join("".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(n))
+
+
+def terms_of(spark, rows):
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    return {r.value.lower() for r in found.where("kind = 'term'").collect()}
+
+
+def test_signature_reveals_a_value(spark):
+    """Every word of a signature is found, however many there are. The person is made up."""
+    rng = random.Random(12)
+    signature = "Quorla Vintrep senior surveyor Brastic Holdings Nurwick harbour office"
+    rows = [(i, f"{letters(rng, 40)} {signature} quorla@mail.example.org") for i in range(12)]
+    rows += [(100 + i, letters(rng, 40)) for i in range(300)]
+    assert terms_of(spark, rows) == set(signature.lower().split())
+
+
 def test_line_dedup(spark, docs, no_docs, monkeypatch):
     rng = random.Random(4)
     line = "the quick brown fox jumps over the lazy dog"
