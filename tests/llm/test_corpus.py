@@ -229,6 +229,18 @@ def test_signature_reveals_a_value(spark):
     assert terms_of(spark, rows) == set(signature.lower().split())
 
 
+def test_rare_values_are_judged_over_whole_texts(spark):
+    """Two documents are enough, at any distance; edited copies are one. The people are made up."""
+    rng = random.Random(13)
+    rows = [(i, f"Zemblor {letters(rng, 60)} zem@mail.example.org {letters(rng, 5)}") for i in range(2)]
+    copied = letters(rng, 80).split()
+    for i in range(6):
+        copied[rng.randrange(80)] = letters(rng, 1)
+        rows.append((10 + i, f"{' '.join(copied)} other@mail.example.org"))
+    rows += [(20, f"{letters(rng, 50)} once@mail.example.org")] + [(100 + i, letters(rng, 40)) for i in range(300)]
+    assert terms_of(spark, rows) == {"zemblor"}
+
+
 def test_line_dedup(spark, docs, no_docs, monkeypatch):
     rng = random.Random(4)
     line = "the quick brown fox jumps over the lazy dog"
