@@ -36,7 +36,7 @@ CACHED_WORDS = 500_000
 LONG_WORD = 1000
 ROUNDS = 60
 STEP = 0.5
-UNUSED_TOKENS = (-1, 0, 8, 64, SEQUENCE_TOKENS)
+UNUSED_TOKENS = (0, 8, 64, SEQUENCE_TOKENS, -1)
 
 
 class Encoder:
@@ -175,7 +175,7 @@ def plan(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
 
     Rounding uses the fractional solution's combinations up to some number of unused
     tokens, the fullest first, and leaves the other pieces to :func:`best_fit`. The
-    number that gives the fewest sequences is taken."""
+    number that gives the fewest sequences is taken; using none of them comes last."""
     used = sorted(configurations(counts).items(), key=lambda x: (-sum(x[0]), -x[1]))
     return min((_rounded(counts, used, unused) for unused in UNUSED_TOKENS), key=lambda p: sum(n for _, n in p))
 

@@ -401,3 +401,10 @@ def test_plan_places_every_piece(lengths):
         np.add.at(placed, list(combo), copies)
     assert (placed == counts).all()
     assert sum(n for _, n in sequences) <= sum(n for _, n in packing.best_fit(counts))
+
+
+def test_plan_keeps_the_programs_solution_on_a_tie():
+    counts = np.bincount(np.arange(1, 2049, 3), minlength=2049)
+    used = sorted(packing.configurations(counts).items(), key=lambda x: (-sum(x[0]), -x[1]))
+    plain, found = packing._rounded(counts, used, -1), packing.plan(counts)
+    assert sum(n for _, n in found) == sum(n for _, n in plain) and found != plain
