@@ -40,6 +40,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/siftwell/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever store it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def append_table(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     w = df.write.mode("append")
     if partition_by:
@@ -142,12 +148,9 @@ class Ledger:
         self.schema = schema
 
     def read(self) -> DataFrame:
-        try:
+        if path_exists(self.spark, self.path):
             return self.spark.read.schema(self.schema).parquet(self.path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], self.schema)
-            raise
+        return self.spark.createDataFrame([], self.schema)
 
     def record(self, entries: DataFrame) -> None:
         entries.write.mode("append").parquet(self.path)

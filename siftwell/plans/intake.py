@@ -187,7 +187,7 @@ def header_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ duplicates
 
 
-def content_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def content_signatures(spark: SparkSession, data_dir: str, datasets: list[str] = DATASETS) -> DataFrame:
     """Per feed delivery: number of distinct lines and an order-sensitive
     128-bit content signature (two independent 64-bit hash sums over
     ``(line_no, values)``; nulls hash distinctly from any text). Copies of a
@@ -197,7 +197,7 @@ def content_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     of all six feeds are shuffled, once to drop copies and once per delivery.
     """
     parts = []
-    for ds in DATASETS:
+    for ds in datasets:
         vals = [F.col("line_no")] + [F.coalesce(F.col(c), F.lit("\u0000null")) for c in FEED_COLUMNS[ds]]
         parts.append(read_feed(spark, data_dir, ds).select(
             F.lit(ds).alias("dataset"), *DELIVERY, "line_no",
@@ -309,12 +309,12 @@ def accepted_deliveries(spark: SparkSession, data_dir: str, dataset: str | None
     return g.select(*DELIVERY, "dataset_type")
 
 
-def land_accepted(spark: SparkSession, data_dir: str, outcomes: DataFrame, landing: str, mode: str = "append") -> None:
+def land_accepted(spark: SparkSession, data_dir: str, outcomes: DataFrame, landing: str, mode: str = "append", datasets: list[str] = DATASETS) -> None:
     """Write the lines of accepted deliveries, all values as text, under
     ``landing/dataset=.../arrival_date=...``. Deliveries that have landed are
     passed over (``mode="overwrite"`` replaces the folder of a batch instead)."""
     acc = outcomes.where(F.col("status") == "accepted").select(*DELIVERY, "dataset_type")
-    for ds in DATASETS:
+    for ds in datasets:
         rows = read_feed(spark, data_dir, ds).join(acc.where(F.col("dataset_type") == ds).drop("dataset_type"), DELIVERY, "left_semi")
         if mode == "append":
             rows = _not_in(rows, f"{landing}/dataset={ds}")

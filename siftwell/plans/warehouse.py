@@ -8,13 +8,15 @@ merge policy. :func:`run_load` executes one run:
 1. accepted deliveries of the dataset not yet in the load ledger (optionally
    only the first ``max_deliveries`` of them, in arrival order);
 2. one fused rule pass (plus the in-delivery key-repeat window);
-3. rejected lines with their violations appended to the quarantine table;
-4. the rest projected to target columns and merged with the current target
-   version by key (last row in arrival order wins, creation fields kept);
-5. the merged target written as a new version, then the ledger entries.
-
-A rerun or a restart after a stop skips ledgered deliveries, and the merge is
-idempotent, so a delivery is never loaded twice.
+3. the side tables: rejected lines with their violations, the report of what
+   each delivery inserted and updated, and others that the dataset asks for;
+4. the rest projected to target columns and merged into the target's buckets
+   that hold their keys (last row in arrival order wins, creation fields kept);
+5. the ledger entries.
+
+A rerun skips ledgered deliveries. After a stop, the run is taken up with the
+deliveries it had; side tables that it has written stay as they are, and the
+merge is idempotent, so nothing is loaded or reported twice.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siftwell.functions.parse import (
@@ -33,15 +35,18 @@ from siftwell.functions.parse import (
 from siftwell.functions.text import canonical, is_na, letter_title, lower_trim, utrim
 from siftwell.operators.duplicates import flag_key_repeats, flag_row_repeats
 from siftwell.operators.rules import Rule, apply_rules, with_outcome
-from siftwell.operators.sinks import Ledger, VersionedTable, append_table, merge_by_key, work_dir
-from siftwell.plans.intake import accepted_deliveries
+from siftwell.operators.buckets import BucketTable, DeliveryRuns, Run, RunTable
 from siftwell.operators.cleaning import cleaning_actions
+from siftwell.operators.sinks import Ledger, merge_by_key, work_dir
+from siftwell.plans.intake import accepted_deliveries
 from siftwell.plans.order_cleaning import order_cleaners, value_band
 from siftwell.plans.orders import ORDER_COLUMNS, ORDER_STATUSES, delivery_scores
 from siftwell.plans.payments import PAYMENT_METHODS, TRANSACTION_STATUSES
 from siftwell.sources.tables import DELIVERY, FEED_COLUMNS, ROW_ID, read_feed
 
 LEDGER_SCHEMA = "dataset string, file_name string, arrived_at timestamp_ntz, rows_loaded bigint"
+REPORT_SCHEMA = "file_name string, arrived_at timestamp_ntz, dataset string, rows_read long, rows_rejected long, keys_inserted long, keys_updated long"
+FIGURES_SCHEMA = "dataset string, deliveries long, rows_in long, rows_rejected long, rows_loadable long, rows_out long"
 META = ["_arrived_at", "_file_name", "_line_no", "_copy"]
 PREMIUM_SEGMENTS = ["gold", "platinum", "vip"]
 
@@ -73,8 +78,8 @@ class DatasetLoad:
     # Incremental loads: only rows whose value here is above the stored
     # watermark are loaded; the new maximum is stored after each load.
     watermark: str | None = None
-    # Further outputs of a run, from the raw rows and the validated stage.
-    extras: Callable[[SparkSession, DataFrame, DataFrame, str], None] | None = None
+    # Further side tables of a run by name, from its validated rows.
+    extras: Callable[[DataFrame], dict[str, DataFrame]] = lambda rows: {}
 
 
 # ------------------------------------------------------------ the datasets
@@ -128,11 +133,13 @@ def _order_project() -> dict[str, Column]:
     }
 
 
-def _order_extras(spark: SparkSession, rows: DataFrame, validated: DataFrame, root: str) -> None:
+def _order_extras(validated: DataFrame) -> dict[str, DataFrame]:
     """Quality score per delivery and the cell-level cleaning log of the run."""
-    append_table(spark, delivery_scores(rows.select(*ROW_ID, *ORDER_COLUMNS)), f"{root}/data_quality_scores")
     kept = validated.where(F.col("outcome") != "rejected").select(*ROW_ID, *ORDER_COLUMNS)
-    append_table(spark, cleaning_actions(kept, order_cleaners(), ROW_ID), f"{root}/cleaning_log")
+    return {
+        "data_quality_scores": delivery_scores(validated.select(*ROW_ID, *ORDER_COLUMNS)),
+        "cleaning_log": cleaning_actions(kept, order_cleaners(), ROW_ID),
+    }
 
 
 ORDERS = DatasetLoad(
@@ -345,11 +352,14 @@ def validate_for_load(rows: DataFrame, spec: DatasetLoad) -> DataFrame:
     return with_outcome(apply_rules(df, rules))
 
 
+def is_loadable(spec: DatasetLoad) -> Column:
+    kept = F.col("outcome") != "rejected"
+    return kept if spec.loadable is None else kept & spec.loadable()
+
+
 def load_rows(validated: DataFrame, spec: DatasetLoad) -> DataFrame:
     """Non-rejected rows projected to target columns plus arrival metadata."""
-    ok = validated.where(F.col("outcome") != "rejected")
-    if spec.loadable is not None:
-        ok = ok.where(spec.loadable())
+    ok = validated.where(is_loadable(spec))
     proj = spec.project()
     base = [c for c in spec.columns if c in proj]
     return ok.select(
@@ -360,12 +370,8 @@ def load_rows(validated: DataFrame, spec: DatasetLoad) -> DataFrame:
 
 
 def _stored_watermark(spark: SparkSession, path: str, dataset: str):
-    try:
-        return spark.read.parquet(path).where(F.col("dataset") == dataset).agg(F.max("watermark")).first()[0]
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+    marks = Ledger(spark, path, "dataset string, watermark date").read()
+    return marks.where(F.col("dataset") == dataset).agg(F.max("watermark")).first()[0]
 
 
 @dataclass
@@ -375,69 +381,113 @@ class LoadResult:
     store: str
 
 
-def run_load(
-    spark: SparkSession,
-    data_dir: str,
-    spec: DatasetLoad,
-    store: str | None = None,
-    max_deliveries: int | None = None,
-) -> LoadResult:
-    root = store or work_dir(spark, f"{spec.dataset}_run")
-    ledger = Ledger(spark, f"{root}/load_ledger", LEDGER_SCHEMA)
-    target = VersionedTable(spark, f"{root}/targets/{spec.dataset}")
-
-    accepted = accepted_deliveries(spark, data_dir, spec.dataset).select(*DELIVERY)
-    pending = ledger.pending(accepted, DELIVERY)
-    loads_all = max_deliveries is None or pending.count() <= max_deliveries
-    if max_deliveries is not None:
-        pending = pending.orderBy("arrived_at", "file_name").limit(max_deliveries)
-    rows = read_feed(spark, data_dir, spec.dataset).join(pending, DELIVERY, "left_semi")
+def keys_per_delivery(new_rows: DataFrame, current: DataFrame | None, spec: DatasetLoad) -> DataFrame:
+    """Per delivery, how many distinct keys it brings that no earlier delivery nor the
+    ``current`` target has (``keys_inserted``), and how many that are held already
+    (``keys_updated``). Where the newest date wins, an older one updates nothing.
+
+    A key is compared once for each delivery that brings it, in one window per key."""
+    by_date = spec.order[0] not in META
+    date = (F.max(spec.order[0]) if by_date else F.lit(None).cast("date")).alias("_date")
+    brought = new_rows.groupBy(*spec.keys, "_arrived_at", "_file_name").agg(date)
+    if current is not None:
+        held = current.join(brought.select(*spec.keys).distinct(), spec.keys, "left_semi")
+        none = [F.lit(None).cast(brought.schema[c].dataType).alias(c) for c in ("_arrived_at", "_file_name")]
+        brought = held.select(*spec.keys, *none, (F.col(spec.order[0]) if by_date else F.lit(None).cast("date")).alias("_date")).unionByName(brought)
+    by_key = Window.partitionBy(*spec.keys).orderBy(F.col("_arrived_at").asc_nulls_first(), "_file_name")
+    seen = brought.select(
+        F.col("_file_name").alias("file_name"), F.col("_arrived_at").alias("arrived_at"), F.row_number().over(by_key).alias("n"), "_date",
+        F.max("_date").over(by_key.rowsBetween(Window.unboundedPreceding, -1)).alias("stored"),
+    )
+    updated = (F.col("n") > 1) & (F.col("_date") >= F.col("stored") if by_date else F.lit(True))
+    return seen.where("file_name is not null").groupBy(*DELIVERY).agg(
+        F.sum(F.when(F.col("n") == 1, 1).otherwise(0)).alias("keys_inserted"), F.sum(F.when(updated, 1).otherwise(0)).alias("keys_updated")
+    )
+
+
+def load_report(run: Run, validated: DataFrame, keys: DataFrame, dataset: str) -> DataFrame:
+    """What each delivery of a run brought; zeros for those without rows."""
+    rows = validated.groupBy(*DELIVERY).agg(
+        F.count(F.lit(1)).alias("rows_read"), F.sum(F.when(F.col("outcome") == "rejected", 1).otherwise(0)).alias("rows_rejected")
+    )
+    counts = ["rows_read", "rows_rejected", "keys_inserted", "keys_updated"]
+    out = run.deliveries.join(rows, DELIVERY, "left").join(keys, DELIVERY, "left")
+    return out.select(*DELIVERY, F.lit(dataset).alias("dataset"), *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
+
+
+def _load(spark: SparkSession, data_dir: str, spec: DatasetLoad, root: str, target: BucketTable, run: Run, last: bool) -> None:
+    """Load the deliveries of one run; ``last`` if no others are waiting."""
+    rows = read_feed(spark, data_dir, spec.dataset).join(run.deliveries, DELIVERY, "left_semi")
     # Identical copies of a line tie in the merge order; either may win.
-    rows = rows.withColumn("_copy", F.lit(1))
-
-    stage = f"{root}/stage/{spec.dataset}/{uuid.uuid4().hex[:12]}"
-    validated = validate_for_load(rows, spec)
-    validated.write.parquet(stage)
-    validated = spark.read.parquet(stage)
-
-    rejected = validated.where(F.col("outcome") == "rejected").select(*ROW_ID, *FEED_COLUMNS[spec.dataset], "violations")
-    append_table(spark, rejected, f"{root}/quarantine/{spec.dataset}")
-    # Side outputs read only the stage; they run as concurrent Spark jobs
-    # while the target is merged, and the ledger waits for both.
-    side = None
-    if spec.extras is not None:
-        pool = ThreadPoolExecutor(max_workers=1)
-        side = pool.submit(spec.extras, spark, rows, validated, root)
-        pool.shutdown(wait=False)
+    validated = validate_for_load(rows.withColumn("_copy", F.lit(1)), spec)
+    read, stage = Observation(), f"{root}/stage/{spec.dataset}/{run.id}-{uuid.uuid4().hex[:4]}"
+    counted = {"rows_in": F.lit(True), "rows_rejected": F.col("outcome") == "rejected", "rows_loadable": is_loadable(spec)}
+    validated.observe(read, *[F.count_if(c).alias(name) for name, c in counted.items()]).write.parquet(stage)
+    validated = spark.read.schema(validated.schema).parquet(stage)
 
     marks = f"{root}/watermarks"
+    newer = validated
     if spec.watermark is not None:
         stored = _stored_watermark(spark, marks, spec.dataset)
         if stored is not None:
-            validated = validated.where(F.col(spec.watermark) > F.lit(stored))
-    new_rows = load_rows(validated, spec)
-    current = target.read()
-    base_cols = new_rows.columns
-    merged_input = new_rows if current is None else current.select(*base_cols).unionByName(new_rows)
-    merged = merge_by_key(merged_input, spec.keys, spec.order, spec.first_cols)
-    committed = target.commit(merged, note=spec.dataset)
+            newer = validated.where(F.col(spec.watermark) > F.lit(stored))
+    new_rows = load_rows(newer, spec)
+    reports = RunTable(spark, f"{root}/load_reports")
+
+    def write_side_tables() -> None:
+        keys = keys_per_delivery(new_rows, target.read(), spec)
+        reports.add(run.id, load_report(run, validated, keys, spec.dataset))
+        rejected = validated.where(F.col("outcome") == "rejected").select(*ROW_ID, *FEED_COLUMNS[spec.dataset], "violations")
+        for name, table in {f"quarantine/{spec.dataset}": rejected, **spec.extras(validated)}.items():
+            RunTable(spark, f"{root}/{name}").add(run.id, table)
+
+    def merged(current: DataFrame | None) -> DataFrame:
+        return merge_by_key(new_rows if current is None else current.unionByName(new_rows), spec.keys, spec.order, spec.first_cols)
+
+    # Both read only the stage, so they run side by side. The report compares with the
+    # target as it was, so the change becomes visible after it.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        side = pool.submit(write_side_tables)
+        change = target.prepare(new_rows, merged)
+        side.result()
+    target.commit(change)
+
     if spec.watermark is not None:
-        stage_max = validated.where(F.col("outcome") != "rejected").agg(F.max(spec.watermark).alias("watermark"))
         reached = f"{root}/watermarks_reached/{spec.dataset}"
-        stage_max.write.mode("append").parquet(reached)
-        if loads_all:  # while deliveries wait, the watermark would drop their older rows
+        newer.where(F.col("outcome") != "rejected").agg(F.max(spec.watermark).alias("watermark")).write.mode("append").parquet(reached)
+        if last:  # while deliveries wait, the watermark would drop their older rows
             latest = spark.read.parquet(reached).agg(F.max("watermark").alias("watermark")).where("watermark is not null")
             latest.select(F.lit(spec.dataset).alias("dataset"), "watermark").write.mode("append").parquet(marks)
 
-    if side is not None:
-        side.result()
-    loaded = validated.where(F.col("outcome") != "rejected").groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("rows_loaded"))
-    entries = pending.join(loaded, DELIVERY, "left").select(
-        F.lit(spec.dataset).alias("dataset"), *DELIVERY, F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded")
+    entries = reports.read(REPORT_SCHEMA).join(run.deliveries, DELIVERY, "left_semi")
+    figures = [read.get[name] for name in counted]
+    figures = spark.createDataFrame([(spec.dataset, run.deliveries.count(), *figures, change.rows_after - change.rows_before)], FIGURES_SCHEMA)
+    RunTable(spark, f"{root}/run_figures").add(run.id, figures.coalesce(1))
+    Ledger(spark, f"{root}/load_ledger", LEDGER_SCHEMA).record(
+        entries.select("dataset", *DELIVERY, (F.col("rows_read") - F.col("rows_rejected")).alias("rows_loaded")).coalesce(1)
     )
-    ledger.record(entries)
 
-    out = committed
+
+def run_load(
+    spark: SparkSession,
+    data_dir: str,
+    spec: DatasetLoad,
+    store: str | None = None,
+    max_deliveries: int | None = None,
+) -> LoadResult:
+    """Load the accepted deliveries that the targets under ``store`` don't hold yet (the
+    first ``max_deliveries`` of them). When there are none, the stored target is read."""
+    root = store or work_dir(spark, f"{spec.dataset}_run")
+    ledger = Ledger(spark, f"{root}/load_ledger", LEDGER_SCHEMA)
+    target = BucketTable(spark, f"{root}/targets/{spec.dataset}", spec.keys)
+    accepted = accepted_deliveries(spark, data_dir, spec.dataset)
+    runs = DeliveryRuns(spark, f"{root}/load_runs", spec.dataset)
+    for run in runs.all(accepted, ledger.read, max_deliveries):
+        left = accepted.join(ledger.read(), DELIVERY, "left_anti").join(run.deliveries, DELIVERY, "left_anti")
+        _load(spark, data_dir, spec, root, target, run, spec.watermark is None or left.isEmpty())
+
+    rows = validate_for_load(read_feed(spark, data_dir, spec.dataset).withColumn("_copy", F.lit(1)), spec)
+    out = target.read(load_rows(rows, spec).schema)
     if spec.finish is not None:
         out = spec.finish(out, spark, data_dir)
     return LoadResult(out.select(*spec.columns), ledger.read(), root)
