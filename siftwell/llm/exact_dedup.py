@@ -53,6 +53,10 @@ class DigestIndex:
         stored(new, "new-digests").repartition(self.buckets, "digest").write.insertInto(self.table)
         self.spark.catalog.refreshTable(self.table)
 
+    def close(self) -> None:
+        """Take the table out of the session's catalogue; its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
 
 def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Decide for each row of ``docs`` (doc_id, text) whether it stays, and add the
@@ -92,10 +96,14 @@ def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns as they were."""
     docs = with_row_key(docs)
     index = DigestIndex(docs.sparkSession, work_dir(docs.sparkSession, "digest-index"))
-    return rows_in(docs, deduplicate(docs, index).where("kept"))
+    found = deduplicate(docs, index)
+    index.close()
+    return rows_in(docs, found.where("kept"))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which of the equal texts stays."""
     index = DigestIndex(spark, work_dir(spark, "digest-index"))
-    return deduplicate(read_documents(spark, data_dir), index).drop(*ROW)
+    found = deduplicate(read_documents(spark, data_dir), index)
+    index.close()
+    return found.drop(*ROW)

@@ -26,7 +26,9 @@ TEXT_WEIGHT = 50
 PRIOR_ROWS = 20
 UNIFORM_SHARE = 0.5
 LETTERS = bytes(c if chr(c).isalpha() or c > 127 else 32 for c in range(256))
-MARKUP = r"(?is)<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->|<[^>]*>|&#?\w+;"
+#: Scripts, styles, comments, tags and entities. What is never closed runs to the end of the page, as in
+#: browsers, so no part of a page is searched twice.
+MARKUP = r"(?is)<script\b.*?(?:</script>|\z)|<style\b.*?(?:</style>|\z)|<!--.*?(?:-->|\z)|<[a-z/!?][^>]*+(?:>|\z)|&#?+\w++;"
 
 
 def trigram_counts(text: bytes | None) -> np.ndarray:
@@ -83,7 +85,7 @@ def evidence_of_pages(pages: DataFrame) -> DataFrame:
         F.regexp_replace("html", MARKUP, " ").alias("text"),
         F.nullif(host, F.lit("")).alias("host"),
         F.nullif(F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1), F.lit("")).alias("domain"),
-        F.nullif(F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})\b", 1)), F.lit("")).alias("declared"),
+        F.nullif(F.lower(F.regexp_extract("html", r"(?i)<html\b[^<>]*?\blang\s*=\s*[\"']?([a-z]{2,3})\b", 1)), F.lit("")).alias("declared"),
         F.nullif(F.regexp_extract(host, r"\.([a-z]{2})$", 1), F.lit("")).alias("suffix"),
     )
 

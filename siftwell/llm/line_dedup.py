@@ -5,6 +5,10 @@ line is cut into one segment more than the edits allowed, half of them counted f
 its start and half from its end, so one segment of a close line is unchanged, and few
 edits lie between it and that end. Lines that share a segment are verified by a banded,
 bit-parallel edit distance.
+
+Only the classes of connected lines are wanted, not every link. So the lines that share
+a segment are first compared with one of them, a few times over, which joins most
+templated lines; then only lines that are still in different classes are compared.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ CHARS_PER_EDIT = 20  # shorter lines must be equal: one edit makes another word
 MAX_EDITS = 5
 PAIRS_UP_TO = 1000  # lines with a common segment that are compared without asking for a second one
 BLOCK = 64  # lines of a group that one task compares with the whole group
+TURNS = 3  # lines with which all others of a group are compared first
 
 
 def edits_allowed(chars: int, max_edits: int = MAX_EDITS) -> int:
@@ -123,13 +128,14 @@ def _key_batch(ids: list[int], chars: list[int], keys: list[set[bytes]]) -> pa.R
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "chars", "key"])
 
 
-def close_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """Links ``(a, b)``, ``a < b``, between all distinct lines (id, line) that are at most
-    ``edits_allowed`` for the shorter one apart.
+def connected_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """Class of each distinct line (id, line) that is at most ``edits_allowed`` for the
+    shorter one apart from another: ``(node, root)``, the root being the smallest id of all
+    lines that can be reached through such steps.
 
-    Where more than ``PAIRS_UP_TO`` lines share a segment, only those that also share a
-    segment of the remaining text are compared: the edits are all in there. Large groups
-    are compared in blocks, so that no task has all pairs of one."""
+    Where more than ``PAIRS_UP_TO`` lines share a segment and are in different classes, only
+    those that also share a segment of the remaining text are compared: the edits are all in
+    there. Large groups are compared in blocks, so that no task has all pairs of one."""
 
     def first_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,37 +154,65 @@ def close_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)
+            ids = batch.select(["a", "b"])
+            both = zip(batch.column("line_a").to_pylist(), batch.column("line_b").to_pylist(), strict=True)
             close = [within(a, b, edits_allowed(min(len(a), len(b)), max_edits)) for a, b in both]
-            yield batch.select([0, 1]).filter(pa.array(close, pa.bool_()))
-
-    def shared(keys: DataFrame, name: str) -> DataFrame:
-        keys = stored(keys, name)
-        sizes = stored(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), f"{name}-sizes")
-        return stored(join_groups(keys, sizes, ["key"], "n", keys.count()), f"{name}-shared")
+            yield ids.filter(pa.array(close, pa.bool_()))
+
+    def close(pairs: DataFrame) -> DataFrame:
+        """The pairs of close lines. Texts are most of the data: only those that are
+        compared are kept, in one pass over all lines."""
+        pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+        compared = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id")
+        texts, total = stored(lines.join(compared, "id", "left_semi"), "compared-lines"), pairs.count()
+        for side in ("a", "b"):  # one line may be compared with very many
+            own = texts.toDF(side, f"line_{side}").join(pairs.groupBy(side).agg(F.count(F.lit(1)).alias("n")), side)
+            pairs = join_groups(pairs, own, [side], "n", total).drop("n")
+        return stored(pairs.mapInArrow(verified, "a long, b long"), "line-links")
+
+    def undecided(rows: DataFrame, roots: DataFrame | None, turn: int, name: str) -> DataFrame:
+        """The rows (id, chars, key) of keys whose lines are in several classes, with their
+        ``class``, the number ``n`` of such lines and one of them as ``first``."""
+        rows = rows.select("id", "chars", "key")
+        if roots is None:
+            rows = rows.withColumn("class", F.col("id"))
+        else:
+            rows = stored(rows.join(roots.toDF("id", "root"), "id", "left").select("id", "chars", "key", F.coalesce("root", "id").alias("class")), f"{name}-classes")
+        first = F.min_by(F.struct("id", "chars", "class"), F.xxhash64("id", F.lit(turn))).alias("first")
+        groups = rows.groupBy("key").agg(first, F.count(F.lit(1)).alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+        groups = stored(groups.where("low < high").drop("low", "high"), f"{name}-groups")
+        return stored(join_groups(rows, groups, ["key"], "n", rows.count()), name)
 
     def paired(rows: DataFrame) -> DataFrame:
         last = F.floor((F.col("n") - 1) / BLOCK)
         x = rows.withColumn("block", F.pmod(F.xxhash64("id"), last + 1)).alias("x")
         y = rows.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), last))).alias("y")
         near = F.abs(F.col("x.chars") - F.col("y.chars")) <= max_edits
-        return x.join(y, ["key", "block"]).where(near & (F.col("x.id") < F.col("y.id"))).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+        apart = (F.col("x.id") < F.col("y.id")) & (F.col("x.class") != F.col("y.class"))
+        return x.join(y, ["key", "block"]).where(near & apart).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
+    spark = lines.sparkSession
     lines = lines.where(F.char_length("line") >= CHARS_PER_EDIT).select("id", "line")
     schema = "id long, chars int, key long"
-    first = shared(lines.mapInArrow(first_keys, schema), "segments")
-    pairs = paired(first.where(F.col("n") <= PAIRS_UP_TO))
-    many = first.where(F.col("n") > PAIRS_UP_TO).select("id", "key")
+    rows, roots, links = stored(lines.mapInArrow(first_keys, schema), "line-segments"), None, None
+    for turn in range(TURNS):
+        rows = undecided(rows, roots, turn, "segments")
+        if rows.isEmpty():
+            break
+        near = (F.abs(F.col("chars") - F.col("first.chars")) <= max_edits) & (F.col("class") != F.col("first.class"))
+        new = close(rows.where(near).select(F.col("id").alias("a"), F.col("first.id").alias("b")))
+        links = new if links is None else links.union(new)
+        roots = stored(components(links, "line-components"), "line-roots")
+    else:
+        rows = undecided(rows, roots, TURNS, "segments")
+    if rows.isEmpty():
+        return roots if roots is not None else spark.createDataFrame([], "node long, root long")
+    pairs = paired(rows.where(F.col("n") <= PAIRS_UP_TO))
+    many = rows.where(F.col("n") > PAIRS_UP_TO).select("id", "key")
     if not many.isEmpty():
-        second = many.join(lines, "id").select("id", "key", "line").mapInArrow(second_keys, schema)
-        pairs = pairs.union(paired(shared(second, "second-segments")))
-    pairs = stored(pairs.distinct(), "line-pairs")
-
-    # Texts are most of the data: only those that are compared are kept, in one pass over all lines.
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(lines.join(compared, "id", "left_semi"), "compared-lines")
-    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    return both.select("a", "b", "line_a", "line_b").mapInArrow(verified, "a long, b long")
+        second = stored(many.join(lines, "id").select("id", "key", "line").mapInArrow(second_keys, schema), "second-line-segments")
+        pairs = pairs.union(paired(undecided(second, roots, 0, "second-segments")))
+    return components(links.union(close(pairs)), "line-components")
 
 
 def line_classes(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
@@ -187,23 +221,21 @@ def line_classes(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     Lines are trimmed; blank ones and null texts have no rows. Equal lines, and lines
     connected through steps of few edits, form a class; its first line by doc_id (null
     last), then by place, is ``kept``. Returns the row key, ``doc_id, line_no`` (from 0),
-    ``class_id``, the class's ``first_doc_id``, ``links`` (other texts this line is linked
-    to) and ``kept``."""
+    ``class_id``, the class's ``first_doc_id``, ``class_texts`` (different texts in it) and
+    ``kept``."""
     docs = with_row_key(docs).select(*ROW, F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     docs = docs.withColumn("line", F.trim(F.col("line"), F.lit(" \t\r"))).where("line <> ''").withColumn("id", F.xxhash64("line"))
     lines = stored(docs.groupBy("id", "line").agg(F.count(F.lit(1)).alias("n")), "lines")
-    links = stored(close_lines(lines, max_edits), "line-links")
-    roots = components(links, "line-components").withColumnRenamed("node", "id")
-    ends = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
-    lines = lines.select("id", "n").join(roots, "id", "left").join(ends, "id", "left")
-    lines = stored(lines.select("id", "n", F.coalesce("root", "id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")), "line-classes")
+    roots = connected_lines(lines, max_edits).withColumnRenamed("node", "id")
+    lines = stored(lines.select("id", "n").join(roots, "id", "left").select("id", "n", F.coalesce("root", "id").alias("class_id")), "line-classes")
+    texts = lines.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_texts"))
 
     total = lines.agg(F.sum("n")).first()[0] or 0
     placed = stored(join_groups(docs.drop("line"), lines, ["id"], "n", total).drop("n", "id"), "placed-lines")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", *ROW, "line_no")
-    first = placed.groupBy("class_id").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n"))
+    first = placed.groupBy("class_id").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")).join(texts, "class_id")
     found = join_groups(placed, first, ["class_id"], "n", total)
-    return found.select(*ROW, "doc_id", "line_no", "class_id", F.col("first.doc_id").alias("first_doc_id"), "links", (order == F.col("first")).alias("kept"))
+    return found.select(*ROW, "doc_id", "line_no", "class_id", F.col("first.doc_id").alias("first_doc_id"), "class_texts", (order == F.col("first")).alias("kept"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ class Encoder:
     The vocabulary's splitting rule never joins characters across a single space or
     line end between two others, so a text can be encoded word by word, and words
     repeat. New words go through a faster implementation of the same merges;
-    ``tokenizers`` takes words
+    ``tokenizers`` takes texts that hold one of the vocabulary's special tokens, and words
     so long that merging them pair by pair would be slow."""
 
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -55,22 +55,27 @@ class Encoder:
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
         # Such files write bytes as characters: printable ones as they are, the others from U+0100 on.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
         merged = {bytes(map(byte.__getitem__, t)): i for t, i in json.loads(vocabulary)["model"]["vocab"].items() if byte.keys() >= set(t)}
         special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
         self.fast = tiktoken.Encoding("words", pat_str=self.pattern, mergeable_ranks={t: i for t, i in merged.items() if t.decode("latin-1") not in special}, special_tokens={})
+        self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
         self.newline = self.ids("\n")
         self.words = Words(self)
 
     def ids(self, text: str) -> bytes:
         if len(text) < LONG_WORD or len(max(text.split(), key=len, default="")) < LONG_WORD:
             return array("I", self.fast.encode_ordinary(text)).tobytes()
+        return self.exact(text)
+
+    def exact(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
+        if self.special.search(text):
+            return self.exact(text)
         if self.gaps.search(text):
             return b"".join(map(self.ids, self.word_starts.split(text)))
         if len(self.words) > CACHED_WORDS:

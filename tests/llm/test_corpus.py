@@ -6,6 +6,7 @@ import json
 import os
 import random
 import re
+import time
 import zlib
 from itertools import combinations
 
@@ -274,18 +275,24 @@ def test_lines_several_edits_apart_are_linked(spark, monkeypatch, pairs_up_to):
                 line[p : p + rng.randrange(2)] = rng.choice(["", "x", "yz"])
             lines.add("".join(line))
     lines = sorted(lines)
-    expected = {(i, j) for (i, a), (j, b) in combinations(enumerate(lines), 2) if line_dedup.within(a, b, min(len(a), len(b), 100) // 20)}
-    found = line_dedup.close_lines(spark.createDataFrame(list(enumerate(lines)), "id long, line string")).collect()
-    assert len(found) == len(expected) > 500 and {(r.a, r.b) for r in found} == expected
+    expected = groups_of(range(len(lines)), lambda i, j: line_dedup.within(lines[i], lines[j], min(len(lines[i]), len(lines[j]), 100) // 20))
+    found = line_dedup.connected_lines(spark.createDataFrame(list(enumerate(lines)), "id long, line string")).collect()
+    roots = {n: n for n in expected} | {r.node: r.root for r in found}
+    assert roots == expected and 11 < len(set(roots.values())) < len(lines) - 100
 
 
-def test_links_count_every_close_line(spark):
-    """Also where many lines have a segment in common."""
+@pytest.mark.parametrize("pairs_up_to", [2, 1000])
+def test_classes_of_lines_that_begin_alike(spark, monkeypatch, pairs_up_to):
+    """Chains of single edits in a large group, most of whose lines are further apart."""
+    monkeypatch.setattr(line_dedup, "PAIRS_UP_TO", pairs_up_to)
     rng = random.Random(15)
     head = "all of these lines begin alike "
-    lines = sorted({head + "".join(rng.choices("ab", k=8)) for _ in range(150)})
+    lines = sorted({head + "".join(rng.choices("abc", k=8)) for _ in range(250)})
     found = line_dedup.line_classes(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"), 1).collect()
-    assert {r.doc_id: r.links for r in found} == {i: sum(line_dedup.within(a, b, 1) for b in lines) - 1 for i, a in enumerate(lines)}
+    expected = groups_of(range(len(lines)), lambda i, j: line_dedup.within(lines[i], lines[j], 1))
+    assert {r.doc_id: r.first_doc_id for r in found} == expected
+    sizes = list(expected.values())
+    assert all(r.class_texts == sizes.count(expected[r.doc_id]) for r in found) and len(set(sizes)) > 5
 
 
 def test_edit_distance_band():
@@ -359,6 +366,17 @@ def test_language_id(spark, no_docs):
     assert language_id.with_known_language(no_docs).count() == 0
 
 
+def test_broken_markup_takes_no_time(spark):
+    """Pages of 5 MB that close nothing; what follows an open script is part of it."""
+    pages = [(i, "http://a.example.com", start + part * (5_000_000 // len(part))) for i, part in enumerate(["<script>", "<", "<a ", "<!--", "<html ", "&a"]) for start in ["word "]]
+    pages += [(10, None, "a <b>c</b> &amp; d < e <script>no</script> f <style>no"), (11, None, "<HTML class='x' lang='de'>g")]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string")
+    started = time.monotonic()
+    found = {r.page_id: r for r in language_id.evidence_of_pages(rows).collect()}
+    assert time.monotonic() - started < 30
+    assert found[0].text.split() == ["word"] and found[10].text.split() == ["a", "c", "d", "<", "e", "f"] and found[11].declared == "de"
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return packing.vocabulary_text()
@@ -385,9 +403,10 @@ def test_packing(docs, no_docs, texts, vocabulary):
 
 
 def test_encoding_word_by_word(vocabulary):
-    encoder = packing.Encoder(vocabulary)
-    for text in ["", " ", "  a", "a ", "a  b", "\n\n a\n b\n", "it's  we'll\t\tgo", " \xa0x", "<|endoftext|> a", "a　 b", "\x1c a\x1d b", "don't\nstop 12.5 é"]:
-        assert encoder.encode(text) == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    encoder, plain = packing.Encoder(vocabulary), packing.Tokenizer.from_str(vocabulary)
+    assert plain.encode("<|endoftext|>", add_special_tokens=False).ids == [50256]
+    for text in ["<|endoftext|>", "a <|endoftext|>\nb<|endoftext|><|endoftext|> c  d", "", " ", "  a", "a ", "a  b", "\n\n a\n b\n", "it's  we'll\t\tgo", " \xa0x", "<|endoftext|> a", "a　 b", "\x1c a\x1d b", "don't\nstop 12.5 é"]:
+        assert encoder.encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
     assert json.loads(vocabulary) and os.environ["TOKENIZER_DIR"]
 
 
