@@ -29,7 +29,7 @@ CHARS_PER_EDIT = 20  # shorter lines must be equal: one edit makes another word
 MAX_EDITS = 5
 PAIRS_UP_TO = 1000  # lines with a common segment that are compared without asking for a second one
 BLOCK = 64  # lines of a group that one task compares with the whole group
-TURNS = 3  # lines with which all others of a group are compared first
+TURNS = 3  # lines with which all others of a group are compared before the rest are compared in pairs
 
 
 def edits_allowed(chars: int, max_edits: int = MAX_EDITS) -> int:
@@ -170,18 +170,22 @@ def connected_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
             pairs = join_groups(pairs, own, [side], "n", total).drop("n")
         return stored(pairs.mapInArrow(verified, "a long, b long"), "line-links")
 
-    def undecided(rows: DataFrame, roots: DataFrame | None, turn: int, name: str) -> DataFrame:
-        """The rows (id, chars, key) of keys whose lines are in several classes, with their
-        ``class``, the number ``n`` of such lines and one of them as ``first``."""
-        rows = rows.select("id", "chars", "key")
-        if roots is None:
-            rows = rows.withColumn("class", F.col("id"))
-        else:
-            rows = stored(rows.join(roots.toDF("id", "root"), "id", "left").select("id", "chars", "key", F.coalesce("root", "id").alias("class")), f"{name}-classes")
-        first = F.min_by(F.struct("id", "chars", "class"), F.xxhash64("id", F.lit(turn))).alias("first")
-        groups = rows.groupBy("key").agg(first, F.count(F.lit(1)).alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
-        groups = stored(groups.where("low < high").drop("low", "high"), f"{name}-groups")
-        return stored(join_groups(rows, groups, ["key"], "n", rows.count()), name)
+    def shared(keys: DataFrame, name: str) -> DataFrame:
+        """The rows of keys that several lines have, with their number ``n`` and the ``first`` line.
+        Most keys belong to one line only, so finding them twice is cheaper than storing them."""
+        groups = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first")).where("n > 1")
+        return stored(join_groups(keys, stored(groups, f"{name}-groups"), ["key"], "n", lines.count()), name)
+
+    def undecided(rows: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
+        """The rows of keys whose lines are in several classes, with their ``class`` and that of
+        ``first``, which is another line in every turn."""
+        rows = rows.select("id", "chars", "key").join(roots.toDF("id", "root"), "id", "left")
+        rows = stored(rows.select("id", "chars", "key", F.coalesce("root", "id").alias("class")), "classed-segments")
+        mask = F.xxhash64(F.lit(turn))
+        first = F.min(F.col("id").bitwiseXOR(mask)).bitwiseXOR(mask).alias("first")
+        groups = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), first, F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        groups = groups.join(roots.toDF("first", "root"), "first", "left").select("key", "n", "first", F.coalesce("root", "first").alias("first_class"))
+        return stored(join_groups(rows, stored(groups, "undecided-groups"), ["key"], "n", rows.count()), "undecided-segments")
 
     def paired(rows: DataFrame) -> DataFrame:
         last = F.floor((F.col("n") - 1) / BLOCK)
@@ -191,27 +195,24 @@ def connected_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
         apart = (F.col("x.id") < F.col("y.id")) & (F.col("x.class") != F.col("y.class"))
         return x.join(y, ["key", "block"]).where(near & apart).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
-    spark = lines.sparkSession
     lines = lines.where(F.char_length("line") >= CHARS_PER_EDIT).select("id", "line")
     schema = "id long, chars int, key long"
-    rows, roots, links = stored(lines.mapInArrow(first_keys, schema), "line-segments"), None, None
+    rows = shared(lines.mapInArrow(first_keys, schema), "segments")
+    links = close(rows.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")))
+    roots = stored(components(links, "line-components"), "line-roots")
+    rows = rows.where("n > 2")  # of two lines, both have been compared
     for turn in range(TURNS):
-        rows = undecided(rows, roots, turn, "segments")
+        rows = undecided(rows, roots, turn)
         if rows.isEmpty():
-            break
-        near = (F.abs(F.col("chars") - F.col("first.chars")) <= max_edits) & (F.col("class") != F.col("first.class"))
-        new = close(rows.where(near).select(F.col("id").alias("a"), F.col("first.id").alias("b")))
-        links = new if links is None else links.union(new)
-        roots = stored(components(links, "line-components"), "line-roots")
-    else:
-        rows = undecided(rows, roots, TURNS, "segments")
-    if rows.isEmpty():
-        return roots if roots is not None else spark.createDataFrame([], "node long, root long")
+            return roots
+        if turn < TURNS - 1:
+            links = links.union(close(rows.where("class <> first_class").select(F.col("id").alias("a"), F.col("first").alias("b"))))
+            roots = stored(components(links, "line-components"), "line-roots")
     pairs = paired(rows.where(F.col("n") <= PAIRS_UP_TO))
     many = rows.where(F.col("n") > PAIRS_UP_TO).select("id", "key")
     if not many.isEmpty():
-        second = stored(many.join(lines, "id").select("id", "key", "line").mapInArrow(second_keys, schema), "second-line-segments")
-        pairs = pairs.union(paired(undecided(second, roots, 0, "second-segments")))
+        second = many.join(lines, "id").select("id", "key", "line").mapInArrow(second_keys, schema)
+        pairs = pairs.union(paired(undecided(shared(second, "second-segments"), roots, 0)))
     return components(links.union(close(pairs)), "line-components")
 
 
