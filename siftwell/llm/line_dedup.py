@@ -7,8 +7,7 @@ edits lie between it and that end. Lines that share a segment are verified by a
 bit-parallel edit distance.
 
 Only the classes of connected lines are wanted, not every link. So the lines that share
-a segment are first compared with one of them, a few times over, which joins most
-templated lines; then only lines that are still in different classes are compared.
+a segment are first compared with two of them, which joins most templated lines; then only lines that are still in different classes are compared.
 """
 
 from __future__ import annotations
@@ -29,7 +28,6 @@ CHARS_PER_EDIT = 20  # shorter lines must be equal: one edit makes another word
 MAX_EDITS = 5
 PAIRS_UP_TO = 1000  # lines with a common segment that are compared without asking for a second one
 BLOCK = 64  # lines of a group that one task compares with the whole group
-TURNS = 3  # lines with which all others of a group are compared before the rest are compared in pairs
 
 
 def edits_allowed(chars: int, max_edits: int = MAX_EDITS) -> int:
@@ -171,21 +169,18 @@ def connected_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
         return stored(pairs.mapInArrow(verified, "a long, b long"), "line-links")
 
     def shared(keys: DataFrame, name: str) -> DataFrame:
-        """The rows of keys that several lines have, with their number ``n`` and the ``first`` line.
-        Most keys belong to one line only, so finding them twice is cheaper than storing them."""
-        groups = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first")).where("n > 1")
+        """The rows of keys that several lines have, with their number ``n`` and the lines of
+        smallest and largest id, ``first`` and ``last``. Most keys belong to one line only, so
+        finding them twice is cheaper than storing them."""
+        groups = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"), F.max("id").alias("last")).where("n > 1")
         return stored(join_groups(keys, stored(groups, f"{name}-groups"), ["key"], "n", lines.count()), name)
 
-    def undecided(rows: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
-        """The rows of keys whose lines are in several classes, with their ``class`` and that of
-        ``first``, which is another line in every turn."""
+    def undecided(rows: DataFrame, roots: DataFrame) -> DataFrame:
+        """The rows of keys whose lines are in several classes, with their ``class``."""
         rows = rows.select("id", "chars", "key").join(roots.toDF("id", "root"), "id", "left")
         rows = stored(rows.select("id", "chars", "key", F.coalesce("root", "id").alias("class")), "classed-segments")
-        mask = F.xxhash64(F.lit(turn))
-        first = F.min(F.col("id").bitwiseXOR(mask)).bitwiseXOR(mask).alias("first")
-        groups = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), first, F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        groups = groups.join(roots.toDF("first", "root"), "first", "left").select("key", "n", "first", F.coalesce("root", "first").alias("first_class"))
-        return stored(join_groups(rows, stored(groups, "undecided-groups"), ["key"], "n", rows.count()), "undecided-segments")
+        groups = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        return stored(join_groups(rows, stored(groups.select("key", "n"), "undecided-groups"), ["key"], "n", rows.count()), "undecided-segments")
 
     def paired(rows: DataFrame) -> DataFrame:
         last = F.floor((F.col("n") - 1) / BLOCK)
@@ -198,21 +193,17 @@ def connected_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     lines = lines.where(F.char_length("line") >= CHARS_PER_EDIT).select("id", "line")
     schema = "id long, chars int, key long"
     rows = shared(lines.mapInArrow(first_keys, schema), "segments")
-    links = close(rows.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")))
+    ends = [rows.where(F.col("id") != F.col(end)).select(F.col("id").alias("a"), F.col(end).alias("b")) for end in ("first", "last")]
+    links = close(ends[0].union(ends[1]))
     roots = stored(components(links, "line-components"), "line-roots")
-    rows = rows.where("n > 2")  # of two lines, both have been compared
-    for turn in range(TURNS):
-        rows = undecided(rows, roots, turn)
-        if rows.isEmpty():
-            return roots
-        if turn < TURNS - 1:
-            links = links.union(close(rows.where("class <> first_class").select(F.col("id").alias("a"), F.col("first").alias("b"))))
-            roots = stored(components(links, "line-components"), "line-roots")
+    rows = undecided(rows.where("n > 3"), roots)  # up to three lines have all been compared
+    if rows.isEmpty():
+        return roots
     pairs = paired(rows.where(F.col("n") <= PAIRS_UP_TO))
     many = rows.where(F.col("n") > PAIRS_UP_TO).select("id", "key")
     if not many.isEmpty():
         second = many.join(lines, "id").select("id", "key", "line").mapInArrow(second_keys, schema)
-        pairs = pairs.union(paired(undecided(shared(second, "second-segments"), roots, 0)))
+        pairs = pairs.union(paired(undecided(shared(second, "second-segments"), roots)))
     return components(links.union(close(pairs)), "line-components")
 
 
