@@ -7,7 +7,8 @@ edits lie between it and that end. Lines that share a segment are verified by a
 bit-parallel edit distance.
 
 Only the classes of connected lines are wanted, not every link. So the lines that share
-a segment are first compared with two of them, which joins most templated lines; then only lines that are still in different classes are compared.
+a segment are first compared with two of them, which joins most templated lines; then
+only lines that are still in different classes are compared.
 """
 
 from __future__ import annotations
