@@ -95,6 +95,11 @@ class BucketTable:
         return done
 
 
+def replacing(gone: DataFrame, keys: list[str], new: DataFrame) -> Callable[[DataFrame | None], DataFrame]:
+    """A change that puts ``new`` rows in the place of those with keys in ``gone``."""
+    return lambda current: new if current is None else current.join(gone, keys, "left_anti").unionByName(new)
+
+
 class RunTable:
     """A parquet table with one folder ``run=...`` for each run that has added rows."""
 

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwell.functions.text import is_na, utrim
-from siftwell.operators.ordering import global_rank
-from siftwell.operators.sinks import materialize, work_dir
+from siftwell.operators.ordering import running_total
 
 
 def unpivot_values(df: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
@@ -87,7 +86,7 @@ def numeric_stats(long: DataFrame, group: list[str], value: str = "x", iqr_k: fl
 
     Quantiles are exact with linear interpolation: ``percentile`` (a map of
     distinct values per group) for bounded groups such as one delivery, and
-    :func:`ranked_quantiles` (a distributed sort) when ``large_groups``. The
+    :func:`quantiles_of` counted values when there are a few ``large_groups``. The
     outlier count joins the per-group fences back to the values.
     """
     x = F.col(value)
@@ -101,7 +100,8 @@ def numeric_stats(long: DataFrame, group: list[str], value: str = "x", iqr_k: fl
         F.skewness(x).alias("_g1"),
     ]
     if large_groups:
-        stats = base.groupBy(*group).agg(*moments).join(ranked_quantiles(base, group, value, [0.25, 0.5, 0.75]).withColumnRenamed("q", "_q"), group)
+        values = ranked_values(base, group, value)
+        stats = base.groupBy(*group).agg(*moments).join(quantiles_of(values, group, [0.25, 0.5, 0.75]).withColumnRenamed("q", "_q"), group)
     else:
         stats = base.groupBy(*group).agg(*moments, F.percentile(x, [0.25, 0.5, 0.75]).alias("_q"))
     n = F.col("n").cast("double")
@@ -113,9 +113,11 @@ def numeric_stats(long: DataFrame, group: list[str], value: str = "x", iqr_k: fl
         F.when(F.col("n") >= 3, F.sqrt(n * (n - 1)) / (n - 2) * F.col("_g1")).alias("skew"),
     )
     fences = stats.select(*group, (F.col("q1") - iqr_k * F.col("iqr")).alias("_lo"), (F.col("q3") + iqr_k * F.col("iqr")).alias("_hi"))
-    out = base.join(fences, group).groupBy(*group).agg(
-        F.sum(F.when((x < F.col("_lo")) | (x > F.col("_hi")), 1).otherwise(0)).cast("bigint").alias("outliers")
-    )
+    if large_groups:
+        x, n, fenced = F.col("_x"), F.col("_n"), values.join(F.broadcast(fences), group)
+    else:
+        n, fenced = F.lit(1), base.join(fences, group)
+    out = fenced.groupBy(*group).agg(F.sum(F.when((x < F.col("_lo")) | (x > F.col("_hi")), n).otherwise(0)).cast("bigint").alias("outliers"))
     return stats.join(out, group)
 
 
@@ -134,30 +136,35 @@ def sketch_distinct(col: Column, lg_k: int = 14) -> Column:
     return F.hll_sketch_agg(col, lg_k)
 
 
+def ranked_values(long: DataFrame, group: list[str], value: str) -> DataFrame:
+    """The distinct values ``_x`` of each group, how many rows hold each (``_n``), and how
+    many rows come no later in the order of group and value (``_end``).
+
+    Rows are counted before the shuffle, so a value that most rows hold costs one row per
+    task, and no task holds a group's values."""
+    x = F.col(value)
+    counts = long.where(x.isNotNull()).groupBy(*group, x.alias("_x")).agg(F.count(F.lit(1)).alias("_n"))
+    return running_total(counts, [*group, "_x"], F.col("_n"), "_end")
+
+
 def ranked_quantiles(long: DataFrame, group: list[str], value: str, probs: list[float]) -> DataFrame:
-    """Exact quantiles with linear interpolation between order statistics, for
-    groups of any size: every value gets its rank by a range-partitioned sort
-    (:func:`siftwell.operators.ordering.global_rank`), each group's first
-    position and size come from one aggregation, and only the two ranks around
-    ``p * (n - 1)`` are read back. No task holds a group's values.
+    """Exact quantiles with linear interpolation between order statistics, for a few
+    groups of any size, such as the columns of a table.
 
     Returns one row per group with ``q`` = array of the quantiles in ``probs`` order.
     """
-    x = F.col(value)
-    spark = long.sparkSession
-    # The narrow (group, value) input is written once: the rank, the group
-    # sizes and the picks below read it instead of recomputing its lineage.
-    vals = materialize(spark, long.where(x.isNotNull()).select(*group, x.alias("_x")), work_dir(spark, "quantile_input"))
-    ranked = global_rank(vals, [*group, "_x"], "_pos")
-    starts = ranked.groupBy(*group).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    targets = starts.select(
-        *group, "_n", "_start", F.explode(F.array(*[F.lit(p) for p in probs])).alias("_p"),
-    ).withColumn("_k", F.col("_p") * (F.col("_n") - 1))
-    targets = targets.withColumn("_lop", F.col("_start") + F.floor("_k")).withColumn("_hip", F.col("_start") + F.ceil("_k"))
-    need = targets.select(F.col("_lop").alias("_pos")).unionByName(targets.select(F.col("_hip").alias("_pos"))).distinct()
-    picked = ranked.join(need, "_pos", "left_semi").select("_pos", "_x")
-    t = targets.join(picked.select(F.col("_pos").alias("_lop"), F.col("_x").alias("_lov")), "_lop")
-    t = t.join(picked.select(F.col("_pos").alias("_hip"), F.col("_x").alias("_hiv")), "_hip")
-    qv = F.col("_lov") + (F.col("_k") - F.floor("_k")) * (F.col("_hiv") - F.col("_lov"))
-    out = t.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct(F.col("_p"), qv.alias("v")))).alias("_q"))
+    return quantiles_of(ranked_values(long, group, value), group, probs)
+
+
+def quantiles_of(values: DataFrame, group: list[str], probs: list[float]) -> DataFrame:
+    """:func:`ranked_quantiles` of values that :func:`ranked_values` has counted: the
+    quantile ``p`` lies between the rows at both sides of position ``p * (n - 1)``."""
+    sizes = values.groupBy(*group).agg(F.min(F.col("_end") - F.col("_n")).alias("_start"), F.sum("_n").alias("_rows"))
+    wanted = sizes.select(*group, "_start", F.explode(F.array(*[F.lit(p) for p in probs])).alias("_p"), (F.col("_p") * (F.col("_rows") - 1)).alias("_k"))
+    wanted = F.broadcast(wanted)  # a row for each group and quantile
+    near = values.join(wanted, group) if group else values.crossJoin(wanted)
+    near = near.where("_end > _start + floor(_k) and _end - _n <= _start + ceil(_k)")  # one value or two neighbours
+    between = F.min("_x") + (F.first("_k") - F.floor(F.first("_k"))) * (F.max("_x") - F.min("_x"))
+    found = near.groupBy(*group, "_p").agg(between.alias("v"))
+    out = found.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("_p", "v"))).alias("_q"))
     return out.select(*group, F.transform("_q", lambda s: s.v).alias("q"))

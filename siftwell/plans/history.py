@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siftwell.functions.text import canonical, is_na, utrim
-from siftwell.operators.buckets import BucketTable, DeliveryRuns
+from siftwell.operators.buckets import BucketTable, DeliveryRuns, replacing
 from siftwell.operators.ordering import global_rank
 from siftwell.operators.sinks import Ledger, merge_by_key, work_dir
 from siftwell.plans.intake import accepted_deliveries, content_signatures, gate_table, land_accepted
@@ -161,21 +161,16 @@ def orders_reprocess(spark: SparkSession, data_dir: str, store: str | None = Non
     if not changed.isEmpty():
         named = landed.join(changed, DELIVERY, "left_semi").where(~is_na("order_id")).select(canonical("order_id").alias("order_id")).distinct()
         about = landed.join(counted, DELIVERY, "left_semi").withColumn("_key", canonical("order_id")).join(named.toDF("_key"), "_key", "left_semi").drop("_key")
-        target.rewrite(named, _replacing(named, ["order_id"], orders_of(about)))
+        target.rewrite(named, replacing(named, ["order_id"], orders_of(about)))
 
         new = landed.join(changed.where("state = 'loaded'"), DELIVERY, "left_semi")
         rejected = validate_for_load(new, ORDERS).where("outcome = 'rejected'").select(*ROW_ID, *FEED_COLUMNS["orders"], "violations")
         sides = {"quarantine/orders": rejected, "data_quality_scores": delivery_scores(new.select(*ROW_ID, *ORDER_COLUMNS))}
         for name, rows in sides.items():
-            BucketTable(spark, f"{root}/{name}", DELIVERY).rewrite(changed, _replacing(changed, DELIVERY, rows))
-        ledger.rewrite(changed, _replacing(changed, DELIVERY, changed))
+            BucketTable(spark, f"{root}/{name}", DELIVERY).rewrite(changed, replacing(changed, DELIVERY, rows))
+        ledger.rewrite(changed, replacing(changed, DELIVERY, changed))
 
     out = target.read(orders_of(landed).schema)
     return out.select(
         "order_id", "customer_id", "order_date", "order_total", "order_status", "delivery_file", "created_at", F.col("_arrived_at").alias("updated_at")
     )
-
-
-def _replacing(gone: DataFrame, keys: list[str], new: DataFrame):
-    """A change that puts ``new`` rows in the place of those with keys in ``gone``."""
-    return lambda current: new if current is None else current.join(gone, keys, "left_anti").unionByName(new)

@@ -111,13 +111,21 @@ def encoding_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     return _csv_heads(read_table(spark, data_dir, "file_arrivals")).select(*DELIVERY, "encoding")
 
 
+def whole_utf16(data: Column) -> Column:
+    """UTF-16 bytes without half characters: a cut-off last byte, and surrogates that lack
+    their other half. The byte order is that of the mark at the start."""
+    units = F.regexp_replace(F.hex(data), "([0-9A-F]{4})|[0-9A-F]+$", "$1 ")
+    little = F.regexp_replace(units, "(..D[89AB] ..D[C-F] )|[0-9A-F]{2}D[89A-F] ", "$1")
+    big = F.regexp_replace(units, "(D[89AB].. D[C-F].. )|D[89A-F][0-9A-F]{2} ", "$1")
+    return F.unhex(F.replace(F.when(units.startswith("FFFE"), little).otherwise(big), F.lit(" "), F.lit("")))
+
+
 def decoded_head(head: Column, encoding: Column) -> Column:
     """The first bytes as text in the detected encoding, byte-order mark removed."""
     utf8 = F.make_valid_utf8(head.cast("string"))
     text = (
         F.when(encoding == "utf-8-sig", F.make_valid_utf8(F.substring(head, 4, 1 << 30).cast("string")))
-        # An odd trailing byte of a cut-off UTF-16 head is dropped before decoding.
-        .when(encoding == "utf-16", F.decode(F.substring(head, 1, F.floor(F.length(head) / 2).cast("int") * 2), "UTF-16"))
+        .when(encoding == "utf-16", F.decode(whole_utf16(head), "UTF-16"))
         .when(encoding == "latin-1", F.decode(head, "ISO-8859-1"))
         .otherwise(utf8)
     )
