@@ -16,7 +16,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.llm.common import ROW, read_documents, rows_in, stored, with_row_key
+from siftwell.llm.common import ROW, read_documents, rows_in, with_row_key
+from siftwell.operators.sinks import stored
 
 WORDS = 5
 THRESHOLD = 0.8

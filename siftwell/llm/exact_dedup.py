@@ -13,8 +13,9 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.llm.common import ROW, WHITE_SPACE, join_groups, read_documents, rows_in, stored, with_row_key
-from siftwell.operators.sinks import work_dir
+from siftwell.llm.common import ROW, WHITE_SPACE, read_documents, rows_in, with_row_key
+from siftwell.operators.graph import join_groups
+from siftwell.operators.sinks import stored, work_dir
 
 COLUMNS = "digest BINARY, keep_file BIGINT, keep_pos BIGINT, keep_id BIGINT"
 

@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.llm.common import ROW, join_groups, read_documents, rows_in, stored, with_row_key
+from siftwell.llm.common import ROW, read_documents, rows_in, with_row_key
+from siftwell.operators.graph import join_groups
+from siftwell.operators.sinks import stored
 
 BINS = 1 << 14
 NONE = "und"  # no known language

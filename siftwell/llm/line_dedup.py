@@ -23,7 +23,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.llm.common import ROW, components, join_groups, read_documents, stored, with_row_key
+from siftwell.llm.common import ROW, read_documents, with_row_key
+from siftwell.operators.graph import components, join_groups
+from siftwell.operators.sinks import stored
 
 CHARS_PER_EDIT = 20  # shorter lines must be equal: one edit makes another word of them
 MAX_EDITS = 5

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.llm.common import ROW, components, join_groups, read_documents, stored, with_row_key
+from siftwell.llm.common import ROW, read_documents, with_row_key
+from siftwell.operators.graph import components, join_groups
+from siftwell.operators.sinks import stored
 
 #: Kinds in the order in which spans with the same start are listed. Possessive quantifiers and the conditions on
 #: the first character change no match; they keep the search linear on endless runs of digits or letters.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -19,25 +20,33 @@ from siftwell.llm.common import read_documents
 
 PASSAGE_WORDS = 64
 SAMPLE_ROWS = 6000  # labelled documents to learn from, at most
+SAMPLE_PASSAGES = 32  # passages to learn from in each of them, at most; scores use all
 GOOD = 0.7  # score from which a document is predicted to be of good quality
 HIDDEN, GATE, STEPS, RATE, DECAY = 16, 8, 300, 0.02, 1e-4
 #: Kinds of characters whose share in a passage is a feature.
 KINDS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"!?", b"|", b"#$%&*+=<>@^_~\\/", b".,;:", b"()[]{}'\"`-", bytes(range(128, 256)))
-FEATURES = len(KINDS) + 5
+SURFACE = len(KINDS) + 5
+WORDS = 256  # words share so many features by their hash
+FEATURES = SURFACE + WORDS
 
 
-def passages(text: bytes | None) -> np.ndarray:
-    """Features of each run of 64 words of a UTF-8 text; a text without words is one
-    passage of zeros."""
+def passages(text: bytes | None, at_most: int | None = None) -> np.ndarray:
+    """Features of each run of 64 words of a UTF-8 text: figures of its surface, and which
+    words it has. ``at_most``: so many runs, spread evenly over the text. A text without
+    words is one passage of zeros."""
     words = (text or b"").split()
-    rows = []
-    for start in range(0, len(words), PASSAGE_WORDS):
+    starts = range(0, len(words), PASSAGE_WORDS)
+    if at_most and len(starts) > at_most:
+        starts = [starts[i * len(starts) // at_most] for i in range(at_most)]
+    rows = np.zeros((len(starts) or 1, FEATURES), np.float32)
+    for row, start in zip(rows, starts):
         own = words[start : start + PASSAGE_WORDS]
         joined = b"".join(own)
         shares = [(len(joined) - len(joined.translate(None, kind))) / len(joined) for kind in KINDS]
         repeats = sum(map(eq, own, own[1:])) / len(own)
-        rows.append([*shares, len(set(own)) / len(own), repeats, len(own) / PASSAGE_WORDS, min(len(joined) / len(own) / 10, 3), 1])
-    return np.array(rows or [[0.0] * FEATURES], np.float32)
+        row[:SURFACE] = [*shares, len(set(own)) / len(own), repeats, len(own) / PASSAGE_WORDS, min(len(joined) / len(own) / 10, 3), 1]
+        row[SURFACE:] = np.bincount([crc32(w.lower()) % WORDS for w in own], minlength=WORDS) / len(own) ** 0.5
+    return rows
 
 
 class AttentionModel:
@@ -48,12 +57,14 @@ class AttentionModel:
     def __init__(self, seed: int = 0):
         random = np.random.default_rng(seed)
         self.weights = {k: random.normal(0, s[0] ** -0.5, s) for k, s in self.shapes.items()}
+        self.weights["encode"] *= (FEATURES / SURFACE) ** 0.5
+        self.weights["encode"][SURFACE:] = 0  # words count for nothing until labels say so
         self.weights["bias"][:] = 0
 
     def forward(self, x: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
         """``x``: passages of all documents in a row; ``starts``: where each document begins."""
         w, sizes = self.weights, np.diff([*starts, len(x)])
-        h = np.tanh(x @ w["encode"])
+        h = np.tanh(x @ w["encode"].astype(x.dtype)).astype(float)
         a, g = np.tanh(h @ w["attend"]), 1 / (1 + np.exp(-(h @ w["gate"])))
         e = np.exp((a * g) @ w["weigh"])
         share = e / np.repeat(np.add.reduceat(e, starts), sizes)
@@ -71,7 +82,7 @@ class AttentionModel:
         to_gated = to_logit[:, None] * w["weigh"]
         to_a, to_g = to_gated * g * (1 - a**2), to_gated * a * g * (1 - g)
         to_h = (share[:, None] * to_bag + to_a @ w["attend"].T + to_g @ w["gate"].T) * (1 - h**2)
-        return {"encode": x.T @ to_h, "attend": h.T @ to_a, "gate": h.T @ to_g, "weigh": to_logit @ (a * g), "score": f["bag"].T @ wrong, "bias": wrong.sum(keepdims=True)}
+        return {"encode": x.T @ to_h.astype(x.dtype), "attend": h.T @ to_a, "gate": h.T @ to_g, "weigh": to_logit @ (a * g), "score": f["bag"].T @ wrong, "bias": wrong.sum(keepdims=True)}
 
     def fit(self, bags: list[np.ndarray], label: np.ndarray) -> AttentionModel:
         """Adam on all documents at once."""
@@ -86,25 +97,31 @@ class AttentionModel:
         return self
 
 
-def train(docs: DataFrame, labels: DataFrame) -> AttentionModel:
-    """Learn from ``SAMPLE_ROWS`` of the documents (doc_id, text) that ``labels`` (doc_id,
-    quality) covers, chosen by the hash of their id. Without any, every score is a half."""
+def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``quality`` of ``SAMPLE_ROWS`` of the documents (doc_id, text) that ``labels``
+    (doc_id, quality) covers, chosen by the hash of their id. Of rows with the same id, one is taken."""
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     chosen = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
-    rows = docs.join(F.broadcast(chosen), "doc_id").select(F.col("text").cast("binary").alias("text"), F.col("quality").cast("long").alias("quality"))
+    rows = docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id")
+    return rows.agg(F.max_by("text", F.xxhash64("text")).cast("binary").alias("text"), F.max("quality").cast("long").alias("quality")).drop("doc_id")
+
+
+def train(docs: DataFrame, labels: DataFrame) -> AttentionModel:
+    """Learn from a :func:`labelled_sample`. Without any labels, every score is a half."""
+    rows = labelled_sample(docs, labels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = pa.array([passages(t.as_py()).tobytes() for t in batch.column(0)], pa.binary())
+            features = pa.array([passages(t.as_py(), SAMPLE_PASSAGES).astype(np.float16).tobytes() for t in batch.column(0)], pa.binary())
             yield pa.RecordBatch.from_arrays([features, batch.column(1)], ["features", "quality"])
 
-    found = rows.mapInArrow(run, "features binary, quality long").collect()  # SAMPLE_ROWS documents at most
+    found = rows.mapInArrow(run, "features binary, quality long").collect()  # bounded by the sample's rows and passages
     model = AttentionModel()
     if not found:
         model.weights["score"][:] = 0
         return model
     found.sort(key=lambda r: (r["features"], r["quality"]))
-    bags = [np.frombuffer(r["features"], np.float32).reshape(-1, FEATURES) for r in found]
+    bags = [np.frombuffer(r["features"], np.float16).reshape(-1, FEATURES).astype(np.float32) for r in found]
     return model.fit(bags, np.array([r["quality"] for r in found], np.float64))
 
 
@@ -115,10 +132,7 @@ def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bags = [passages(t.as_py()) for t in batch.column("text")]
-            scores = np.zeros(0)
-            if bags:
-                scores = model.forward(np.concatenate(bags), np.cumsum([0, *map(len, bags[:-1])]))["p"]
+            scores = np.array([model.forward(passages(t.as_py()), np.array([0]))["p"][0] for t in batch.column("text")], float)
             new = [pa.array(scores, pa.float64()), pa.array((scores >= GOOD).astype(np.int32))]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), *new], [*others, "score", "predicted"])
 

@@ -17,7 +17,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.llm.common import ROW, components, join_groups, read_documents, rows_in, stored, with_row_key
+from siftwell.llm.common import ROW, read_documents, rows_in, with_row_key
+from siftwell.operators.graph import components, join_groups
+from siftwell.operators.sinks import stored
 
 SEED = 42
 PAIRS_UP_TO = 64  # members of a block whose pairs are compared one by one

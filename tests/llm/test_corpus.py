@@ -16,6 +16,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from siftwell.llm import common, decontaminate, exact_dedup, language_id, language_model, line_dedup, packing, personal_data, quality, sharding, simhash
+from siftwell.operators.graph import components
+from siftwell.operators.sinks import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, _file string, score string"
 
@@ -37,12 +39,12 @@ def texts():
 @pytest.fixture(scope="module")
 def docs(spark, texts):
     rows = [(i, t, "en", "src0", 1, "clash", "clash") for i, t in texts]
-    return common.stored(spark.createDataFrame(rows, SCHEMA), "test-docs")
+    return stored(spark.createDataFrame(rows, SCHEMA), "test-docs")
 
 
 @pytest.fixture(scope="module")
 def no_docs(spark):
-    return common.stored(spark.createDataFrame([], SCHEMA), "test-docs")
+    return stored(spark.createDataFrame([], SCHEMA), "test-docs")
 
 
 def squeezed(text):
@@ -70,7 +72,7 @@ def test_exact_dedup(spark, docs, no_docs, texts):
 def test_known_digests_stay_out(spark, docs):
     index = exact_dedup.DigestIndex(spark, exact_dedup.work_dir(spark, "index"), 4)
     exact_dedup.deduplicate(docs.where("doc_id < 30"), index).count()
-    later = exact_dedup.deduplicate(common.stored(docs.where("doc_id between 100 and 150"), "later"), index)
+    later = exact_dedup.deduplicate(stored(docs.where("doc_id between 100 and 150"), "later"), index)
     assert later.where("kept").count() == 0 and {r.keep_id for r in later.collect()} == {7}
 
 
@@ -123,7 +125,7 @@ def test_close_fingerprints_connect_all(spark, monkeypatch, max_bits, pairs_up_t
     fps = sorted({b ^ sum(1 << rng.randrange(64) for _ in range(rng.randrange(4))) & (2**64 - 1) for b in base for _ in range(40)})
     signed = {f: f - (1 << 64) if f >> 63 else f for f in fps}
     links = simhash.close_fingerprints(spark.createDataFrame([(f,) for f in signed.values()], "fp long"), max_bits)
-    found = {(r.node, r.root) for r in common.components(links, "test").collect()}
+    found = {(r.node, r.root) for r in components(links, "test").collect()}
     expected = groups_of(sorted(signed.values()), lambda a, b: ((a ^ b) & (2**64 - 1)).bit_count() <= max_bits)
     in_links = {n for pair in expected.items() if pair[0] != pair[1] for n in pair}
     assert found == {(n, r) for n, r in expected.items() if n in in_links}
@@ -187,7 +189,7 @@ PERSONAL = [
 
 def test_personal_data(spark, no_docs):
     rows = spark.createDataFrame(PERSONAL, "doc_id long, text string")
-    keyed = common.with_row_key(common.stored(rows, "personal"))
+    keyed = common.with_row_key(stored(rows, "personal"))
     found = personal_data.personal_data(keyed).join(keyed.select("_file", "_pos", "doc_id"), common.ROW)
     spans = {(r.doc_id, r.kind, r.start, r.end) for r in found.collect()}
     values = [(1, "email", "a.b@mail.example.org"), (1, "email", "x_y@c.de"), (2, "ip", "10.0.0.255"), (2, "card", "4111 1111 1111 1111"), (3, "phone", "+1 (415) 555-0100")]
@@ -346,12 +348,23 @@ def test_quality_on_held_out_documents(spark, no_docs):
     assert quality.classify(no_docs, marks, F.lit(False)).count() == 0
 
 
+def test_quality_by_words_alone(spark):
+    """Both kinds of documents have words of the same letters and lengths, and one id stands in many rows."""
+    rng = random.Random(9)
+    vocabulary = ["".join(rng.sample("abcdefgh", 6)) for _ in range(60)]
+    rows = [(i, " ".join(rng.choices(vocabulary[i % 2 :: 2], k=150))) for i in range(400)] + [(1, f"copy {n}") for n in range(500)]
+    table, marks = spark.createDataFrame(rows, "doc_id long, text string"), spark.range(400).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("quality"))
+    held_out = [r for r in quality.classify(table, marks, F.col("doc_id") % 4 >= 2).collect() if r.held_out]
+    assert sum(r.predicted == r.doc_id % 2 for r in held_out) / len(held_out) > 0.95
+    assert quality.labelled_sample(table, marks).count() == 400
+
+
 def test_language_id(spark, no_docs):
     rng = random.Random(2)
     syllables = {"aa": ["the", "ing", "wh", "er"], "bb": ["ció", "que", "ado", "ez"]}  # two invented languages
     say = lambda lang, n: " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(n))
     rows = [(i, say(x, 20), x, "s") for i, x in enumerate(["aa", "bb"] * 30)] + [(90, None, "aa", "s"), (91, "12 34", None, None), (92, "ჯჰჵ" * 40, None, "s")]
-    docs = common.stored(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), "docs")
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), "docs")
     model = language_id.train(docs)
     found = {r.doc_id: r for r in language_id.identify(language_id.evidence_of_documents(docs), model).collect()}
     assert all(found[i].lang == rows[i][2] and found[i].accepted for i in range(60))
