@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from siftwell.functions.sniff import decoded_head, sniff_delimiter, text_encoding
 from siftwell.functions.sql_text import trim_sql
 from siftwell.functions.text import header_key, snake_case, utrim
 from siftwell.operators.sinks import work_dir
@@ -23,7 +24,6 @@ from siftwell.sources.tables import DATASETS, DELIVERY, FEED_COLUMNS, FEED_TABLE
 MAX_FILE_BYTES = 524_288_000
 ALLOWED_EXTENSIONS = ["csv", "xls", "xlsx", "zip"]
 DATA_MEMBER_EXTENSIONS = (".csv", ".xls", ".xlsx")
-DELIMITERS = [",", "\t", ";", "|"]
 
 # Columns a delivery of each dataset must carry.
 REQUIRED_COLUMNS = {
@@ -96,14 +96,7 @@ def header_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _csv_heads(arrivals: DataFrame) -> DataFrame:
     csv = arrivals.where(F.lower("file_name").endswith(".csv") & F.col("head_bytes").isNotNull() & (F.length("head_bytes") > 0))
-    h = F.hex(F.substring("head_bytes", 1, 3))
-    enc = (
-        F.when(h.startswith("EFBBBF"), "utf-8-sig")
-        .when(h.startswith("FFFE") | h.startswith("FEFF"), "utf-16")
-        .when(F.is_valid_utf8(F.col("head_bytes").cast("string")), "utf-8")
-        .otherwise("latin-1")
-    )
-    return csv.withColumn("encoding", enc)
+    return csv.withColumn("encoding", text_encoding(F.col("head_bytes")))
 
 
 def encoding_detect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,37 +104,6 @@ def encoding_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     return _csv_heads(read_table(spark, data_dir, "file_arrivals")).select(*DELIVERY, "encoding")
 
 
-def whole_utf16(data: Column) -> Column:
-    """UTF-16 bytes without half characters: a cut-off last byte, and surrogates that lack
-    their other half. The byte order is that of the mark at the start."""
-    units = F.regexp_replace(F.hex(data), "([0-9A-F]{4})|[0-9A-F]+$", "$1 ")
-    little = F.regexp_replace(units, "(..D[89AB] ..D[C-F] )|[0-9A-F]{2}D[89A-F] ", "$1")
-    big = F.regexp_replace(units, "(D[89AB].. D[C-F].. )|D[89A-F][0-9A-F]{2} ", "$1")
-    return F.unhex(F.replace(F.when(units.startswith("FFFE"), little).otherwise(big), F.lit(" "), F.lit("")))
-
-
-def decoded_head(head: Column, encoding: Column) -> Column:
-    """The first bytes as text in the detected encoding, byte-order mark removed."""
-    utf8 = F.make_valid_utf8(head.cast("string"))
-    text = (
-        F.when(encoding == "utf-8-sig", F.make_valid_utf8(F.substring(head, 4, 1 << 30).cast("string")))
-        .when(encoding == "utf-16", F.decode(whole_utf16(head), "UTF-16"))
-        .when(encoding == "latin-1", F.decode(head, "ISO-8859-1"))
-        .otherwise(utf8)
-    )
-    return F.regexp_replace(text, "^\\x{FEFF}", "")
-
-
-def sniff_delimiter(line: Column) -> tuple[Column, Column]:
-    counts = [F.size(F.split(line, "\\" + d if d == "|" else d)) - 1 for d in DELIMITERS]
-    best = F.greatest(*counts)
-    out = F.lit(",")
-    for d, n in reversed(list(zip(DELIMITERS, counts))):
-        out = F.when((n == best) & (best > 0), F.lit(d)).otherwise(out)
-    fields = best + 1
-    return out, fields.cast("int")
-
-
 def delimiter_sniff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field delimiter and header field count of each delivered csv file."""
     heads = _csv_heads(read_table(spark, data_dir, "file_arrivals"))
