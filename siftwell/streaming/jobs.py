@@ -222,6 +222,43 @@ def payment_upsert_stream(
     return out.select(*PAYMENTS.columns)
 
 
+def payment_hold_stream(
+    spark: SparkSession, payment_dir: str, order_dir: str, out_dir: str, payment_schema: StructType | None = None,
+    order_schema: StructType | None = None,
+) -> DataFrame:
+    """Hold back payments until an order line with their order_id has arrived.
+
+    Both folders are read as streams and joined on the canonical order_id. Without a
+    watermark the join's state keeps every waiting payment and every known order, row by
+    row and across restarts, so either stream may be ahead of the other by any time. A
+    micro-batch takes one file of each, which makes the first line seen of an order its
+    earliest. Released payments are written once, under their batch. Returns all payments
+    that name an order, released or held; lines stored twice count once."""
+    payment_schema = payment_schema or spark.read.parquet(payment_dir).schema
+    order_schema = order_schema or spark.read.parquet(order_dir).schema
+
+    def naming_an_order(lines: DataFrame) -> DataFrame:
+        return lines.where(~is_na("order_id")).select(*ROW_ID, "payment_id", canonical("order_id").alias("order_id"))
+
+    payments = naming_an_order(file_stream(spark, payment_dir, payment_schema))
+    orders = file_stream(spark, order_dir, order_schema).where(~is_na("order_id"))
+    known = orders.select(canonical("order_id").alias("order_id"), F.col("arrived_at").alias("known_at")).dropDuplicates(["order_id"])
+    released = payments.join(known, "order_id").withColumn("released_at", F.greatest("arrived_at", "known_at")).drop("known_at")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        # Copies of a line come in one file, and so are released together.
+        batch.dropDuplicates(ROW_ID).write.mode("overwrite").parquet(f"{out_dir}/released/batch={batch_id}")
+
+    run_until_caught_up(released, process, f"{out_dir}/_checkpoint")
+    done = read_or_empty(spark, f"{out_dir}/released", released.schema).select(*ROW_ID, "released_at")
+    arrived = naming_an_order(spark.read.schema(payment_schema).parquet(payment_dir)).dropDuplicates(ROW_ID)
+    waited = F.expr("CAST(CAST(released_at - arrived_at AS INTERVAL SECOND) AS BIGINT)")
+    return arrived.join(done, ROW_ID, "left").select(
+        *ROW_ID, "payment_id", "order_id", F.when(F.col("released_at").isNull(), "held").otherwise("released").alias("state"),
+        "released_at", waited.alias("wait_seconds"),
+    )
+
+
 def watch_folder_stream(
     spark: SparkSession,
     source_dir: str,

@@ -61,3 +61,43 @@ def test_quarantine_stream_restart_adds_nothing(spark, tmp_path):
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
     got = {r.line_no: (r.outcome, r.rule_codes) for r in first}
     assert got == {1: ("valid", []), 2: ("rejected", ["ORD_001", "ORD_002", "ORD_003", "ORD_005", "ORD_006"])}
+
+
+def _deliver(spark, folder, name, rows, schema):
+    folder.mkdir(exist_ok=True)
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(folder.parent / f"tmp-{folder.name}-{name}"))
+    for f in (folder.parent / f"tmp-{folder.name}-{name}").glob("*.parquet"):
+        f.rename(folder / f"{name}.parquet")
+
+
+def test_payments_wait_for_their_order(spark, tmp_path):
+    # Made-up deliveries: p1's order is known before it, p2's comes in a later run, p3's never.
+    day = [T0 + datetime.timedelta(days=i, milliseconds=900 * (i % 2)) for i in range(5)]
+    payment = "file_name string, arrived_at timestamp_ntz, line_no bigint, payment_id string, order_id string"
+    order = "file_name string, arrived_at timestamp_ntz, line_no bigint, order_id string"
+    payments, orders = tmp_path / "payments", tmp_path / "orders"
+    first = [("p.csv", day[1], 1, "p1", " ord-1"), ("p.csv", day[1], 2, "p2", "ORD-2"), ("p.csv", day[1], 2, "p2", "ORD-2"),
+             ("p.csv", day[1], 3, "p3", "ORD-3"), ("p.csv", day[1], 4, "p4", "N/A"), ("p.csv", day[1], 5, None, "ORD-2")]
+    _deliver(spark, payments, "0", first, payment)
+    _deliver(spark, orders, "0", [("o.csv", day[0], 1, "ORD-1"), ("o.csv", day[0], 2, None)], order)
+
+    def run():
+        rows = jobs.payment_hold_stream(spark, str(payments), str(orders), str(tmp_path / "out")).collect()
+        assert len({(r.file_name, r.arrived_at, r.line_no) for r in rows}) == len(rows)
+        return {(r.file_name, r.line_no): (r.payment_id, r.order_id, r.state, r.released_at, r.wait_seconds) for r in rows}
+
+    held = ("held", None, None)
+    expected = {("p.csv", 1): ("p1", "ORD-1", "released", day[1], 0), ("p.csv", 2): ("p2", "ORD-2", *held),
+                ("p.csv", 3): ("p3", "ORD-3", *held), ("p.csv", 5): (None, "ORD-2", *held)}
+    assert run() == expected
+
+    _deliver(spark, orders, "1", [("o.csv", day[2], 1, "ord-2 "), ("o.csv", day[2], 2, "ORD-1")], order)
+    _deliver(spark, orders, "2", [("o.csv", day[4], 1, "ORD-2")], order)
+    _deliver(spark, payments, "1", [("q.csv", day[3], 1, "p1", "ORD-1")], payment)
+    expected[("p.csv", 2)] = ("p2", "ORD-2", "released", day[2], 86399)
+    expected[("p.csv", 5)] = (None, "ORD-2", "released", day[2], 86399)
+    expected[("q.csv", 1)] = ("p1", "ORD-1", "released", day[3], 0)
+    assert run() == expected
+    assert run() == expected
+    written = spark.read.parquet(str(tmp_path / "out" / "released"))
+    assert written.count() == 4
