@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from siftwell.functions.parse import is_amount, is_integer_text, readable_date
 from siftwell.functions.text import canonical, is_na, lower_trim
 from siftwell.operators.business_rules import compile_rules
+from siftwell.operators.kinds import KINDS, fits
 from siftwell.operators.rules import Rule, apply_rules, explode_violations
 from siftwell.plans.orders import order_row_rules
 from siftwell.plans.payments import payment_rules
@@ -123,6 +124,38 @@ def schema_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("mixed", F.col("invalid").between(1, F.col("filled") - 1))
 
 
+def type_rules(types: dict[str, str], code: str = "DT_001", severity: str = "error") -> list[Rule]:
+    """One rule per column of ``types``: its values, where given, are of the declared kind
+    (see ``operators.kinds``)."""
+    return [Rule(code, severity, c, ~is_na(c) & ~fits(c, kind)) for c, kind in types.items()]
+
+
+def inferred_column_types(spark: SparkSession, data_dir: str, share: float = 0.8) -> DataFrame:
+    """For every column of the six feeds, the narrowest type that at least ``share`` of its
+    values fit, to declare the types of a feed from what is delivered.
+
+    Returns dataset, column_name, filled (values that aren't NA), kind (null without values),
+    misfits (values that don't fit it) and fitting (the number of values that fit each type).
+    Each feed is read once, and what is shuffled is a row of counts per task and column."""
+
+    def report(dataset: str) -> DataFrame:
+        cells = read_feed(spark, data_dir, dataset).select(
+            F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in FEED_COLUMNS[dataset]])).alias("cell")
+        ).select("cell.*")
+        given = ~is_na("value")
+        counts = cells.groupBy("column_name").agg(
+            F.count_if(given).alias("filled"), F.struct(*[F.count_if(given & fits("value", k)).alias(k) for k in KINDS]).alias("fitting")
+        )
+        return counts.select(F.lit(dataset).alias("dataset"), "*")
+
+    found = reduce(DataFrame.unionByName, map(report, DATASETS))
+    enough = F.greatest(F.col("filled") * share, F.lit(1))
+    first = F.coalesce(*[F.when(F.col("fitting")[k] >= enough, F.struct(F.lit(k).alias("kind"), F.col("fitting")[k].alias("n"))) for k in KINDS])
+    return found.withColumn("_first", first).select(
+        "dataset", "column_name", "filled", "_first.kind", (F.col("filled") - F.col("_first.n")).alias("misfits"), "fitting"
+    )
+
+
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that names a customer, product or order which no delivery holds.
 

@@ -9,7 +9,10 @@ import pandas as pd
 import pytest
 from test_bruteforce import WS, amount, date, integer_text, na
 
+from siftwell.operators.kinds import KINDS, fits
+from siftwell.operators.rules import apply_rules
 from siftwell.plans import feed_checks, order_cleaning, order_items, payments, warehouse
+from siftwell.sources.tables import FEED_COLUMNS, FEED_TABLE
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -151,3 +154,43 @@ def test_order_items(spark, data_dir):
                 s[2] += q * p - (d or 0)
     sales = {r.product_id: (r.orders, r.units, r.revenue) for r in order_items.product_sales_margin(spark, data_dir).collect()}
     assert sales == {k: (len(o), money(u), money(v)) for k, (o, u, v) in sold.items()}
+
+
+def test_kinds_of_values(spark):
+    # Made-up values, with the kinds that each one is.
+    values = {
+        "7": {"boolean": False, "integer": True, "decimal": True, "phone": False}, " Yes": {"boolean": True, "integer": False},
+        "1.5e3": {"float": True, "decimal": False}, "$1,200.50": {"currency": True, "float": False},
+        "2026-02-28 10:00:00": {"datetime": True, "date": True}, "2026-02-30": {"date": False, "datetime": False},
+        "123E4567-e89b-12d3-a456-426614174000": {"uuid": True}, "123e4567e89b12d3a456426614174000": {"uuid": False},
+        "a@example.com": {"email": True, "url": False}, "https://example.com/a": {"url": True}, "ftp://example.com": {"url": False},
+        "12345-6789": {"postal_code": True, "phone": True}, "1234": {"postal_code": False}, "+1 (555) 010-0000": {"phone": True}, "": {"string": True, "integer": False},
+    }
+    df = spark.createDataFrame([(v,) for v in [*values, None]], "v string").select("v", *[fits("v", k).alias(k) for k in KINDS])
+    for r in df.collect():
+        if r.v is None:
+            assert not any(r[k] for k in KINDS)
+        else:
+            assert {k: r[k] for k in values[r.v]} == values[r.v], r.v
+
+
+def test_declared_types_are_rules(spark):
+    df = spark.createDataFrame([("https://example.com", "1"), ("example", "x"), (None, "N/A")], "site string, n string")
+    rules = [*feed_checks.type_rules({"n": "integer"}), *feed_checks.type_rules({"site": "url"}, "FMT_005", "warning")]
+    found = [[(v.rule_code, v.severity, v.field) for v in r.violations] for r in apply_rules(df, rules).collect()]
+    assert found == [[], [("DT_001", "error", "n"), ("FMT_005", "warning", "site")], []]
+
+
+def test_inferred_column_types(spark, data_dir):
+    found = {(r.dataset, r.column_name): r for r in feed_checks.inferred_column_types(spark, data_dir).collect()}
+    assert set(found) == {(d, c) for d, columns in FEED_COLUMNS.items() for c in columns}
+    declared = {"date": {"date", "datetime"}, "amount": {"integer", "decimal", "currency"}, "integer": {"boolean", "integer"}, "boolean": {"boolean"}}
+    for dataset, types in feed_checks.COLUMN_TYPES.items():
+        feed = rows(data_dir, FEED_TABLE[dataset])
+        for column, kind in types.items():
+            r = found[(dataset, column)]
+            given = [x[column] for x in feed if not na(x[column])]
+            assert r.filled == len(given) and r.fitting.string == len(given)
+            assert r.fitting.date == sum(date(v) is not None for v in given)
+            assert r.kind in declared[kind] and r.misfits == r.filled - r.fitting[r.kind] <= 0.2 * r.filled
+    assert found[("customers", "first_name")].kind == "string"
