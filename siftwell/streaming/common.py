@@ -1,8 +1,9 @@
 """Shared pieces of the streaming jobs.
 
-Jobs read a folder of arriving parquet files with Structured Streaming, one
-file per trigger (files are delivered whole, so a micro-batch never splits a
-delivery), and process each micro-batch in ``foreachBatch``. Spark's
+Jobs read a folder of arriving parquet files with Structured Streaming. Files are
+delivered whole, so a micro-batch never splits a delivery. A micro-batch takes as many
+waiting files as make up ``BATCH_BYTES``: each has a fixed cost, so a backlog of many
+small deliveries must not take a micro-batch for every few of them. Jobs process each micro-batch in ``foreachBatch``. Spark's
 checkpoint keeps the read progress; a ledger of applied batch ids makes a
 replayed batch (after a failure between writing and committing) a no-op.
 ``trigger(availableNow=True)`` runs until the folder is caught up, then stops.
@@ -17,8 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def file_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+BATCH_BYTES = 1 << 30
+
+
+def file_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
+    """The files of a folder in the order of their arrival, by size or else a number of
+    files at a time."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    return spark.readStream.schema(schema).option(*limit).parquet(source_dir)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

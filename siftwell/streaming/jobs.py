@@ -102,7 +102,7 @@ def order_dedup_stream(
 
 
 def late_order_lines(
-    spark: SparkSession, source_dir: str, out_dir: str, allowed_days: int = 7, files_per_trigger: int = 8,
+    spark: SparkSession, source_dir: str, out_dir: str, allowed_days: int = 7, files_per_trigger: int | None = None,
     schema: StructType | None = None,
 ) -> DataFrame:
     """Send order lines dated before their delivery's watermark (greatest order

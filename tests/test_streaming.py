@@ -101,3 +101,25 @@ def test_payments_wait_for_their_order(spark, tmp_path):
     assert run() == expected
     written = spark.read.parquet(str(tmp_path / "out" / "released"))
     assert written.count() == 4
+
+
+def _micro_batches(out):
+    return len(list((out / "_checkpoint" / "commits").glob("[0-9]*")))
+
+
+def _order_backlog(spark, folder):
+    """20 small deliveries (made up) with an order line each; the last line is late."""
+    schema = ("file_name string, line_no bigint, arrived_at timestamp_ntz, order_id string, customer_id string, order_date string, "
+              "order_total string, status string, quantity string")
+    days = [T0 + datetime.timedelta(days=i) for i in range(20)]
+    for i, day in enumerate(days):
+        line = ("o.csv", 1, day, f"ORD-{i % 5}", "C1", "2026-01-01" if i == 19 else f"{day:%Y-%m-%d}", "0" if i == 3 else "5", "pending", "1")
+        _deliver(spark, folder, f"{i:03d}", [line], schema)
+    return days
+
+
+def test_late_lines_of_a_backlog_take_one_micro_batch(spark, tmp_path):
+    days = _order_backlog(spark, tmp_path / "orders")
+    late = jobs.late_order_lines(spark, str(tmp_path / "orders"), str(tmp_path / "out")).collect()
+    assert [(r.arrived_at, r.watermark, r.days_late) for r in late] == [(days[19], datetime.date(2026, 3, 12), 70)]
+    assert _micro_batches(tmp_path / "out") == 1
