@@ -72,7 +72,7 @@ def _out_schema(spark: SparkSession):
 
 
 def order_dedup_stream(
-    spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 8, schema: StructType | None = None
+    spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int | None = None, schema: StructType | None = None
 ) -> DataFrame:
     """Keep the first line per (canonical order_id, normalised status); later
     repeats, replays and re-delivered files add nothing."""

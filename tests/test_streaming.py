@@ -123,3 +123,10 @@ def test_late_lines_of_a_backlog_take_one_micro_batch(spark, tmp_path):
     late = jobs.late_order_lines(spark, str(tmp_path / "orders"), str(tmp_path / "out")).collect()
     assert [(r.arrived_at, r.watermark, r.days_late) for r in late] == [(days[19], datetime.date(2026, 3, 12), 70)]
     assert _micro_batches(tmp_path / "out") == 1
+
+
+def test_first_lines_of_a_backlog_take_one_micro_batch(spark, tmp_path):
+    days = _order_backlog(spark, tmp_path / "orders")
+    first = jobs.order_dedup_stream(spark, str(tmp_path / "orders"), str(tmp_path / "out")).collect()
+    assert {(r.order_id, r.arrived_at) for r in first} == {(f"ORD-{i}", days[i]) for i in range(5)}
+    assert _micro_batches(tmp_path / "out") == 1
