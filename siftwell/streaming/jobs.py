@@ -19,7 +19,7 @@ from siftwell.functions.parse import amount, readable_date
 from siftwell.functions.text import canonical, is_na, lower_trim
 from siftwell.operators.rules import Rule, apply_rules, with_outcome
 from siftwell.plans.orders import ORDER_STATUSES
-from siftwell.operators.sinks import materialize, merge_by_key
+from siftwell.operators.sinks import materialize, merge_by_key, path_exists, stored
 from siftwell.plans.intake import MAX_FILE_BYTES, ALLOWED_EXTENSIONS, _member_checks, extension, resolve_types
 from siftwell.plans.warehouse import PAYMENTS, load_rows, payment_risk, validate_for_load
 from siftwell.sources.tables import ARRIVAL_ORDER, DELIVERY, ROW_ID
@@ -41,7 +41,7 @@ def order_line_rules():
 
 
 def order_quarantine_stream(
-    spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 8, schema: StructType | None = None
+    spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int | None = None, schema: StructType | None = None
 ) -> DataFrame:
     """Route each arriving order line to the clean sink (valid, warning) or the
     quarantine sink (rejected, with its rule codes)."""
@@ -51,7 +51,8 @@ def order_quarantine_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         v = with_outcome(apply_rules(batch, order_line_rules()))
         v = v.withColumn("rule_codes", F.array_sort(F.array_distinct(F.transform("violations", lambda x: x.rule_code))))
-        v = v.drop("violations", "errors", "warnings")
+        # Stored, as the rules would else run again for each sink.
+        v = stored(v.drop("violations", "errors", "warnings"), "judged-lines")
         v.where(F.col("outcome") != "rejected").write.mode("overwrite").parquet(f"{out_dir}/clean/batch={batch_id}")
         v.where(F.col("outcome") == "rejected").write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
 

@@ -130,3 +130,10 @@ def test_first_lines_of_a_backlog_take_one_micro_batch(spark, tmp_path):
     first = jobs.order_dedup_stream(spark, str(tmp_path / "orders"), str(tmp_path / "out")).collect()
     assert {(r.order_id, r.arrived_at) for r in first} == {(f"ORD-{i}", days[i]) for i in range(5)}
     assert _micro_batches(tmp_path / "out") == 1
+
+
+def test_quarantine_of_a_backlog_takes_one_micro_batch(spark, tmp_path):
+    days = _order_backlog(spark, tmp_path / "orders")
+    lines = jobs.order_quarantine_stream(spark, str(tmp_path / "orders"), str(tmp_path / "out")).collect()
+    assert {r.arrived_at: r.outcome for r in lines} == {day: "rejected" if i == 3 else "valid" for i, day in enumerate(days)}
+    assert _micro_batches(tmp_path / "out") == 1
