@@ -171,7 +171,7 @@ def api_rate_windows_stream(
 
 
 def payment_upsert_stream(
-    spark: SparkSession, source_dir: str, out_dir: str, accepted: DataFrame, known_orders: DataFrame, files_per_trigger: int = 8,
+    spark: SparkSession, source_dir: str, out_dir: str, accepted: DataFrame, known_orders: DataFrame, files_per_trigger: int | None = None,
     schema: StructType | None = None,
 ) -> DataFrame:
     """Merge micro-batches of payment lines from accepted deliveries into the

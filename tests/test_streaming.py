@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from siftwell.plans.payments import PAYMENT_METHODS, TRANSACTION_STATUSES
 from siftwell.streaming import jobs
 
 T0 = datetime.datetime(2026, 3, 1, 12, 0, 0)
@@ -137,3 +138,18 @@ def test_quarantine_of_a_backlog_takes_one_micro_batch(spark, tmp_path):
     lines = jobs.order_quarantine_stream(spark, str(tmp_path / "orders"), str(tmp_path / "out")).collect()
     assert {r.arrived_at: r.outcome for r in lines} == {day: "rejected" if i == 3 else "valid" for i, day in enumerate(days)}
     assert _micro_batches(tmp_path / "out") == 1
+
+
+def test_upserts_of_a_backlog_take_one_micro_batch(spark, tmp_path):
+    # Made-up payments: p1 is delivered in ten files, with another status in the last.
+    schema = ("file_name string, line_no bigint, arrived_at timestamp_ntz, payment_id string, order_id string, amount string, payment_method string, "
+              "payment_date string, invoice_date string, transaction_status string, currency string")
+    days = [T0 + datetime.timedelta(days=i) for i in range(10)]
+    for i, day in enumerate(days):
+        line = ("p.csv", 1, day, "p1", "ORD-1", str(i + 1), PAYMENT_METHODS[0], "2026-03-01", "2026-02-01", TRANSACTION_STATUSES[i == 9], "USD")
+        _deliver(spark, tmp_path / "payments", f"{i:03d}", [line], schema)
+    accepted = spark.createDataFrame([("p.csv", day) for day in days], "file_name string, arrived_at timestamp_ntz")
+    known = spark.createDataFrame([("ORD-1",)], "order_id string")
+    rows = jobs.payment_upsert_stream(spark, str(tmp_path / "payments"), str(tmp_path / "out"), accepted, known).collect()
+    assert [(r.payment_id, int(r.amount), r.transaction_status, r.has_order) for r in rows] == [("P1", 1, TRANSACTION_STATUSES[1], True)]
+    assert _micro_batches(tmp_path / "out") == 1
