@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from siftwell.functions.parse import amount, readable_date
 from siftwell.functions.text import canonical, is_na, lower_trim
@@ -229,29 +229,39 @@ def payment_hold_stream(
 ) -> DataFrame:
     """Hold back payments until an order line with their order_id has arrived.
 
-    Both folders are read as streams and joined on the canonical order_id. Without a
-    watermark the join's state keeps every waiting payment and every known order, row by
-    row and across restarts, so either stream may be ahead of the other by any time. A
-    micro-batch takes one file of each, which makes the first line seen of an order its
-    earliest. Released payments are written once, under their batch. Returns all payments
-    that name an order, released or held; lines stored twice count once."""
+    Both folders are read as one stream. After each micro-batch, the payments still held
+    and the orders known so far lie in files under ``out_dir``, so either may wait for the
+    other for any time and across restarts, and memory doesn't grow with them. An order is
+    known from its earliest line. Released payments are written once, under their batch.
+    Returns all payments that name an order, released or held; lines stored twice count once."""
     payment_schema = payment_schema or spark.read.parquet(payment_dir).schema
     order_schema = order_schema or spark.read.parquet(order_dir).schema
 
     def naming_an_order(lines: DataFrame) -> DataFrame:
         return lines.where(~is_na("order_id")).select(*ROW_ID, "payment_id", canonical("order_id").alias("order_id"))
 
-    payments = naming_an_order(file_stream(spark, payment_dir, payment_schema))
-    orders = file_stream(spark, order_dir, order_schema).where(~is_na("order_id"))
-    known = orders.select(canonical("order_id").alias("order_id"), F.col("arrived_at").alias("known_at")).dropDuplicates(["order_id"])
-    released = payments.join(known, "order_id").withColumn("released_at", F.greatest("arrived_at", "known_at")).drop("known_at")
+    payments = naming_an_order(file_stream(spark, payment_dir, payment_schema)).withColumn("is_order", F.lit(False))
+    orders = naming_an_order(file_stream(spark, order_dir, order_schema).withColumn("payment_id", F.lit(None).cast("string")))
+    lines = payments.unionByName(orders.withColumn("is_order", F.lit(True)))
+    waiting = payments.drop("is_order").schema
+    known, held = f"{out_dir}/known_orders", f"{out_dir}/held"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # Copies of a line come in one file, and so are released together.
-        batch.dropDuplicates(ROW_ID).write.mode("overwrite").parquet(f"{out_dir}/released/batch={batch_id}")
-
-    run_until_caught_up(released, process, f"{out_dir}/_checkpoint")
-    done = read_or_empty(spark, f"{out_dir}/released", released.schema).select(*ROW_ID, "released_at")
+        # Everything is read from earlier batches, so one that runs again after a stop gives the same.
+        named = batch.where("is_order").groupBy("order_id").agg(F.min("arrived_at").alias("known_at"))
+        named.write.mode("overwrite").parquet(f"{known}/batch={batch_id}")
+        # Copies of a line come in one file, and so in one batch.
+        now = batch.where("not is_order").drop("is_order").dropDuplicates(ROW_ID)
+        if path_exists(spark, before := f"{held}/batch={batch_id - 1}"):
+            now = now.unionByName(spark.read.schema(waiting).parquet(before))
+        since = spark.read.parquet(known).where(F.col("batch") <= batch_id).groupBy("order_id").agg(F.min("known_at").alias("known_at"))
+        judged = stored(now.join(since, "order_id", "left"), "judged-payments")
+        judged.where("known_at is null").select(*waiting.names).write.mode("overwrite").parquet(f"{held}/batch={batch_id}")
+        released = judged.where("known_at is not null").withColumn("released_at", F.greatest("arrived_at", "known_at"))
+        released.select(*waiting.names, "released_at").write.mode("overwrite").parquet(f"{out_dir}/released/batch={batch_id}")
+
+    run_until_caught_up(lines, process, f"{out_dir}/_checkpoint")
+    done = read_or_empty(spark, f"{out_dir}/released", StructType([*waiting, StructField("released_at", TimestampNTZType())])).select(*ROW_ID, "released_at")
     arrived = naming_an_order(spark.read.schema(payment_schema).parquet(payment_dir)).dropDuplicates(ROW_ID)
     waited = F.expr("CAST(CAST(released_at - arrived_at AS INTERVAL SECOND) AS BIGINT)")
     return arrived.join(done, ROW_ID, "left").select(

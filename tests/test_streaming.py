@@ -153,3 +153,16 @@ def test_upserts_of_a_backlog_take_one_micro_batch(spark, tmp_path):
     rows = jobs.payment_upsert_stream(spark, str(tmp_path / "payments"), str(tmp_path / "out"), accepted, known).collect()
     assert [(r.payment_id, int(r.amount), r.transaction_status, r.has_order) for r in rows] == [("P1", 1, TRANSACTION_STATUSES[1], True)]
     assert _micro_batches(tmp_path / "out") == 1
+
+
+def test_held_payments_of_a_backlog_take_one_micro_batch(spark, tmp_path):
+    # Made-up deliveries: the order of all payments comes three times, first on the third day.
+    days = [T0 + datetime.timedelta(days=i) for i in range(5)]
+    for i, day in enumerate(days):
+        _deliver(spark, tmp_path / "payments", f"{i}", [("p.csv", day, 1, f"p{i}", "ORD-1")],
+                 "file_name string, arrived_at timestamp_ntz, line_no bigint, payment_id string, order_id string")
+        _deliver(spark, tmp_path / "orders", f"{i}", [("o.csv", day, 1, "ORD-1" if i > 1 else "ORD-2")],
+                 "file_name string, arrived_at timestamp_ntz, line_no bigint, order_id string")
+    rows = jobs.payment_hold_stream(spark, str(tmp_path / "payments"), str(tmp_path / "orders"), str(tmp_path / "out")).collect()
+    assert {r.payment_id: r.released_at for r in rows} == {f"p{i}": days[max(i, 2)] for i in range(5)}
+    assert _micro_batches(tmp_path / "out") == 1
