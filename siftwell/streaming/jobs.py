@@ -276,7 +276,7 @@ def watch_folder_stream(
     out_dir: str,
     signatures: DataFrame,
     land: Callable[[DataFrame, str], None] | None = None,
-    files_per_trigger: int = 16,
+    files_per_trigger: int | None = None,
     schema: StructType | None = None,
 ) -> DataFrame:
     """Gate newly listed deliveries as they arrive: checks, dataset type, and

@@ -166,3 +166,16 @@ def test_held_payments_of_a_backlog_take_one_micro_batch(spark, tmp_path):
     rows = jobs.payment_hold_stream(spark, str(tmp_path / "payments"), str(tmp_path / "orders"), str(tmp_path / "out")).collect()
     assert {r.payment_id: r.released_at for r in rows} == {f"p{i}": days[max(i, 2)] for i in range(5)}
     assert _micro_batches(tmp_path / "out") == 1
+
+
+def test_watched_files_of_a_backlog_take_one_micro_batch(spark, tmp_path):
+    # Made-up listing of 20 files; the last has the content of the first.
+    days = [T0 + datetime.timedelta(days=i) for i in range(20)]
+    schema = "file_name string, arrived_at timestamp_ntz, size_bytes bigint, source string, header array<string>, members array<string>"
+    for i, day in enumerate(days):
+        _deliver(spark, tmp_path / "listing", f"{i:03d}", [(f"orders_{i}.csv", day, 10, "sftp", ["order_id"], None)], schema)
+    content = [("orders", f"orders_{i}.csv", day, 1, i % 19, i % 19) for i, day in enumerate(days)]
+    signatures = spark.createDataFrame(content, "dataset string, file_name string, arrived_at timestamp_ntz, lines bigint, h1 bigint, h2 bigint")
+    rows = jobs.watch_folder_stream(spark, str(tmp_path / "listing"), str(tmp_path / "out"), signatures).collect()
+    assert {r.arrived_at: r.status for r in rows} == {day: "duplicate" if i == 19 else "accepted" for i, day in enumerate(days)}
+    assert _micro_batches(tmp_path / "out") == 1
