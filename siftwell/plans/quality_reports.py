@@ -32,7 +32,7 @@ def quality_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         delivery_run_summary(spark, data_dir),
         delivery_scores(feed).select(*DELIVERY, F.col("overall").alias("quality_score"), "grade"),
         violations,
-        cleaning_summary(kept, cleaning_actions(kept, order_cleaners(), ROW_ID), DELIVERY, "line_no"),
+        cleaning_summary(kept, cleaning_actions(kept, order_cleaners(F.col("_date")), ROW_ID), DELIVERY, "line_no"),
     ]
     out = accepted
     for part in parts:

@@ -168,3 +168,10 @@ def test_small_helpers(spark):
     assert mask_sensitive_fields(df).first().password == "***"
     rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", 1, "z")], "k string, o int, v string")
     assert {r.k: r.v for r in latest_per_key(rows, ["k"], ["o"]).collect()} == {"a": "y", "b": "z"}
+
+
+def test_key_repeats_sort_by_columns_only(spark):
+    df = spark.createDataFrame([("f", 1, "a"), ("f", 2, "a")], "file_name string, line_no bigint, k string")
+    plan = flag_key_repeats(df, "k", ["file_name"], ["line_no"], "dup", "first")._jdf.queryExecution().executedPlan().toString()
+    sorts = [line for line in plan.splitlines() if "Sort [" in line]
+    assert len(sorts) == 1 and "CASE" not in sorts[0]
