@@ -7,11 +7,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from siftwell.operators.duplicates import dedup_policies, flag_key_repeats, flag_row_repeats, with_copy_index
+from siftwell.operators.duplicates import dedup_policies, flag_key_repeats, flag_repeats, flag_row_repeats, with_copy_index
 from siftwell.operators.fill import column_statistics, interpolate_linear
 from siftwell.operators.ordering import global_rank, page
 from siftwell.operators.profile import numeric_stats
-from siftwell.operators.sinks import VersionedTable, insert_ignore, merge_by_key
+from siftwell.operators.sinks import VersionedTable, insert_ignore, merge_by_key, stored
+from siftwell.plans import warehouse
+from siftwell.plans.orders import delivery_quality_score
+from siftwell.sources.tables import read_feed
 
 T0 = datetime.datetime(2026, 1, 1, 12, 0, 0)
 
@@ -175,3 +178,22 @@ def test_key_repeats_sort_by_columns_only(spark):
     plan = flag_key_repeats(df, "k", ["file_name"], ["line_no"], "dup", "first")._jdf.queryExecution().executedPlan().toString()
     sorts = [line for line in plan.splitlines() if "Sort [" in line]
     assert len(sorts) == 1 and "CASE" not in sorts[0]
+
+
+def test_key_and_row_repeats_share_a_shuffle(spark):
+    rows = [("f", 1, "a", "x"), ("f", 2, "a", "x"), ("f", 3, "a", None), ("f", 4, None, "x"), ("f", 5, None, "x"), ("f", 6, "NA", "x"), ("g", 1, "a", "x"), ("g", 1, "a", "x")]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, k string, v string")
+    out = flag_repeats(df, "k", ["k", "v"], ["file_name"], ["line_no"], "dup_key", "dup_row")
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    apart = flag_row_repeats(flag_key_repeats(df, "k", ["file_name"], ["line_no"], "dup_key", "a"), ["k", "v"], ["file_name"], ["line_no"], "dup_row", "b")
+    found = sorted(map(str, out.collect()))
+    assert found == sorted(map(str, apart.select(*out.columns).collect()))
+    assert sum("dup_row=True" in r for r in found) == 3 and sum("dup_key=True" in r for r in found) == 3
+
+
+def test_scores_of_validated_orders_need_no_shuffle_of_rows(spark, small_dir):
+    validated = warehouse.validate_for_load(read_feed(spark, small_dir, "orders").withColumn("_copy", F.lit(1)), warehouse.ORDERS)
+    stage = stored(validated, "validated")
+    scores = warehouse.ORDERS.extras(stage)["data_quality_scores"]
+    assert "Window" not in scores._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, scores.collect())) == sorted(map(str, delivery_quality_score(spark, small_dir).collect()))
