@@ -12,8 +12,8 @@ from siftwell.operators.cleaning import cleaning_actions, cleaning_summary
 from siftwell.operators.rules import explode_violations
 from siftwell.operators.sinks import stored, work_dir
 from siftwell.plans.intake import accepted_deliveries
-from siftwell.plans.order_cleaning import accepted_order_rows, order_cleaners
-from siftwell.plans.orders import delivery_scores, validate_orders
+from siftwell.plans.order_cleaning import order_cleaners
+from siftwell.plans.orders import ORDER_COLUMNS, delivery_scores, validate_orders
 from siftwell.plans.warehouse import delivery_run_summary
 from siftwell.sources.tables import DELIVERY, ROW_ID, read_feed
 
@@ -25,12 +25,13 @@ def quality_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funnel, score, violations by rule and cleaning figures of each accepted orders delivery."""
     accepted = accepted_deliveries(spark, data_dir, "orders").select(*DELIVERY)
     feed = read_feed(spark, data_dir, "orders").join(accepted, DELIVERY, "left_semi")
-    fired = explode_violations(validate_orders(feed), DELIVERY).groupBy(*DELIVERY, "rule_code").agg(F.count(F.lit(1)).alias("rows"))
+    validated = stored(validate_orders(feed), "validated-orders")  # all parts but the funnel read it
+    fired = explode_violations(validated, DELIVERY).groupBy(*DELIVERY, "rule_code").agg(F.count(F.lit(1)).alias("rows"))
     violations = fired.groupBy(*DELIVERY).agg(F.sort_array(F.collect_list(F.struct("rule_code", "rows"))).alias("violations"))  # one entry per rule
-    kept = accepted_order_rows(feed)
+    kept = validated.where("outcome <> 'rejected'").select(*ROW_ID, *ORDER_COLUMNS, "_date")
     parts = [
         delivery_run_summary(spark, data_dir),
-        delivery_scores(feed).select(*DELIVERY, F.col("overall").alias("quality_score"), "grade"),
+        delivery_scores(validated.select(*ROW_ID, *ORDER_COLUMNS, "_date", "dup_key", "dup_row")).select(*DELIVERY, F.col("overall").alias("quality_score"), "grade"),
         violations,
         cleaning_summary(kept, cleaning_actions(kept, order_cleaners(F.col("_date")), ROW_ID), DELIVERY, "line_no"),
     ]

@@ -13,8 +13,7 @@ from siftwell.operators.ordering import global_rank, page
 from siftwell.operators.profile import numeric_stats
 from siftwell.operators.sinks import VersionedTable, insert_ignore, merge_by_key, stored
 from siftwell.plans import warehouse
-from siftwell.plans.orders import delivery_quality_score
-from siftwell.sources.tables import read_feed
+from siftwell.plans.orders import ORDER_COLUMNS, delivery_scores
 
 T0 = datetime.datetime(2026, 1, 1, 12, 0, 0)
 
@@ -191,9 +190,14 @@ def test_key_and_row_repeats_share_a_shuffle(spark):
     assert sum("dup_row=True" in r for r in found) == 3 and sum("dup_key=True" in r for r in found) == 3
 
 
-def test_scores_of_validated_orders_need_no_shuffle_of_rows(spark, small_dir):
-    validated = warehouse.validate_for_load(read_feed(spark, small_dir, "orders").withColumn("_copy", F.lit(1)), warehouse.ORDERS)
-    stage = stored(validated, "validated")
+def test_scores_of_validated_orders_need_no_shuffle_of_rows(spark):
+    line = ("C1", "2026-01-05", "12.50", "pending", "P1", "2", "Elm Lane 1", None)
+    rows = [("f", T0, 1, "A", *line), ("f", T0, 2, "A", *line), ("f", T0, 3, None, *line), ("f", T0, 4, None, *line), ("g", T0, 1, "A", *line)]
+    values = ", ".join(f"{c} string" for c in ORDER_COLUMNS)
+    feed = spark.createDataFrame(rows, f"file_name string, arrived_at timestamp_ntz, line_no bigint, {values}")
+    stage = stored(warehouse.validate_for_load(feed.withColumn("_copy", F.lit(1)), warehouse.ORDERS), "validated")
     scores = warehouse.ORDERS.extras(stage)["data_quality_scores"]
     assert "Window" not in scores._jdf.queryExecution().executedPlan().toString()
-    assert sorted(map(str, scores.collect())) == sorted(map(str, delivery_quality_score(spark, small_dir).collect()))
+    found = {r.file_name: r for r in scores.collect()}
+    assert found == {r.file_name: r for r in delivery_scores(feed).collect()}
+    assert (found["f"].uniqueness, found["g"].uniqueness) == (50.0, 100.0)
