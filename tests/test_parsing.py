@@ -4,8 +4,11 @@ import datetime
 import re
 import unicodedata
 
+from pyspark.sql import functions as F
+
 from siftwell.functions.parse import amount, integer_value, is_valid_email, is_valid_phone, readable_date
 from siftwell.functions.text import canonical, is_na, letter_title, snake_case, utrim
+from siftwell.operators.cleaning import CellCleaner, changed_cells
 
 STRPTIME = [
     "%Y-%m-%d", "%d/%m/%Y", "%m/%d/%Y", "%d-%m-%Y", "%Y/%m/%d", "%d.%m.%Y", "%m-%d-%Y", "%Y%m%d",
@@ -32,6 +35,8 @@ def ref_amount(v):
     return float(s) if re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)", s, re.ASCII) else None
 
 
+WHITE = ["", " ", "\t", "\n", "\u00a0", "\u3000 "]
+
 DATES = [
     "2025-01-05", " 2025-1-5 ", "01/02/2025", "13/02/2025", "02/13/2025", "31/02/2026", "2025-13-01",
     "05-01-2025", "01.02.2025", "20250105", "5 jan 2025", "5 JANUARY 2025", "Jan 5, 2025", "January 05, 2025",
@@ -91,3 +96,17 @@ def test_email_and_phone(spark):
 
 def test_nfkc_python():
     assert unicodedata.normalize("NFKC", "Ｔａｎａｋａ") == "Tanaka"
+
+
+def test_dates_and_changes_are_compiled(spark):
+    """Spark interprets lambda functions row by row, and all that they are applied to."""
+    rows = spark.createDataFrame([("2025-01-05", " a ")], "order_date string, notes string")
+    cleaner = CellCleaner("notes", utrim("notes"), F.lit("string_trimmed"))
+    for df in (rows.select(readable_date("order_date")), rows.select(changed_cells([cleaner]))):
+        assert "lambda" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_white_space_and_na_tokens_at_both_ends(spark):
+    values = [a + core + b for a in WHITE for core in ["", "NA", "none", "N", "nope", "é", "x y", "~"] for b in WHITE]
+    rows = spark.createDataFrame([(v,) for v in values], "v string").select("v", utrim("v").alias("t"), is_na("v").alias("na"))
+    assert [(r.t, r.na) for r in rows.collect()] == [(v.strip(), v.strip() in ["", "NA", "none"]) for v in values]
