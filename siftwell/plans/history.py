@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from siftwell.functions.text import canonical, is_na, utrim
 from siftwell.operators.buckets import BucketTable, DeliveryRuns, replacing
 from siftwell.operators.ordering import global_rank
-from siftwell.operators.sinks import Ledger, merge_by_key, work_dir
+from siftwell.operators.sinks import Ledger, compiled_methods, merge_by_key, stored, work_dir
 from siftwell.plans.intake import accepted_deliveries, content_signatures, gate_table, land_accepted
-from siftwell.plans.orders import ORDER_COLUMNS, delivery_scores
 from siftwell.plans.warehouse import CUSTOMERS, META, ORDERS, PRODUCTS, load_rows, run_load, validate_for_load
 from siftwell.sources.tables import DELIVERY, FEED_COLUMNS, ROW_ID, read_feed
 
@@ -159,15 +158,16 @@ def orders_reprocess(spark: SparkSession, data_dir: str, store: str | None = Non
         return merge_by_key(dated, ["order_id"], META, ["created_at"])
 
     if not changed.isEmpty():
-        named = landed.join(changed, DELIVERY, "left_semi").where(~is_na("order_id")).select(canonical("order_id").alias("order_id")).distinct()
-        about = landed.join(counted, DELIVERY, "left_semi").withColumn("_key", canonical("order_id")).join(named.toDF("_key"), "_key", "left_semi").drop("_key")
-        target.rewrite(named, replacing(named, ["order_id"], orders_of(about)))
-
-        new = landed.join(changed.where("state = 'loaded'"), DELIVERY, "left_semi")
-        rejected = validate_for_load(new, ORDERS).where("outcome = 'rejected'").select(*ROW_ID, *FEED_COLUMNS["orders"], "violations")
-        sides = {"quarantine/orders": rejected, "data_quality_scores": delivery_scores(new.select(*ROW_ID, *ORDER_COLUMNS))}
-        for name, rows in sides.items():
-            BucketTable(spark, f"{root}/{name}", DELIVERY).rewrite(changed, replacing(changed, DELIVERY, rows))
+        with compiled_methods(spark):
+            named = landed.join(changed, DELIVERY, "left_semi").where(~is_na("order_id")).select(canonical("order_id").alias("order_id")).distinct()
+            about = landed.join(counted, DELIVERY, "left_semi").withColumn("_key", canonical("order_id")).join(named.toDF("_key"), "_key", "left_semi").drop("_key")
+            target.rewrite(named, replacing(named, ["order_id"], orders_of(about)))
+
+            new = stored(validate_for_load(landed.join(changed.where("state = 'loaded'"), DELIVERY, "left_semi"), ORDERS), "validated-orders")
+            rejected = new.where("outcome = 'rejected'").select(*ROW_ID, *FEED_COLUMNS["orders"], "violations")
+            sides = {"quarantine/orders": rejected, "data_quality_scores": ORDERS.extras(new)["data_quality_scores"]}
+            for name, rows in sides.items():
+                BucketTable(spark, f"{root}/{name}", DELIVERY).rewrite(changed, replacing(changed, DELIVERY, rows))
         ledger.rewrite(changed, replacing(changed, DELIVERY, changed))
 
     out = target.read(orders_of(landed).schema)
