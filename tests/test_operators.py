@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from siftwell.operators.cleaning import CellCleaner, cleaning_actions
 from siftwell.operators.duplicates import dedup_policies, flag_key_repeats, flag_repeats, flag_row_repeats, with_copy_index
 from siftwell.operators.fill import column_statistics, interpolate_linear
 from siftwell.operators.ordering import global_rank, page
@@ -183,13 +184,23 @@ def test_key_and_row_repeats_share_a_shuffle(spark):
     rows = [("f", 1, "a", "x"), ("f", 2, "a", "x"), ("f", 3, "a", None), ("f", 4, None, "x"), ("f", 5, None, "x"), ("f", 6, "NA", "x"), ("g", 1, "a", "x"), ("g", 1, "a", "x")]
     df = spark.createDataFrame(rows, "file_name string, line_no bigint, k string, v string")
     out = flag_repeats(df, "k", ["k", "v"], ["file_name"], ["line_no"], "dup_key", "dup_row")
-    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
     apart = flag_row_repeats(flag_key_repeats(df, "k", ["file_name"], ["line_no"], "dup_key", "a"), ["k", "v"], ["file_name"], ["line_no"], "dup_row", "b")
     found = sorted(map(str, out.collect()))
     assert found == sorted(map(str, apart.select(*out.columns).collect()))
     assert sum("dup_row=True" in r for r in found) == 3 and sum("dup_key=True" in r for r in found) == 3
 
 
+def test_changed_cells_are_computed_once_before_the_explode(spark):
+    df = spark.createDataFrame([(1, " a"), (2, "b"), (3, None)], "n int, c string")
+    log = cleaning_actions(df, [CellCleaner("c", F.trim("c"), F.lit("string_trimmed"))], ["n"])
+    plan = log._jdf.queryExecution().executedPlan().toString()
+    generate = next(line for line in plan.splitlines() if "Generate" in line)
+    assert "string_trimmed" not in generate and plan.count("string_trimmed") == 1
+    assert [tuple(r) for r in log.collect()] == [(1, "c", " a", "a", "string_trimmed")]
+
+
 def test_scores_of_validated_orders_need_no_shuffle_of_rows(spark):
     line = ("C1", "2026-01-05", "12.50", "pending", "P1", "2", "Elm Lane 1", None)
     rows = [("f", T0, 1, "A", *line), ("f", T0, 2, "A", *line), ("f", T0, 3, None, *line), ("f", T0, 4, None, *line), ("g", T0, 1, "A", *line)]
